@@ -7,17 +7,38 @@ to point at a bad line and a merge needs to tell the later of two corrections.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyhouse import schemas
 from tallyhouse.functions.cells import convert_cell
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.files import CSV_DIALECT
+from tallyhouse.workspace import materialize
 
 _MISSHAPEN = "_misshapen_line"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of text files, numbered within their file.
+
+    A large file is still read in blocks by many tasks. Each numbers its own lines, and the sizes
+    of the file's earlier blocks are added afterwards.
+    """
+    block = ["file_name", "file_block_start"]
+    place = F.monotonically_increasing_id().alias("place")
+    lines = spark.read.text(path).select(*(f"_metadata.{name}" for name in block), place, "value")
+    lines = materialize(lines)
+
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    shifts = blocks.select(*block, (last_line_no - F.col("last")).alias("shift"))
+    return join_lookup(lines, shifts, block).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), F.col("value").alias("line")
+    )
+
+
 def is_header() -> Column:
     return F.col("line_no") == 1
 
