@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.candy.reports import HOME_STATE, totals
 from tallyhouse.operators.relational import stack
+from tallyhouse.schemas import STRING, record
 from tallyhouse.sources.files import read_csv
 from tallyhouse.workspace import checkpoint, store_and_measure
 
@@ -32,13 +33,15 @@ class CandyReports:
 def run(
     spark: SparkSession, csv_path: str, *, state: str = HOME_STATE, multiline: bool = False
 ) -> CandyReports:
-    """Read state, colour and count from headed CSV with inferred types, and total them once."""
-    inferred = read_csv(spark, csv_path, multiline=multiline).toDF("state", "color", "candy_count")
-    counts = inferred.select(
-        F.col("state").cast("string"),
-        F.col("color").cast("string"),
-        F.col("candy_count").cast("bigint"),
-    )
+    """Read state, colour and count from headed CSV with inferred types, and total them once.
+
+    State and colour stay text even if they look like numbers, so that ``06`` is not ``6``.
+    """
+    _, _, count = read_csv(spark, csv_path, multiline=multiline).schema
+    schema = record(state=STRING, color=STRING, candy_count=count.dataType)
+    counts = read_csv(spark, csv_path, schema, multiline=multiline)
+    counts = counts.withColumn("candy_count", F.col("candy_count").cast("bigint"))
+
     in_state = F.col("state") == state
     all_states, groups = store_and_measure(
         checkpoint, totals(counts), all=F.count("*"), state=F.count_if(in_state)

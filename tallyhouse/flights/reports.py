@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.flights.delays import GAP_FREE_CLASSES
 from tallyhouse.functions import parse_yearless_date
 from tallyhouse.operators.graphs import shortest_paths
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import checkpoint_and_weigh, join_null_safe
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.quantiles import exact_quantiles
 
@@ -73,10 +73,15 @@ def delay_ranking(flights: DataFrame) -> DataFrame:
     """
     order = ["origin", "-delay", "flight_date", "destination", "distance"]
     listed = number_rows(flights, order, "listing_no")
-    starts = listed.groupBy("origin", "delay").agg(F.min("listing_no").alias("start"))
+    keys = ["origin", "delay"]
+    starts = listed.groupBy(*keys).agg(F.min("listing_no").alias("start"))
     rank = F.col("start") - F.min("start").over(Window.partitionBy("origin")) + 1
-    ranks = starts.select("origin", "delay", rank.alias("origin_rank"))
-    ranked = join_lookup(listed, ranks, ["origin", "delay"], sorted_by="listing_no")
+    ranks, small = checkpoint_and_weigh(starts.select(*keys, rank.alias("origin_rank")))
+    if small:
+        # A broadcast leaves the stored listing in its order, which saves a second sort.
+        ranked = join_null_safe(listed, F.broadcast(ranks), keys)
+    else:
+        ranked = join_null_safe(listed, ranks, keys).orderBy("listing_no")
     return ranked.select("listing_no", "origin_rank", *flights.columns)
 
 

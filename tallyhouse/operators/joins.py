@@ -20,22 +20,14 @@ def join_null_safe(
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    sorted_by: str | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Attach per-key figures to a large table, matching null keys too.
 
     A small lookup is broadcast and ``rows`` stay where they are. A large one is joined through a
-    shuffle, in which adaptive execution splits hot keys. If ``rows`` are ``sorted_by`` a column,
-    so is the result.
+    shuffle, in which adaptive execution splits hot keys.
     """
-    lookup, small = checkpoint_and_weigh(lookup)
-    joined = join_null_safe(rows, F.broadcast(lookup) if small else lookup, keys, how)
-    return joined if small or sorted_by is None else joined.orderBy(sorted_by)
+    return join_null_safe(rows, broadcast_if_small(lookup), keys, how)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

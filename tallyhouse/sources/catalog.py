@@ -1,5 +1,7 @@
 """Tables and views of Spark's catalog, and SQL over them."""
 
+import json
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ def quoted(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def sql(spark: SparkSession, text: str, **params: Any) -> DataFrame:
+def sql(spark: SparkSession, text: str, /, **params: Any) -> DataFrame:
     """Run SQL. ``:name`` markers are bound as values; ``IDENTIFIER(:name)`` binds a table."""
     return spark.sql(text, args=params)
 
@@ -66,7 +68,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 def location(spark: SparkSession, name: str) -> str:
     """The folder that holds a table's files."""
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)} AS JSON")
-    return details.select(F.get_json_object("json_metadata", "$.location")).first()[0]
+    return json.loads(details.first()[0])["location"]
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:
@@ -75,16 +77,24 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return read_table(df.sparkSession, name)
 
 
-def create_view(spark: SparkSession, name: str, query: str, **values: Any) -> DataFrame:
+def create_view(spark: SparkSession, name: str, query: str, /, **values: str | int) -> DataFrame:
     """Define or replace a temporary view in SQL and return it.
 
     A view's text cannot hold parameter markers, so ``{name}`` fields in ``query`` are filled with
     escaped literals.
     """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS {query}", **values)
+    filled = query.format(**{field: _literal(value) for field, value in values.items()})
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS {filled}")
     return read_table(spark, name)
 
 
+def _literal(value: str | int) -> str:
+    """Braces are escaped too, or Spark would expand ``${...}`` as a variable."""
+    if isinstance(value, str):
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
+    return f"{value:d}"
+
+
 def describe_columns(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """``ordinal``, ``column_name`` and ``data_type`` of a catalog table or of a DataFrame."""
     if isinstance(source, str):

@@ -76,5 +76,6 @@ def write_parquet(
     df: DataFrame, path: str, mode: str = "overwrite", *, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write Parquet and return a lazy read of it, with the schema that the files carry."""
-    df.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+    writer = df.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
     return read_parquet(df.sparkSession, path, df.schema if partition_by else None)

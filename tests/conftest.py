@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.embedded import embedded_database
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.workspace import new_database
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.support import make_frame
 
 
@@ -37,6 +38,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(
+    request: pytest.FixtureRequest, data_root: Path, tmp_path_factory: pytest.TempPathFactory
+) -> Path:
+    """Each of three complete sets of tables in turn."""
+    if request.param == "sample":
+        return data_root / "sf0.001"
+    write = write_awkward_tables if request.param == "awkward" else write_empty_tables
+    return write(tmp_path_factory.mktemp(request.param))
+
+
 @pytest.fixture
 def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     """Build a DataFrame from a schema and rows, given as tuples or as dicts of their non-nulls."""
@@ -55,9 +72,20 @@ def table_name(spark: SparkSession) -> str:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
+def settings(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Change settings that the session leaves at their defaults, for one test."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(settings: Callable[[str, str], None]) -> None:
     """Keep Spark from folding tiny shuffles into one task, so that partition edges are tested."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,10 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def largest_partition(df: DataFrame) -> int:
+    return max(size for _, size in df.groupBy(F.spark_partition_id()).count().collect())
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     """Both hold the same rows equally often, in any order, up to floating-point rounding."""
     found, wanted = (sorted(map(tuple, rows), key=_order) for rows in (actual.collect(), expected))

@@ -1,0 +1,127 @@
+"""Streaming jobs with late rows, restarts and crashes."""
+
+from datetime import date
+from itertools import count
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from tallyhouse import schemas
+from tallyhouse.candy.streams import maintain_totals
+from tallyhouse.devices.streams import maintain_alerts, maintain_hourly_co2, maintain_status
+from tallyhouse.fire.streams import maintain_daily_counts
+from tallyhouse.streaming.feeds import Feed
+from tallyhouse.trips.streams import ingest
+from tests.support import arrow_table, assert_rows, write_lines
+
+HOUR = 3_600_000
+
+
+@pytest.fixture
+def feed(tmp_path):
+    (tmp_path / "landing").mkdir()
+    return Feed(str(tmp_path / "landing"), str(tmp_path / "out"), 1, state_partitions=2)
+
+
+@pytest.fixture
+def land(tmp_path):
+    """Drop one Parquet file into the landing folder; columns that are not named are null."""
+    numbers = count()
+
+    def drop(schema, columns, *rows):
+        table = arrow_table(schema, [dict(zip(columns.split(), row)) for row in rows])
+        pq.write_table(table, tmp_path / "landing" / f"{next(numbers)}.parquet")
+
+    return drop
+
+
+@pytest.fixture
+def crash(spark, feed, monkeypatch):
+    """Run a job that dies after it has stored a batch, but before Spark has noted that."""
+    run = Feed.run
+
+    def run_and_die(self, stream, store_batch):
+        def store_and_die(batch, batch_id):
+            store_batch(batch, batch_id)
+            raise OSError("power cut")
+
+        run(self, stream, store_and_die)
+
+    def run_job(job):
+        with monkeypatch.context() as patched:
+            patched.setattr(Feed, "run", run_and_die)
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                job(spark, feed)
+
+    return run_job
+
+
+def test_candy_totals_count_a_replayed_batch_once(spark, feed, land, crash):
+    counts = (schemas.CANDY_COUNTS, "state color candy_count")
+    land(*counts, ("CA", "Red", 2**31 - 1), (None, "Red", None))
+    assert_rows(maintain_totals(spark, feed), [("CA", "Red", 1, 2**31 - 1), (None, "Red", 1, None)])
+
+    land(*counts, ("CA", "Red", 2), ("CA", "Red", None), (None, "Red", None))
+    crash(maintain_totals)
+    for _ in range(2):
+        totals = maintain_totals(spark, feed)
+        assert_rows(totals, [("CA", "Red", 3, 2**31 + 1), (None, "Red", 2, None)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_late_reading_corrects_its_hour_and_leaves_other_weeks_alone(spark, feed, land):
+    readings = (schemas.IOT_DEVICES, "cn timestamp_ms c02_level")
+    land(*readings, ("a", 5, 10), ("a", 1000 * HOUR, 1), ("a", -1, 7), ("a", None, 9))
+    before = set(maintain_hourly_co2(spark, feed).inputFiles())
+
+    land(*readings, ("a", HOUR - 1, 30), ("a", 6, None))
+    hours = maintain_hourly_co2(spark, feed)
+
+    assert_rows(hours, [("a", -HOUR, 1, 7, 7), ("a", 0, 2, 40, 30), ("a", 1000 * HOUR, 1, 1, 1)])
+    assert len(before - set(hours.inputFiles())) == 1
+
+
+def test_an_older_reading_never_replaces_a_newer_one(spark, feed, land):
+    readings = (schemas.IOT_DEVICES, "device_id timestamp_ms battery_level temp")
+    land(*readings, (1, 100, 9, 20), (2, 100, None, 1), (3, 100, 0, 5), (None, 100, 0, 0))
+    land(*readings, (1, 50, 0, 0), (2, 100, 2, None), (2, 100, 2, 30), (3, 101, None, None))
+    status = maintain_status(spark, feed).drop("c02_level", "humidity")
+    assert_rows(status, [(1, 100, 9, 20, False), (2, 100, 2, 30, True), (3, 101, None, None, False)])
+
+
+def test_a_late_reading_joins_two_alerts(spark, feed, land, crash):
+    readings = (schemas.IOT_DEVICES, "device_id timestamp_ms battery_level")
+    apart = HOUR + HOUR // 2 + 1
+    land(*readings, (1, 0, 2), (1, 0, 2), (1, HOUR, 1), (1, apart, 0), (1, HOUR + 5, 3))
+    assert maintain_alerts(spark, feed).count() == 3
+
+    land(*readings, (1, HOUR // 2, 2))
+    crash(maintain_alerts)
+    assert_rows(maintain_alerts(spark, feed), [(1, 0, HOUR, 4, 1), (1, apart, apart, 1, 0)])
+
+
+def test_a_call_counts_once_whenever_its_units_arrive(spark, feed, land, crash):
+    units = (schemas.FIRE_CALLS, "call_number call_date neighborhood")
+    land(*units, (1, "01/02/2012", None), (1, "01/02/2012", None), (2, "06/30/2019", "Hill"))
+    maintain_daily_counts(spark, feed)
+    land(*units, (1, "01/02/2012", None), (3, "01/02/2012", None), (4, "1/2/2012", None))
+    crash(maintain_daily_counts)
+    land(*units, (3, "01/02/2012", None), (None, "01/02/2012", None))
+
+    counts = maintain_daily_counts(spark, feed)
+
+    assert_rows(counts, [(date(2012, 1, 2), None, 2), (date(2019, 6, 30), "Hill", 1)])
+
+
+def test_each_different_trip_is_stored_once(spark, feed, crash, tmp_path):
+    write_lines(tmp_path / "landing" / "a.csv", ["header", "1,early", "1,early", "", "n/a"])
+    ingest(spark, feed)
+    write_lines(tmp_path / "landing" / "b.csv", ["header", '+1,"early"', "1,late", ",,,"])
+    crash(ingest)
+    write_lines(tmp_path / "landing" / "c.csv", ["header", "1,late"])
+
+    stored = ingest(spark, feed)
+
+    assert stored.columns == schemas.BIKE_TRIPS.names
+    assert_rows(stored.select("trip_id", "starttime"), [(1, "early"), (1, "late"), (None, None)])
