@@ -9,7 +9,7 @@ from tallyhouse.candy.reports import HOME_STATE, totals
 from tallyhouse.operators.relational import stack
 from tallyhouse.schemas import STRING, record
 from tallyhouse.sources.files import read_csv
-from tallyhouse.workspace import checkpoint, store_and_measure
+from tallyhouse.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,6 @@ def run(
     counts = read_csv(spark, csv_path, schema, multiline=multiline)
     counts = counts.withColumn("candy_count", F.col("candy_count").cast("bigint"))
 
-    in_state = F.col("state") == state
-    all_states, groups = store_and_measure(
-        checkpoint, totals(counts), all=F.count("*"), state=F.count_if(in_state)
-    )
-    return CandyReports(all_states, groups["all"], all_states.where(in_state), groups["state"])
+    all_states = checkpoint(totals(counts))
+    one_state = all_states.where(F.col("state") == state)
+    return CandyReports(all_states, all_states.count(), one_state, one_state.count())

@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.fire import archive, intake, models, response, volumes
+from tallyhouse.functions.queries import CALL_DAY_SQL, DATED_CALLS_SQL
 from tallyhouse.operators.aggregates import count_copies
 from tallyhouse.operators.profiling import profile_columns
 from tallyhouse.sources.files import load_table, write_parquet
 from tallyhouse.sources.lines_sql import csv_records_sql
 from tallyhouse.workspace import new_database, new_folder
 
-CALL_DAY_SQL = r"""
-CASE WHEN regexp_full_match(call_date, '\d\d/\d\d/\d{4}')
-     THEN try_strptime(call_date, '%m/%d/%Y')::DATE END
-"""
-DATED_CALLS_SQL = f"SELECT *, {CALL_DAY_SQL} AS call_day FROM fire_calls"
 CALLS_OF_2018_SQL = f"{DATED_CALLS_SQL} WHERE year(call_day) = 2018"
 DELIVERED_CALLS_SQL = csv_records_sql("fire_lines", schemas.FIRE_CALLS)
 

@@ -11,8 +11,8 @@ from tallyhouse.operators.regression import fit_linear_score
 # Delays build up from the first departures of the morning until well after midnight.
 _DAY_STARTS_AT = 5
 _HAUL_MILES = 1000
-_CATEGORIES = ["origin", "hour", "haul"]
-_NUMBERS = ["day_progress"]
+# Coarser parts of the day let quiet hours borrow from their neighbors.
+_FEATURES = ["origin", "haul", "hour", "four_hours", "half_day"]
 _SHRINKAGE = 8.0
 
 
@@ -22,23 +22,22 @@ def score_late_flights(flights: DataFrame, over: int = 60, from_month: int = 10)
     A logistic model learns it from the earlier months, by airport, time of day and distance.
     """
     month = F.month(parse_yearless_time("flight_date", LEAP_YEAR))
-    hour = to_int(F.substring("flight_date", 5, 2))
+    hour = F.pmod(to_int(F.substring("flight_date", 5, 2)) - _DAY_STARTS_AT, 24)
     usable = flights.where(F.col("delay").isNotNull()).withColumns(
         {
             "late": F.col("delay") > over,
             "hour": hour,
-            "day_progress": F.pmod(hour - _DAY_STARTS_AT, 24),
+            "four_hours": floor_to(hour, 4),
+            "half_day": floor_to(hour, 12),
             "haul": floor_to(F.col("distance").cast("bigint"), _HAUL_MILES),
         }
     )
     cells = (
         usable.where(month < from_month)
-        .groupBy(*_CATEGORIES, *_NUMBERS, F.col("late").cast("double").alias("label"))
+        .groupBy(*_FEATURES, F.col("late").cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    log_odds = fit_linear_score(
-        cells, LogisticRegression, _CATEGORIES, _NUMBERS, shrinkage=_SHRINKAGE
-    )
+    log_odds = fit_linear_score(cells, LogisticRegression, _FEATURES, shrinkage=_SHRINKAGE)
     chance = (1 / (1 + F.exp(-log_odds))).alias("probability")
     later = usable.where(month >= from_month)
     return later.select("flight_date", "origin", "destination", "late", chance)

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.flights import delays, models, reports, storage
+from tallyhouse.functions.queries import FLIGHT_DAY_SQL
 from tallyhouse.operators.relational import stack
 from tallyhouse.sources import catalog
 from tallyhouse.sources.files import load_table, write_parquet
 from tallyhouse.workspace import new_database, new_folder, unique_name
 
-FLIGHT_DAY_SQL = r"""
-CASE WHEN regexp_full_match(flight_date, '\d{{8}}')
-     THEN try_strptime('{year}' || flight_date, '%Y%m%d%H%M')::DATE END
-"""
 DATED_FLIGHTS_SQL = f"""
 SELECT * REPLACE ({FLIGHT_DAY_SQL.format(year=1970)} AS flight_date) FROM flights
 """

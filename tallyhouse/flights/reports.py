@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.flights.delays import GAP_FREE_CLASSES
 from tallyhouse.functions import parse_yearless_date
 from tallyhouse.operators.graphs import shortest_paths
-from tallyhouse.operators.joins import checkpoint_and_weigh, join_null_safe
-from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.ordering import INPUT_PLACE, number_rows, rank_in_group, with_input_place
 from tallyhouse.operators.quantiles import exact_quantiles
 
 # Any leap year will do where only month and time of day matter: it gives 29 February a place.
@@ -67,22 +66,12 @@ def route_scorecard(flights: DataFrame, long_delay: int = 120) -> DataFrame:
 def delay_ranking(flights: DataFrame) -> DataFrame:
     """All flights in one repeatable order: by origin, then worst first.
 
-    ``listing_no`` numbers them from 1. ``origin_rank`` ranks the delay within its origin. It is
-    the distance between the first numbers of the delay and of the origin, so no task has to see
-    all flights of an airport.
+    ``listing_no`` numbers them from 1, and ``origin_rank`` ranks the delay within its origin.
     """
-    order = ["origin", "-delay", "flight_date", "destination", "distance"]
-    listed = number_rows(flights, order, "listing_no")
-    keys = ["origin", "delay"]
-    starts = listed.groupBy(*keys).agg(F.min("listing_no").alias("start"))
-    rank = F.col("start") - F.min("start").over(Window.partitionBy("origin")) + 1
-    ranks, small = checkpoint_and_weigh(starts.select(*keys, rank.alias("origin_rank")))
-    if small:
-        # A broadcast leaves the stored listing in its order, which saves a second sort.
-        ranked = join_null_safe(listed, F.broadcast(ranks), keys)
-    else:
-        ranked = join_null_safe(listed, ranks, keys).orderBy("listing_no")
-    return ranked.select("listing_no", "origin_rank", *flights.columns)
+    ranked = rank_in_group(with_input_place(flights), ["origin"], "delay", "origin_rank")
+    order = ["origin", "-delay", "flight_date", "destination", "distance", INPUT_PLACE]
+    listed = number_rows(ranked, order, "listing_no")
+    return listed.select("listing_no", "origin_rank", *flights.columns)
 
 
 def delay_quantiles(flights: DataFrame) -> DataFrame:

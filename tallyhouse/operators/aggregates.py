@@ -16,6 +16,11 @@ def row_count(df: DataFrame, name: str = "count") -> DataFrame:
     return df.agg(F.count("*").alias(name))
 
 
+def total_of(df: DataFrame, measure: ColumnOrName) -> int:
+    """Compute the sum of a measure over all rows now; 0 if there are none."""
+    return df.agg(F.sum(measure)).first()[0] or 0
+
+
 def count_by(df: DataFrame, *keys: ColumnOrName, name: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias(name))
 

@@ -39,17 +39,18 @@ def k_means(
                 _mean(features, weight).alias("centre"),
                 F.sum(weight).alias("weight"),
                 F.sum(F.when(moved, F.col(weight)).otherwise(0)).alias("moved"),
-                F.count("*").alias("points"),
+                sum(F.max(name) - F.min(name) for name in features).alias("extent"),
             )
             .collect()
         )
-        divisible = [row["cluster"] for row in clusters if row["points"] > 1]
+        divisible = [row["cluster"] for row in clusters if row["extent"] > 0]
         centres = [row["centre"] for row in clusters]
+        unsettled = sum(row["moved"] for row in clusters) / sum(row["weight"] for row in clusters)
         if len(clusters) < k and divisible:
             farthest = F.max_by(F.array(*features), distance)
             centres.append(points.where(cluster.isin(divisible)).agg(farthest).first()[0])
             former = None
-        elif sum(row["moved"] for row in clusters) <= tolerance * sum(r["weight"] for r in clusters):
+        elif unsettled <= tolerance:
             return points.withColumn("cluster", former)
         else:
             former = cluster

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import count_by, sum_by
 from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.workspace import checkpoint, materialize, store_and_measure
+from tallyhouse.workspace import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 6
 
@@ -93,14 +93,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.least("source", "target").alias("target"),
         ).distinct()
     )
-    links, weight = pairs.where(F.col("source") > F.col("target")), None
+    links, totals = pairs.where(F.col("source") > F.col("target")), None
     # Every change lowers an end of a link or removes one, so equal totals mean no change.
     ends = F.sum(F.col("source").cast("decimal(20,0)") + F.col("target"))
     while True:
-        before = weight
-        links = _small_star(_large_star(links))
-        links, weight = store_and_measure(materialize, links, links=F.count("*"), ends=ends)
-        if weight == before:
+        links = materialize(_small_star(_large_star(links)))
+        before, totals = totals, links.agg(F.count("*"), ends).first()
+        if totals == before:
             break
     stars = links.toDF("node", "component")
     labelled = _nodes(pairs).join(stars, "node", "left")
@@ -137,6 +136,6 @@ def _repeat(
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = step(state)
-        state, measured = store_and_measure(checkpoint, state, unsettled=F.count_if(as_long_as))
-        if not measured["unsettled"]:
+        state = checkpoint(state)
+        if state.where(as_long_as).isEmpty():
             return state

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.workspace import checkpoint, store_and_measure
+from tallyhouse.operators.aggregates import total_of
+from tallyhouse.workspace import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -31,14 +32,9 @@ def join_lookup(
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Checkpoint a flat table and mark it for broadcast if it proves small enough."""
-    stored, small = checkpoint_and_weigh(df)
-    return F.broadcast(stored) if small else stored
-
-
-def checkpoint_and_weigh(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint a flat table and tell whether its rows fit the broadcast limit."""
+    """Checkpoint a flat table, weigh its rows and mark it for broadcast if they fit the limit."""
     slots = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in df.dtypes if kind == "string"]
-    stored, measured = store_and_measure(checkpoint, df, size=F.sum(sum(texts, slots)))
-    return stored, (measured["size"] or 0) <= BROADCAST_LIMIT_BYTES
+    stored = checkpoint(df)
+    size = total_of(stored, sum(texts, slots))
+    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored

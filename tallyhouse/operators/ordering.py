@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column, number_array
+from tallyhouse.operators.aggregates import count_by
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.workspace import checkpoint
 
+INPUT_PLACE = "_input_place"
+
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -20,14 +24,17 @@ def sort(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
     )
 
 
-def sort_evenly(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Sort a stored table in which very many rows may have equal keys.
+def with_input_place(df: DataFrame) -> DataFrame:
+    """Add ``INPUT_PLACE``, a last sort key that lets a mass of equal rows span several tasks.
 
-    A range shuffle keeps equal keys in one task, so ties are broken by the rows' place in the
-    input. That place must be the same when a task is retried, as it is for files and checkpoints.
+    The place must be the same when a task is retried, so apply this before any shuffle.
     """
-    placed = df.withColumn("_input_place", F.monotonically_increasing_id())
-    return sort(placed, *keys, "_input_place").drop("_input_place")
+    return df.withColumn(INPUT_PLACE, F.monotonically_increasing_id())
+
+
+def sort_evenly(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Sort rows read from files, of which very many may have equal keys."""
+    return sort(with_input_place(df), *keys, INPUT_PLACE).drop(INPUT_PLACE)
 
 
 def head(df: DataFrame, n: int, order_by: Sequence[ColumnOrName] = ()) -> DataFrame:
@@ -53,14 +60,24 @@ def top_k_per_group(
     return df.withColumn(name, place).where(F.col(name) <= k)
 
 
+def rank_in_group(df: DataFrame, keys: Sequence[str], by: str, name: str) -> DataFrame:
+    """Rank each group's rows by a column with few different values, highest first.
+
+    Equal values share a rank. Ranks are worked out on the counts per value and looked up from
+    there, so no task has to see all rows of a group.
+    """
+    counts, rows = count_by(df, *keys, by, name="_rows"), F.col("_rows")
+    rank = F.sum(rows).over(Window.partitionBy(*keys).orderBy(F.desc(by))) - rows + 1
+    return join_lookup(df, counts.select(*keys, by, rank.alias(name)), [*keys, by])
+
+
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Sort a stored table and number its rows from 1, without gathering them in one task.
+    """Sort a table and number its rows from 1, without gathering them in one task.
 
     Rows are range-partitioned, counted within their partition and shifted by the sizes of the
-    partitions before it.
+    partitions before it. The checkpoint fixes the ranges, which are sampled anew for every job.
     """
-    in_order = sort_evenly(df, *order)
-    fixed = checkpoint(in_order.withColumn("_place", F.monotonically_increasing_id()))
+    fixed = checkpoint(sort(df, *order).withColumn("_place", F.monotonically_increasing_id()))
 
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(fixed.groupBy(partition).count().collect())

@@ -3,6 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.aggregates import count_by
+from tallyhouse.operators.joins import broadcast_if_small
+
+_SHORT_HISTORY = 32
+# Blocks of 1, 2, 4, ... days. Dates are 32-bit day numbers, so no period holds a larger one.
+_TOP_LEVEL = 31
+
 
 def each_year(first: Column, last: Column) -> Column:
     """One row per year from ``first`` to ``last``, and none if ``last`` is the earlier."""
@@ -10,50 +17,65 @@ def each_year(first: Column, last: Column) -> Column:
 
 
 def value_in_force(
-    events: DataFrame,
-    periods: DataFrame,
-    key: str,
-    day: str,
-    value: str,
-    *,
-    start: str = "from_date",
-    end: str = "to_date",
+    events: DataFrame, periods: DataFrame, key: str, day: str, value: str
 ) -> DataFrame:
-    """Add to each event the ``value`` of the key's period with ``start <= day < end``.
+    """Add to each event the ``value`` of the key's period with ``from_date <= day < to_date``.
 
     Among several, the latest start wins, then the least value; without one the value is null.
-    Events must be unique per key and day.
 
-    A join on the key alone would pair all its events with all its periods. Here periods are cut
-    at New Year and only the winner among equal pieces is kept. A year's events then meet one piece
-    that spans the year and those that start or end in it, so each period adds at most two years
-    of events to the work, and a busy key spreads over its years.
+    A join on the key alone would pair all its events with all its periods. Instead a short
+    history is searched as one array, and a long one through blocks of days.
     """
-    year = F.col("_year")
-    active = events.groupBy(key).agg(
-        F.year(F.min(day)).alias("_first_year"), F.year(F.max(day)).alias("_last_year")
-    )
-    last_day = F.date_sub(end, 1)
-    years = each_year(
-        F.greatest(F.year(start), "_first_year"), F.least(F.year(last_day), "_last_year")
+    start, end = F.unix_date("from_date"), F.unix_date("to_date")
+    # The least claim wins.
+    claim = F.struct((-start).alias("age"), F.col(value).alias("value"))
+    claims = periods.where(end > start).select(
+        key, claim.alias("_claim"), start.alias("_start"), end.alias("_end")
     )
-    pieces = (
-        periods.where(F.col(end) > F.col(start))
-        .join(active, key)
-        .withColumn("_year", years)
-        .groupBy(
-            F.col(key).alias("_key"),
-            year,
-            F.greatest(start, F.make_date(year, F.lit(1), F.lit(1))).alias("_from"),
-            F.least(last_day, F.make_date(year, F.lit(12), F.lit(31))).alias("_to"),
-        )
-        .agg(F.min(F.struct((-F.unix_date(start)).alias("age"), value)).alias("_claim"))
+    sides = events.withColumn("_day", F.unix_date(day)), claims
+
+    busy = broadcast_if_small(count_by(claims, key).where(F.col("count") > _SHORT_HISTORY))
+    if busy.isEmpty():
+        found = _search_arrays(*sides, key)
+    else:
+        short = [side.join(busy, key, "left_anti") for side in sides]
+        long = [side.join(busy, key, "left_semi") for side in sides]
+        found = _search_arrays(*short, key).unionByName(_search_blocks(*long, key))
+    return found.select(*events.columns, F.col("_claim.value").alias(value))
+
+
+def _search_arrays(events: DataFrame, claims: DataFrame, key: str) -> DataFrame:
+    history = F.sort_array(F.collect_list(F.struct("_claim", "_start", "_end")))
+    histories = claims.groupBy(key).agg(history.alias("_history"))
+    day = F.col("_day")
+    in_force = F.filter("_history", lambda period: (period["_start"] <= day) & (day < period["_end"]))
+    best = F.get(in_force, 0)["_claim"].alias("_claim")
+    return events.join(histories, key, "left").select(*events.columns, best)
+
+
+def _search_blocks(events: DataFrame, claims: DataFrame, key: str) -> DataFrame:
+    """Tile each period with aligned blocks of 2**level days, as a segment tree does.
+
+    That takes at most two blocks per level, and each block keeps only its best claim. A day lies
+    in one block per level, so both sides grow by a fixed factor and meet in an equi-join.
+    """
+    level = F.col("_level")
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL)))
+
+    def block_of(day: Column) -> Column:
+        return F.call_function("shiftright", day, level)
+
+    # The blocks from low up to high lie within the period. Pairs are left to the next level.
+    low, high = block_of(F.col("_start") - 1) + 1, block_of(F.col("_end"))
+    unpaired = F.array(F.when(low % 2 != 0, low), F.when(high % 2 != 0, high - 1))
+    block, best = [key, "_level", "_block"], F.min("_claim").alias("_claim")
+    tiles = (
+        claims.withColumn("_level", levels)
+        .where(low < high)
+        .withColumn("_block", F.explode(unpaired))
+        .groupBy(*block)
+        .agg(best)
     )
-    covers = [
-        F.col(key) == F.col("_key"),
-        F.col("_event_year") == year,
-        F.col(day).between(F.col("_from"), F.col("_to")),
-    ]
-    matched = events.withColumn("_event_year", F.year(day)).join(pieces, covers, "left")
-    best = F.min("_claim")[value].alias(value)
-    return matched.groupBy("_event_year", *events.columns).agg(best).drop("_event_year")
+    days = events.select(key, "_day").distinct().withColumn("_level", levels)
+    matches = days.withColumn("_block", block_of(F.col("_day"))).join(tiles, block)
+    return events.join(matches.groupBy(key, "_day").agg(best), [key, "_day"], "left")

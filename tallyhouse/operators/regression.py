@@ -2,59 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import number_array
-from tallyhouse.workspace import checkpoint, store_and_measure
+from tallyhouse.operators.aggregates import total_of
+from tallyhouse.workspace import checkpoint
 
-_SLOTS_PER_CATEGORY = 4096
-_SLOT_METADATA = {"ml_attr": {"type": "nominal", "num_vals": _SLOTS_PER_CATEGORY}}
+_SLOTS = 1 << 13
 
 
 def fit_linear_score(
     cells: DataFrame,
     learner: type[LinearRegression] | type[LogisticRegression],
-    categories: Sequence[str],
-    numbers: Sequence[str] = (),
+    features: Sequence[str],
     *,
     shrinkage: float,
-    iterations: int = 25,
+    iterations: int = 20,
 ) -> Column:
     """Fit a ridge model and return its linear score, as an expression over the same features.
 
     ``cells`` has one row per combination of features, with a ``label`` and a ``weight``, so a pass
-    of the solver does not cost more when more rows stand behind them. Categories are hashed into
-    a fixed number of slots: no vocabulary is collected, and unseen values have no effect.
+    of the solver does not cost more when more rows stand behind them. Values are hashed into a
+    fixed number of slots, so no vocabulary is collected and unseen values still get a score.
     ``shrinkage`` pulls the effects of rare values towards zero and fades as the data grows.
     Without any rows the score is 0.
     """
-    cells, measured = store_and_measure(checkpoint, cells, rows=F.sum("weight"))
-    if not measured["rows"]:
+    terms = [F.hash(F.lit(name), name) for name in features]
+    cells = checkpoint(cells.select(F.array(*terms).alias("terms"), "label", "weight"))
+    rows = total_of(cells, "weight")
+    if not rows:
         return F.lit(0.0)
 
-    slots = {f"{name}_slot": F.pmod(F.hash(name), _SLOTS_PER_CATEGORY) for name in categories}
-    indicators = [f"{name}_indicator" for name in categories]
-    stages = [
-        OneHotEncoder(inputCols=list(slots), outputCols=indicators, dropLast=False),
-        VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
-        learner(
-            weightCol="weight",
-            regParam=shrinkage / measured["rows"],
-            standardization=False,
-            maxIter=iterations,
-        ),
-    ]
-    hashed = [slot.alias(name, metadata=_SLOT_METADATA) for name, slot in slots.items()]
-    model = Pipeline(stages=stages).fit(cells.select("*", *hashed)).stages[-1]
-
-    coefficients = model.coefficients.toArray()
-    slopes = coefficients[: len(numbers)].tolist()
-    effects = coefficients[len(numbers) :].reshape(len(slots), _SLOTS_PER_CATEGORY).tolist()
-    terms = [F.col(name) * slope for name, slope in zip(numbers, slopes)]
-    terms += [number_array(effect, "double")[slot] for effect, slot in zip(effects, slots.values())]
-    return sum(terms, F.lit(model.intercept))
+    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=_SLOTS).transform(cells)
+    ridge = learner(
+        weightCol="weight", regParam=shrinkage / rows, standardization=False, maxIter=iterations
+    )
+    model = ridge.fit(vectors)
+
+    effects = number_array(model.coefficients.toArray().tolist(), "double")
+    # For integer terms, HashingTF and the SQL function are the same Murmur3 hash.
+    return sum((effects[F.pmod(F.hash(term), _SLOTS)] for term in terms), F.lit(model.intercept))

@@ -5,8 +5,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import sum_by
-from tallyhouse.workspace import checkpoint, store_and_measure
+from tallyhouse.operators.aggregates import sum_by, total_of
+from tallyhouse.workspace import checkpoint
 
 _SKETCHES_PER_MERGE = 256
 # Tracking this many values, divided by the share sought, keeps errors below a quarter of it.
@@ -22,7 +22,7 @@ def frequent_values(df: DataFrame, column: str, share: float, count_as: str) ->
     """
     tracked = F.lit(ceil(_TRACKING_FACTOR / share))
     merge_group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
-    sketched = (
+    sketched = checkpoint(
         df.where(F.col(column).isNotNull())
         .select(column, merge_group.alias("_group"))
         .groupBy("_group")
@@ -31,8 +31,7 @@ def frequent_values(df: DataFrame, column: str, share: float, count_as: str) ->
             F.call_function("approx_top_k", F.col(column), tracked, tracked).alias("_top"),
         )
     )
-    sketched, measured = store_and_measure(checkpoint, sketched, rows=F.sum("_rows"))
-    total = measured["rows"] or 0
+    total = total_of(sketched, "_rows")
     found = sketched.select(F.inline("_top")).toDF(column, count_as)
     return (
         sum_by(found, [column], count_as, count_as)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import count_by
+from tallyhouse.operators.aggregates import count_by, total_of
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.workspace import checkpoint, store_and_measure
+from tallyhouse.workspace import checkpoint
 
 _EXACT = "decimal(38,0)"
 
@@ -21,8 +21,8 @@ def association(df: DataFrame, first: str, second: str) -> DataFrame:
     """
     observed = F.col("_observed")
     cells = count_by(df.dropna(subset=[first, second]), first, second, name="_observed")
-    cells, measured = store_and_measure(checkpoint, cells, rows=F.sum(observed))
-    rows = F.lit(measured["rows"] or 0).cast("bigint")
+    cells = checkpoint(cells)
+    rows = F.lit(total_of(cells, observed)).cast("bigint")
 
     for side, own, other in (("first", first, second), ("second", second, first)):
         same_value = Window.partitionBy(own)

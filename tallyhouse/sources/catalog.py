@@ -4,11 +4,14 @@ import json
 import re
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyhouse.schemas import INT, STRING, record
 from tallyhouse.sources import folders
 
+_COLUMN_LISTING = record(ordinal=INT, column_name=STRING, data_type=STRING)
+
 
 def quoted(name: str) -> str:
     """A table or view name, with or without its database, made safe for SQL text."""
@@ -101,5 +104,7 @@ def describe_columns(spark: SparkSession, source: str | DataFrame) -> DataFrame:
         columns = [(c.name, c.dataType) for c in spark.catalog.listColumns(quoted(source))]
     else:
         columns = source.dtypes
-    rows = [F.struct(F.lit(n), F.lit(name), F.lit(kind)) for n, (name, kind) in enumerate(columns, 1)]
-    return spark.tvf.inline(F.array(*rows)).toDF("ordinal", "column_name", "data_type")
+    rows = [(ordinal, *column) for ordinal, column in enumerate(columns, 1)]
+    # Arrow makes this a local relation; a plain list would start Python workers.
+    listing = pa.table(list(zip(*rows)), names=_COLUMN_LISTING.names)
+    return spark.createDataFrame(listing, _COLUMN_LISTING)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.operators.aggregates import count_by
+from tallyhouse.operators.aggregates import count_by, total_of
 from tallyhouse.operators.relational import stack
 from tallyhouse.sources.files import Schema, read_csv
 from tallyhouse.trips.reports import REPORT_GENDER
-from tallyhouse.workspace import checkpoint, run_together, store_and_measure
+from tallyhouse.workspace import checkpoint, run_together
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,9 @@ def run(spark: SparkSession, csv_path: str, *, gender: str = REPORT_GENDER) -> T
         chosen = F.col("gender").cast("string") == gender
         station = F.col("to_station_name").cast("string").alias("to_station_name")
         # Counting the other riders too yields the number of records in the same pass.
-        counts = count_by(trips, chosen.alias("chosen"), station, name="trips")
-        counts, measured = store_and_measure(checkpoint, counts, records=F.sum("trips"))
-        return TripRead(trips.schema, measured["records"] or 0, counts.where("chosen").drop("chosen"))
+        counts = checkpoint(count_by(trips, chosen.alias("chosen"), station, name="trips"))
+        arrivals = counts.where("chosen").drop("chosen")
+        return TripRead(trips.schema, total_of(counts, "trips"), arrivals)
 
     styles = [None, schemas.BIKE_TRIPS, schemas.BIKE_TRIPS.toDDL()]
     return TripReads(*run_together(spark, *(partial(read, schema) for schema in styles)))

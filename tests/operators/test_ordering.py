@@ -24,11 +24,18 @@ def test_top_k_per_group_is_cut_before_the_shuffle(spark):
     assert summarize(best).operators["WindowGroupLimit"] == 2
 
 
+def test_equal_values_share_a_rank_and_nulls_share_the_last(frame):
+    ranked = [("a", 9, 1), ("a", 9, 1), ("a", 4, 3), ("a", None, 4), ("a", None, 4), (None, 4, 1)]
+    rows = frame("k string, v int", [row[:2] for row in ranked])
+    assert_rows(ordering.rank_in_group(rows, ["k"], "v", "rank"), ranked)
+
+
 def test_a_mass_of_equal_rows_is_numbered_across_partitions(spark, many_partitions):
     values = spark.range(4000).select(F.when(F.col("id") % 2 == 0, 77).otherwise(F.col("id")))
+    placed = ordering.with_input_place(values.toDF("value"))
 
-    numbered = ordering.number_rows(values.toDF("value"), ["-value"], "number")
+    numbered = ordering.number_rows(placed, ["-value", ordering.INPUT_PLACE], "number")
 
     in_order = sorted((77 if n % 2 == 0 else n for n in range(4000)), reverse=True)
-    assert rows_of(numbered) == list(enumerate(in_order, 1))
+    assert rows_of(numbered.select("number", "value")) == list(enumerate(in_order, 1))
     assert largest_partition(numbered) < 1000

@@ -7,7 +7,8 @@ from tallyhouse.operators.periods import value_in_force
 from tests.support import assert_rows
 
 
-@pytest.mark.parametrize(("keys", "days"), [(40, 2000), (2, 2000), (10, 12)])
+@pytest.mark.parametrize("days", [12, 2000])
+@pytest.mark.parametrize("keys", [40, 3, 1], ids=["short histories", "mixed", "long history"])
 def test_value_in_force_equals_a_search_of_all_periods(frame, keys, days):
     dice = random.Random(keys)
 

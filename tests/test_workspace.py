@@ -21,10 +21,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize("store", [workspace.checkpoint, workspace.materialize])
 @pytest.mark.parametrize("size", [0, 5])
-def test_measures_come_with_the_stored_rows(spark, store, size):
-    stored, measured = workspace.store_and_measure(store, spark.range(size), rows=F.count("*"))
-    assert measured == {"rows": size}
-    assert sorted(rows_of(stored)) == [(n,) for n in range(size)]
+def test_stored_rows_are_not_computed_again(spark, store, size):
+    stored = store(spark.range(size).withColumn("now", F.expr("unix_micros(current_timestamp())")))
+    assert len(rows_of(stored)) == size
+    assert rows_of(stored) == rows_of(stored.select("*"))
 
 
 def test_actions_run_together_keep_their_order_and_their_errors(spark):
