@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse import schemas
-from tallyhouse.fire.calendar import REPORT_YEAR, call_day, call_year
-from tallyhouse.operators.aggregates import count_by, last_per_key
+from tallyhouse.fire.calendar import REPORT_YEAR, call_year, calls_per_day
+from tallyhouse.operators.aggregates import last_per_key
 from tallyhouse.sources.files import write_parquet
 from tallyhouse.sources.lines import is_blank, is_header, parse_csv_lines
 from tallyhouse.sources.partitioned import PartitionedTable
@@ -38,11 +38,11 @@ def deduplicate_year(archive: PartitionedTable, year: int = REPORT_YEAR) -> None
 
 def year_summary(archive: PartitionedTable) -> DataFrame:
     """Rows, first date and last date of each year."""
-    days = count_by(archive.read(), "call_year", "call_date", name="calls")
+    days = calls_per_day(archive.read(), "call_year")
     return days.groupBy("call_year").agg(
         F.sum("calls").alias("calls"),
-        F.min(call_day()).alias("first_date"),
-        F.max(call_day()).alias("last_date"),
+        F.min("call_day").alias("first_date"),
+        F.max("call_day").alias("last_date"),
     )
 
 

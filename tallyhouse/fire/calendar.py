@@ -1,9 +1,12 @@
 """The day of a call. ``call_date`` is text; only a real date written MM/dd/yyyy counts."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import parse_date
+from tallyhouse.operators.aggregates import count_by
 
 REPORT_YEAR = 2018
 
@@ -17,5 +20,19 @@ def call_year() -> Column:
 
 
 def in_year(calls: DataFrame, year: int) -> DataFrame:
-    """The calls of one calendar year. The suffix test reaches the scan and spares most parsing."""
-    return calls.where(F.col("call_date").endswith(f"/{year:04d}") & call_day().isNotNull())
+    """The calls of one calendar year.
+
+    Listing the year's days needs no parsing, and gives a filter that Parquet can apply itself.
+    """
+    days = range(date(year, 1, 1).toordinal(), date(year, 12, 31).toordinal() + 1)
+    spellings = ", ".join(f"'{date.fromordinal(day):%m/%d}/{year:04d}'" for day in days)
+    return calls.where(f"call_date IN ({spellings})")
+
+
+def calls_per_day(calls: DataFrame, *keys: str) -> DataFrame:
+    """``calls`` per key and ``call_day``, with a null day for each unreadable spelling.
+
+    A day has just one spelling, so the text is counted first and parsed once per group.
+    """
+    counts = count_by(calls, *keys, "call_date", name="calls")
+    return counts.select(*keys, call_day().alias("call_day"), "calls")

@@ -7,9 +7,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.fire.calendar import REPORT_YEAR, call_day, call_year
+from tallyhouse.fire.calendar import REPORT_YEAR, call_year, calls_per_day
 from tallyhouse.functions import finite
-from tallyhouse.operators.aggregates import count_by, sum_by
+from tallyhouse.operators.aggregates import sum_by
 from tallyhouse.operators.regression import fit_linear_score
 from tallyhouse.workspace import checkpoint
 
@@ -31,9 +31,9 @@ def forecast_calls(calls: DataFrame, year: int = REPORT_YEAR, history_years: int
     the whole city, and the city's forecast is shared out by each neighborhood's part in the past.
     """
     month = F.col("month")
-    days = count_by(calls.dropna(subset="neighborhood"), "neighborhood", "call_date", name="calls")
+    days = calls_per_day(calls.dropna(subset="neighborhood"), "neighborhood")
     # Months count from January of the forecast year, so the past is negative.
-    days = days.withColumn("month", (call_year() - year) * 12 + F.month(call_day()) - 1)
+    days = days.withColumn("month", (F.year("call_day") - year) * 12 + F.month("call_day") - 1)
     months = checkpoint(sum_by(days, ["neighborhood", "month"], "calls", "calls"))
 
     recent = month.between(-12 * history_years, -1)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.fire.calendar import REPORT_YEAR, call_day, in_year
-from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.operators.aggregates import count_by, distinct_values
+from tallyhouse.fire.calendar import REPORT_YEAR, calls_per_day, in_year
+from tallyhouse.operators.aggregates import count_by, distinct_values, sum_by
 from tallyhouse.operators.ordering import sort
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.operators.statistics import association
@@ -22,37 +21,39 @@ LIMIT :k
 """
 
 
-def busiest_first(calls: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """``calls`` per key, largest first; ties follow the keys."""
-    counts = count_by(calls, *keys, name="calls")
-    return sort(counts, "-calls", *counts.columns[:-1])
-
-
 def call_types(calls: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """The types of call that occur in one year."""
     return distinct_values(in_year(calls, year), "call_type")
 
 
 def by_type(calls: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    return busiest_first(in_year(calls, year), "call_type")
+    """One year's calls per type, busiest first."""
+    return _busiest_first(count_by(in_year(calls, year), "call_type", name="calls"))
 
 
 def by_month(calls: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    return busiest_first(in_year(calls, year), F.month(call_day()).alias("call_month"))
+    """One year's calls per month, busiest first."""
+    month = F.month("call_day").alias("call_month")
+    return _busiest_first(sum_by(calls_per_day(in_year(calls, year)), [month], "calls", "calls"))
 
 
 def by_week(calls: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    """Calls per ISO week of a calendar year, whose last days may thus count in week 1."""
-    return busiest_first(in_year(calls, year), F.weekofyear(call_day()).alias("call_week"))
+    """A calendar year's calls per ISO week, busiest first. Its last days may count in week 1."""
+    week = F.weekofyear("call_day").alias("call_week")
+    return _busiest_first(sum_by(calls_per_day(in_year(calls, year)), [week], "calls", "calls"))
 
 
 def by_neighborhood(
     calls: DataFrame, year: int = REPORT_YEAR, city: str = REPORT_CITY
 ) -> DataFrame:
-    return busiest_first(in_year(calls.where(F.col("city") == city), year), "neighborhood")
+    """One year's calls per neighborhood of a city spelt exactly so, busiest first."""
+    in_city = in_year(calls, year).where(F.col("city") == city)
+    return _busiest_first(count_by(in_city, "neighborhood", name="calls"))
 
 
 def by_neighborhood_zip(calls: DataFrame) -> DataFrame:
-    return busiest_first(calls, "neighborhood", "zipcode")
+    """The calls of all years per neighborhood and zip code, busiest first."""
+    return _busiest_first(count_by(calls, "neighborhood", "zipcode", name="calls"))
 
 
 def top_neighborhoods(calls: DataFrame, table: str, k: int = 10) -> DataFrame:
@@ -69,13 +70,9 @@ def neighborhood_zip_association(calls: DataFrame) -> DataFrame:
 
 def daily_trend(calls: DataFrame) -> DataFrame:
     """Calls per neighborhood and day, over the seven days up to it, and one week before it."""
-    # A day has just one spelling, so the text can be counted first and parsed once per group.
-    days = (
-        count_by(calls, "neighborhood", "call_date", name="calls")
-        .select("neighborhood", call_day().alias("call_day"), "calls")
-        .dropna(subset=["call_day", "calls"])
-    )
     in_time = Window.partitionBy("neighborhood").orderBy(F.unix_date("call_day"))
+    # Naming the count keeps this filter, and its parsing, above the aggregation.
+    days = calls_per_day(calls, "neighborhood").dropna(subset=["call_day", "calls"])
     return days.withColumns(
         {
             "calls_7d": F.sum("calls").over(in_time.rangeBetween(-6, 0)),
@@ -87,3 +84,8 @@ def daily_trend(calls: DataFrame) -> DataFrame:
 def frequent_addresses(calls: DataFrame, share: float = 0.001) -> DataFrame:
     """The addresses that draw about ``share`` of all dispatches or more, with estimated counts."""
     return frequent_values(calls.where(F.col("address") != ""), "address", share, "calls")
+
+
+def _busiest_first(counts: DataFrame) -> DataFrame:
+    """Ties follow the keys, so that the order is repeatable."""
+    return sort(counts, "-calls", *counts.columns[:-1])

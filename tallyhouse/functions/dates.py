@@ -14,7 +14,7 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 
 # What each supported field of a date format looks like. There is no year 0.
 _DATE_FIELDS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "dd": r"\d\d"}
-_WALL_CLOCK = r"\A(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d)\z"
+_WALL_CLOCK = r"\A\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d\z"
 
 
 def parse_date(column: ColumnOrName, fmt: str = "MM/dd/yyyy") -> Column:
@@ -30,7 +30,9 @@ def parse_date(column: ColumnOrName, fmt: str = "MM/dd/yyyy") -> Column:
 def parse_wall_clock(column: ColumnOrName) -> Column:
     """A time written ``M/d/yyyy H:mm``; month, day and hour take one or two digits."""
     text = as_column(column)
-    iso = F.regexp_replace(text, _WALL_CLOCK, "$3-$1-$2 $4")
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year, time = F.substring_index(text, "/", -1).substr(1, 4), F.substring_index(text, " ", -1)
+    iso = F.concat(year, F.lit("-"), month_and_day, F.lit(" "), time)
     return F.when(text.rlike(_WALL_CLOCK), iso.try_cast("timestamp_ntz"))
 
 
