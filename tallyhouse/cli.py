@@ -102,7 +102,7 @@ def _parser() -> ArgumentParser:
         "store fire calls and answer the standing questions",
         "csv_path parquet_path --table --year --city --multiline",
     )
-    add("fire-intake", _fire_intake, "load sound calls, quarantine others", "csv_path output --table")
+    add("fire-intake", _fire_intake, "load calls and quarantine faults", "csv_path output --table")
     add("fire-merge", _fire_merge, "merge calls into the archive", "csv_path archive_path output")
     add("devices", device_job.run, "report on device health", "json_path --below --time-field")
     add(

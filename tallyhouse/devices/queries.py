@@ -75,6 +75,20 @@ def iot_low_battery_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return battery.low_episodes(load_table(spark, data_dir, "iot_devices"))
 
 
+IOT_SILENT_PERIODS_SQL = """
+SELECT device_id, timestamp_ms AS last_heard_ms,
+       lead(timestamp_ms) OVER (PARTITION BY device_id ORDER BY timestamp_ms) AS heard_again_ms
+FROM iot_devices
+WHERE device_id IS NOT NULL
+QUALIFY heard_again_ms - last_heard_ms > 86400000
+"""
+
+
+def iot_silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when a device sent nothing for more than a day."""
+    return reports.silent_periods(load_table(spark, data_dir, "iot_devices"))
+
+
 IOT_CO2_OUTLIERS_SQL = """
 SELECT cn, device_id, timestamp_ms, c02_level,
        (c02_level - avg(c02_level) OVER country)

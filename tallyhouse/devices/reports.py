@@ -1,11 +1,12 @@
-"""Figures per country and over all readings."""
+"""Figures per country, per device and over all readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.devices.battery import LOW_BATTERY, is_low
+from tallyhouse.devices.battery import HOUR_MS, LOW_BATTERY, is_low
 from tallyhouse.operators.aggregates import avg_by, extremes, sum_by
 from tallyhouse.operators.ordering import sort
+from tallyhouse.operators.sequences import merge_spans
 from tallyhouse.operators.statistics import high_outliers
 
 # 2**14 registers give a standard error of 0.8%.
@@ -34,6 +35,15 @@ def co2_outliers(readings: DataFrame, sigmas: float = 3) -> DataFrame:
     return high_outliers(shown, ["cn"], "c02_level", sigmas)
 
 
+def silent_periods(readings: DataFrame, longer_than_ms: int = 24 * HOUR_MS) -> DataFrame:
+    """The long stretches between two readings of a device in which it sent nothing."""
+    instants = readings.select("device_id", "timestamp_ms", "timestamp_ms")
+    instants = instants.toDF("device_id", "since", "last_heard_ms").dropna()
+    active = merge_spans(instants, ["device_id"], "since", "last_heard_ms", longer_than_ms, {})
+    resumed = F.lead("since").over(Window.partitionBy("device_id").orderBy("since"))
+    return active.select("device_id", "last_heard_ms", resumed.alias("heard_again_ms")).dropna()
+
+
 def devices_per_country(readings: DataFrame, below: int = LOW_BATTERY) -> DataFrame:
     """Estimated numbers of devices, and of those that ran low, per country and ``overall``.
 

@@ -5,7 +5,7 @@ leave gaps. The primary keys allow a person one salary per day, and one spell pe
 so a window over one person is bounded by the calendar and does not grow with the tables.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.employees.reports import REPORT_TITLE
@@ -60,12 +60,8 @@ def payroll_by_year(salaries: DataFrame) -> DataFrame:
 
 def leaver_next_title(titles: DataFrame, title: str = REPORT_TITLE) -> DataFrame:
     """The closed spells in a title, by the title that came next and whether the person stayed."""
-    followed = titles.withColumns(
-        {
-            "next_title": F.min(F.struct("from_date", "title")).over(_later_periods())["title"],
-            "still_employed": F.bool_or(is_open_ended("to_date")).over(Window.partitionBy("emp_no")),
-        }
-    )
+    employed = F.bool_or(is_open_ended("to_date")).over(Window.partitionBy("emp_no"))
+    followed = titles.withColumns({"next_title": _next_spell().title, "still_employed": employed})
     return (
         followed.where((F.col("title") == title) & ~is_open_ended("to_date"))
         .groupBy("next_title", "still_employed")
@@ -73,6 +69,17 @@ def leaver_next_title(titles: DataFrame, title: str = REPORT_TITLE) -> DataFrame
     )
 
 
+def title_transitions(titles: DataFrame) -> DataFrame:
+    """How often each title leads to each other, and the mean number of days until it does."""
+    days = F.datediff("next.from_date", "from_date")
+    return (
+        titles.withColumn("next", _next_spell())
+        .dropna(subset="next")
+        .groupBy("title", F.col("next.title").alias("next_title"))
+        .agg(F.count("*").alias("moves"), F.avg(days).alias("mean_days"))
+    )
+
+
 def audit(employees: DataFrame, salaries: DataFrame, titles: DataFrame) -> DataFrame:
     """The faulty periods of both histories, each with the first ``fault`` that applies."""
     known = employees.select("emp_no", F.lit(True).alias("known"))
@@ -98,6 +105,11 @@ def audit(employees: DataFrame, salaries: DataFrame, titles: DataFrame) -> DataF
     return stack("source", {"salaries": faults(salaries), "titles": faults(titles)})
 
 
+def _next_spell() -> Column:
+    """The person's first spell that starts on a later day; ties go to the title first by name."""
+    return F.min(F.struct("from_date", "title")).over(_later_periods())
+
+
 def _later_periods() -> WindowSpec:
     """A person's periods that start on a later day. Read backwards, the frame only ever grows."""
     latest_first = Window.partitionBy("emp_no").orderBy(F.unix_date("from_date").desc())

@@ -28,6 +28,22 @@ def employee_current_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.current_roster(*_tables(spark, data_dir))
 
 
+TITLE_PAY_BANDS_SQL = f"""
+SELECT title, count(*) AS people,
+       list(salary ORDER BY salary)[(count(*) + 3) // 4] AS lower_quartile,
+       list(salary ORDER BY salary)[(count(*) + 1) // 2] AS median_salary,
+       list(salary ORDER BY salary)[(3 * count(*) + 3) // 4] AS upper_quartile
+FROM ({EMPLOYEE_CURRENT_ROSTER_SQL})
+WHERE title IS NOT NULL AND salary IS NOT NULL
+GROUP BY title
+"""
+
+
+def title_pay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quartiles of current pay in each title."""
+    return reports.pay_bands(reports.current_roster(*_tables(spark, data_dir)))
+
+
 SALARY_BY_TITLE_SQL = """
 WITH titled AS (
     SELECT salary, gender, year(s.from_date)::INT AS salary_year,
@@ -106,6 +122,23 @@ def leaver_next_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.leaver_next_title(load_table(spark, data_dir, "titles"))
 
 
+TITLE_TRANSITIONS_SQL = """
+WITH moves AS (
+    SELECT t.title, n.title AS next_title, n.from_date - t.from_date AS days
+    FROM titles t JOIN titles n ON n.emp_no = t.emp_no AND n.from_date > t.from_date
+    QUALIFY row_number() OVER (
+        PARTITION BY t.emp_no, t.title, t.from_date ORDER BY n.from_date, n.title
+    ) = 1
+)
+SELECT title, next_title, count(*) AS moves, avg(days) AS mean_days FROM moves GROUP BY ALL
+"""
+
+
+def title_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career paths: the moves from each title to each other, and how long they take."""
+    return history.title_transitions(load_table(spark, data_dir, "titles"))
+
+
 EMPLOYEE_HISTORY_AUDIT_SQL = """
 WITH periods AS (
     SELECT 'salaries' AS source, emp_no, from_date, to_date FROM salaries

@@ -22,7 +22,7 @@ class Intake:
     verdicts: DataFrame
 
 
-def judge(lines: DataFrame) -> DataFrame:
+def with_verdicts(lines: DataFrame) -> DataFrame:
     """Each raw line with its typed ``record`` and the first ``verdict`` that applies."""
     rules = [
         (is_header(), "header"),
@@ -41,15 +41,15 @@ def load_delivery(lines: DataFrame, table: str, output: str) -> Intake:
     Both lie under ``output``. ``verdicts`` counts the lines per file and verdict.
     """
     sound, faulty = F.col("verdict") == "ok", F.col("verdict").isin(FAULTS)
-    judged = materialize(judge(lines).withColumn("line", F.when(faulty, F.col("line"))))
-    records = judged.where(sound).select("record.*")
-    faults = judged.where(faulty).select("file_name", "line_no", "verdict", "line")
+    checked = materialize(with_verdicts(lines).withColumn("line", F.when(faulty, F.col("line"))))
+    records = checked.where(sound).select("record.*")
+    faults = checked.where(faulty).select("file_name", "line_no", "verdict", "line")
     accepted, quarantined = run_together(
         lines.sparkSession,
         lambda: catalog.save_table(records, table, path=f"{output}/accepted", mode="overwrite"),
         lambda: write_parquet(faults, f"{output}/quarantine"),
     )
-    verdicts = judged.groupBy("file_name", "verdict").agg(
+    verdicts = checked.groupBy("file_name", "verdict").agg(
         F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
     )
     return Intake(accepted, quarantined, verdicts)

@@ -27,7 +27,8 @@ class FireAnswers:
             )
             for question, answer in self.answers.items()
         }
-        return stack("question", parts).select("question", "label", "zipcode", "calls", "mean_delay")
+        stacked = stack("question", parts)
+        return stacked.select("question", "label", "zipcode", "calls", "mean_delay")
 
 
 def run(

@@ -257,6 +257,24 @@ def fire_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.call_summary(_calls(spark, data_dir))
 
 
+FIRE_RESPONSE_COMPLIANCE_SQL = f"""
+WITH urgent AS (
+    SELECT battalion, year(call_day)::INT AS call_year, call_number, bool_or(delay <= 5) AS in_time
+    FROM ({DATED_CALLS_SQL})
+    WHERE final_priority = 3 AND call_number IS NOT NULL AND isfinite(delay) AND delay >= 0
+    GROUP BY ALL
+)
+SELECT battalion, call_year, count(*) AS urgent_calls, avg(in_time::INT) AS in_time_share
+FROM urgent
+GROUP BY ALL
+"""
+
+
+def fire_response_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of urgent calls reached within five minutes, per battalion and year."""
+    return response.target_compliance(_calls(spark, data_dir))
+
+
 FIRE_CALLS_ROLLUP_SQL = f"""
 SELECT (3 - bit_count(grouping(call_year, neighborhood, call_type)))::INT AS depth,
        call_year, neighborhood, call_type,

@@ -8,6 +8,8 @@ from tallyhouse.functions import finite, not_nan
 from tallyhouse.operators.ordering import sort
 from tallyhouse.operators.quantiles import exact_quantiles
 
+URGENT = 3
+
 
 def mean_times(calls: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Calls and mean delay per neighborhood in one year, whatever the city, worst first."""
@@ -50,6 +52,22 @@ def call_summary(calls: DataFrame) -> DataFrame:
     )
 
 
+def target_compliance(calls: DataFrame, minutes: float = 5.0) -> DataFrame:
+    """Per battalion and year, the urgent calls and the share whose first unit came in time."""
+    area = ["battalion", "call_year"]
+    first_arrivals = (
+        calls.where((F.col("final_priority") == URGENT) & (finite("delay") >= 0))
+        .dropna(subset="call_number")
+        .withColumn("call_year", call_year())
+        .groupBy(*area, "call_number")
+        .agg(F.min("delay").alias("first_delay"))
+    )
+    in_time = (F.col("first_delay") <= minutes).cast("int")
+    return first_arrivals.groupBy(*area).agg(
+        F.count("*").alias("urgent_calls"), F.avg(in_time).alias("in_time_share")
+    )
+
+
 def rollup(calls: DataFrame) -> DataFrame:
     """Calls and mean finite delay by year, neighborhood and type, with subtotals and a total.
 

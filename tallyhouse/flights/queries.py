@@ -19,7 +19,8 @@ def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLIGHT_ROUTE_DELAYS_SQL = """
-SELECT * EXCLUDE (distance) FROM flights WHERE [origin, destination] = ['SFO', 'ORD'] AND delay > 120
+SELECT * EXCLUDE (distance) FROM flights
+WHERE origin = 'SFO' AND destination = 'ORD' AND delay > 120
 """
 
 

@@ -72,8 +72,8 @@ def _seeds(points: DataFrame, features: Sequence[str], weight: str, k: int) -> l
     """The best of several k-means++ runs on the centres of mass of the grid's cells."""
     reach = F.lit(_GRID_REACH)
     cell = [F.rint(F.greatest(-reach, F.least(reach, name)) * _CELLS_PER_UNIT) for name in features]
-    grid = points.groupBy(*cell).agg(_mean(features, weight).alias("at"), F.sum(weight).alias("mass"))
-    cells = sorted(grid.select("at", "mass").collect())
+    summary = _mean(features, weight).alias("at"), F.sum(weight).alias("mass")
+    cells = sorted(points.groupBy(*cell).agg(*summary).select("at", "mass").collect())
     if len(cells) <= k:
         return [row["at"] for row in cells]
     places = np.array([row["at"] for row in cells])

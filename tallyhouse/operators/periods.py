@@ -48,7 +48,7 @@ def _search_arrays(events: DataFrame, claims: DataFrame, key: str) -> DataFrame:
     history = F.sort_array(F.collect_list(F.struct("_claim", "_start", "_end")))
     histories = claims.groupBy(key).agg(history.alias("_history"))
     day = F.col("_day")
-    in_force = F.filter("_history", lambda period: (period["_start"] <= day) & (day < period["_end"]))
+    in_force = F.filter("_history", lambda held: (held["_start"] <= day) & (day < held["_end"]))
     best = F.get(in_force, 0)["_claim"].alias("_claim")
     return events.join(histories, key, "left").select(*events.columns, best)
 

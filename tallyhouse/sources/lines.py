@@ -28,15 +28,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     block = ["file_name", "file_block_start"]
     place = F.monotonically_increasing_id().alias("place")
-    lines = spark.read.text(path).select(*(f"_metadata.{name}" for name in block), place, "value")
-    lines = materialize(lines)
+    origin = [f"_metadata.{name}" for name in block]
+    lines = materialize(spark.read.text(path).select(*origin, place, F.col("value").alias("line")))
 
     blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("place").alias("last"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("file_block_start"))
     shifts = blocks.select(*block, (last_line_no - F.col("last")).alias("shift"))
-    return join_lookup(lines, shifts, block).select(
-        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), F.col("value").alias("line")
-    )
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    return join_lookup(lines, shifts, block).select("file_name", line_no, "line")
 
 
 def is_header() -> Column:

@@ -26,12 +26,12 @@ class Bucket:
 
     def settings(self) -> dict[str, str]:
         """Hadoop settings that apply to this bucket alone, so its keys go to no other endpoint."""
-        provider = "Anonymous" if self.access_key is None else "Simple"
+        kind = "Anonymous" if self.access_key is None else "Simple"
         given = {
             "endpoint": self.endpoint,
             "path.style.access": "true",
             "connection.ssl.enabled": str(not self.endpoint.startswith("http://")).lower(),
-            "aws.credentials.provider": f"org.apache.hadoop.fs.s3a.{provider}AWSCredentialsProvider",
+            "aws.credentials.provider": f"org.apache.hadoop.fs.s3a.{kind}AWSCredentialsProvider",
             "access.key": self.access_key,
             "secret.key": self.secret_key,
         }

@@ -180,10 +180,10 @@ DAY_PASS_TRIPS_SQL = "SELECT * FROM bike_trips WHERE usertype = 'Day Pass'"
 
 def temp_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips on a day pass, through a view defined in SQL."""
-    table = f"{new_database(spark, 'bikes')}.trips"
+    table, view = f"{new_database(spark, 'bikes')}.trips", unique_name("day_pass_trips")
     catalog.register_table(spark, table, f"{data_dir}/bike_trips.parquet")
     chosen = "SELECT * FROM IDENTIFIER({table}) WHERE usertype = {usertype}"
-    return catalog.create_view(spark, unique_name("trips"), chosen, table=table, usertype="Day Pass")
+    return catalog.create_view(spark, view, chosen, table=table, usertype="Day Pass")
 
 
 TABLE_COLUMNS_SQL = """

@@ -34,11 +34,11 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     # Spark flags ill-typed fields and broken lines alike, so flagged lines get a second look.
     unread = F.col("record")[_UNREAD]
     is_object = unread.rlike(r"\A\s*\{") & F.try_parse_json(unread).isNotNull()
-    judged = parsed.withColumn(
+    marked = parsed.withColumn(
         "malformed", F.col("record").isNull() | (unread.isNotNull() & ~is_object)
     )
     fields = [F.when(~F.col("malformed"), F.col("record")[n]).alias(n) for n in schema.names]
-    return judged.select(*fields, "malformed")
+    return marked.select(*fields, "malformed")
 
 
 def _require_fields(lines: DataFrame, names: Sequence[str]) -> None:

@@ -48,13 +48,13 @@ class Feed:
     def run(self, stream: DataFrame, store_batch: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch to ``store_batch``. After a crash the last one may come again."""
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
         settings = dict(_STATE_ON_DISK)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts.
         with _settings(stream.sparkSession, settings):
-            query = writer.start(checkpointLocation=f"{self.output}/checkpoint")
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoint")
         try:
             query.awaitTermination()
         finally:

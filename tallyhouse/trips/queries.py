@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import load_table
-from tallyhouse.trips import network, reports
+from tallyhouse.trips import fleet, network, reports
 
 TIMED_TRIPS_SQL = r"""
 SELECT *,
@@ -90,7 +90,67 @@ GROUP BY ALL
 
 def trip_bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bikes were moved between rides, per pair of stations."""
-    return reports.bike_relocations(load_table(spark, data_dir, "bike_trips"))
+    return fleet.relocations(load_table(spark, data_dir, "bike_trips"))
+
+
+TRIP_OVERLAPPING_RIDES_SQL = f"""
+WITH rides AS (SELECT DISTINCT bikeid, started, trip_id, stopped FROM ({TIMED_TRIPS_SQL}))
+SELECT bikeid, trip_id,
+       date_diff('minute', started,
+                 lag(stopped) OVER (PARTITION BY bikeid ORDER BY started, trip_id, stopped)
+       ) AS overlap_minutes
+FROM rides
+WHERE COLUMNS(*) IS NOT NULL
+QUALIFY overlap_minutes > 0
+"""
+
+
+def trip_overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides that start before their bike's previous ride has ended."""
+    return fleet.overlapping_rides(load_table(spark, data_dir, "bike_trips"))
+
+
+TRIP_PEAK_USAGE_SQL = f"""
+WITH rides AS (SELECT started, stopped FROM ({TIMED_TRIPS_SQL}) WHERE stopped > started),
+moments AS (
+    SELECT started AS moment FROM rides
+    UNION
+    SELECT unnest(generate_series(started::DATE, stopped::DATE, INTERVAL 1 DAY)) FROM rides
+),
+levels AS (
+    SELECT moment, count(*) AS under_way
+    FROM moments JOIN rides ON started <= moment AND moment < stopped
+    GROUP BY moment
+)
+SELECT moment::DATE AS trip_day, max(under_way) AS peak_rides,
+       first(hour(moment) * 60 + minute(moment) ORDER BY under_way DESC, moment)::INT AS peak_minute
+FROM levels
+GROUP BY ALL
+"""
+
+
+def trip_peak_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most rides under way at once on each day, which sizes the fleet."""
+    return fleet.peak_usage(load_table(spark, data_dir, "bike_trips"))
+
+
+TRIP_STATION_DIRECTORY_SQL = """
+WITH ends AS (
+    SELECT from_station_id AS station_id, from_station_name AS name FROM bike_trips
+    UNION ALL
+    SELECT to_station_id, to_station_name FROM bike_trips
+)
+SELECT station_id, first(name ORDER BY uses DESC, name) AS station_name,
+       count(*) AS spellings, sum(uses)::BIGINT AS mentions
+FROM (SELECT *, count(*) AS uses FROM ends GROUP BY ALL)
+WHERE station_id IS NOT NULL AND trim(name, ' ') <> ''
+GROUP BY station_id
+"""
+
+
+def trip_station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name per station, chosen among its spellings by how often each is used."""
+    return reports.station_directory(load_table(spark, data_dir, "bike_trips"))
 
 
 TRIP_STATION_NETWORKS_SQL = """

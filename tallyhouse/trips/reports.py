@@ -1,4 +1,4 @@
-"""Reports on riders, stations and bikes."""
+"""Reports on riders, routes and stations."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import parse_wall_clock
 from tallyhouse.operators.aggregates import count_by
 from tallyhouse.operators.ordering import top_k_per_group
-from tallyhouse.operators.sequences import with_previous
 
 REPORT_GENDER = "Female"
 ROUTE = ["from_station_id", "to_station_id"]
@@ -46,9 +45,9 @@ def station_balance(trips: DataFrame) -> DataFrame:
             F.lit(arrives).alias("arrives"),
         )
 
-    ends = F.array(end("from_station_id", "starttime", False), end("to_station_id", "stoptime", True))
+    ends = end("from_station_id", "starttime", False), end("to_station_id", "stoptime", True)
     days = (
-        trips.select(F.inline(ends))
+        trips.select(F.inline(F.array(*ends)))
         .dropna()
         .groupBy("station_id", "trip_day")
         .agg(
@@ -60,20 +59,18 @@ def station_balance(trips: DataFrame) -> DataFrame:
     return days.withColumn("surplus", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
 
 
-def bike_relocations(trips: DataFrame) -> DataFrame:
-    """How often bikes were left at one station and next ridden from another.
-
-    Repeated records of a ride count once, and rides that start together follow their ids.
-    """
-    ids = ["trip_id", *ROUTE]
-    started = F.col("started")
-    rides = trips.select("bikeid", *ids, parse_wall_clock("starttime").alias("started"))
-    hour = F.unix_date(started.cast("date")) * 24 + F.hour(started)
-    chained = with_previous(
-        rides.dropna().distinct(), ["bikeid"], ["started", *ids], hour, "to_station_id", "left_at"
+def station_directory(trips: DataFrame) -> DataFrame:
+    """Each station's most used name, how many spellings it has, and the trip ends that name it."""
+    ends = F.array(
+        *(
+            F.struct(F.col(f"{end}_id").alias("station_id"), F.col(f"{end}_name").alias("name"))
+            for end in ("from_station", "to_station")
+        )
     )
-    return (
-        chained.where(F.col("left_at") != F.col("from_station_id"))
-        .groupBy("left_at", F.col("from_station_id").alias("found_at"))
-        .agg(F.count("*").alias("relocations"), F.count_distinct("bikeid").alias("bikes"))
+    named = trips.select(F.inline(ends)).where("station_id IS NOT NULL AND trim(name) <> ''")
+    spellings = count_by(named, "station_id", "name", name="uses")
+    return spellings.groupBy("station_id").agg(
+        F.min(F.struct(-F.col("uses"), "name"))["name"].alias("station_name"),
+        F.count("*").alias("spellings"),
+        F.sum("uses").alias("mentions"),
     )

@@ -121,7 +121,7 @@ def _staff(dice: random.Random) -> dict[str, list[tuple]]:
     names = [text for text in TEXTS if text is not None] + ["O'Neil"]
     pay = [0, -5, 50_000, 50_000, 2**31 - 1, -(2**31)]
     paid = sorted({(dice.choice(people), dice.choice(DAYS)) for _ in range(150)})
-    held = sorted({(dice.choice(people), dice.choice(TITLES), dice.choice(DAYS)) for _ in range(150)})
+    held = sorted({tuple(map(dice.choice, (people, TITLES, DAYS))) for _ in range(150)})
     return {
         "employees": [
             (n, date(1957, 4, 28), *dice.choices(names, k=2), dice.choice("MF"), dice.choice(DAYS))

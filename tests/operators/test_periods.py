@@ -13,16 +13,17 @@ def test_value_in_force_equals_a_search_of_all_periods(frame, keys, days):
     dice = random.Random(keys)
 
     def some_day():
-        return date(2003, 12, 26) + timedelta(dice.randrange(days))
+        return date(1970, 1, 1) + timedelta(dice.randrange(days) - days // 2)
 
-    def some_end():
-        return dice.choices([some_day(), None, date(9999, 1, 1)], [20, 1, 1])[0]
+    def some_period():
+        (end,) = dice.choices([some_day(), None, date(9999, 1, 1)], [20, 1, 1])
+        return dice.randrange(keys), dice.choice("abc"), some_day(), end
 
     def search(key, day):
         held = [p for p in periods if p[0] == key and p[3] and p[2] <= day < p[3]]
         return min(held, key=lambda p: (day - p[2], p[1]))[1] if held else None
 
-    periods = [(dice.randrange(keys), dice.choice("abc"), some_day(), some_end()) for _ in range(200)]
+    periods = [some_period() for _ in range(200)]
     events = {(dice.randrange(keys + 1), some_day()) for _ in range(600)}
 
     found = value_in_force(

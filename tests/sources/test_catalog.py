@@ -15,7 +15,8 @@ def test_saving_over_a_table_must_be_asked_for(spark, table_name):
 
 def test_recreating_changes_rows_and_columns(spark, frame, table_name):
     catalog.recreate_table(spark.range(9), table_name)
-    assert_rows(catalog.recreate_table(frame("a string, b int", [("x", 1)]), table_name), [("x", 1)])
+    stored = catalog.recreate_table(frame("a string, b int", [("x", 1)]), table_name)
+    assert_rows(stored, [("x", 1)])
     described = catalog.describe_columns(spark, table_name)
     assert rows_of(described) == [(1, "a", "string"), (2, "b", "int")]
 
@@ -47,6 +48,7 @@ def test_an_external_table_leaves_its_files_behind(spark, tmp_path, table_name):
 def test_parameters_are_values_and_never_sql(spark, frame, text):
     source, view = unique_name("source"), unique_name("view")
     catalog.register_view(frame("name string", [(text,), ("other",)]), source)
-    bound = catalog.sql(spark, f"SELECT * FROM {source} WHERE name = :text", text=text)
-    filled = catalog.create_view(spark, view, f"FROM {source} SELECT * WHERE name = {{text}}", text=text)
+    search = f"SELECT * FROM {source} WHERE name = "
+    bound = catalog.sql(spark, search + ":text", text=text)
+    filled = catalog.create_view(spark, view, search + "{text}", text=text)
     assert rows_of(bound) == rows_of(filled) == [(text,)]

@@ -63,7 +63,8 @@ def test_employees_exports_and_can_run_again(run, spark, frame, database, tmp_pa
 
     assert "|-- hire_date: date" in printed
     assert_rows(read_jdbc(spark, database, table="aces"), tables["salaries"][1:])
-    assert [count_rows(spark, database, f"left_{x}") for x in ("table", "tempview", "df")] == [1] * 3
+    for published in ("left_table", "left_tempview", "left_df"):
+        assert count_rows(spark, database, published) == 1
 
 
 def test_stream_takes_in_what_has_landed(run, frame, tmp_path):

@@ -41,7 +41,7 @@ def test_an_episode_lasts_until_a_healthy_reading_however_late(frame):
 def test_device_estimates_are_close_and_count_a_traveller_once(spark):
     device = F.col("id") % 200_000
     readings = spark.range(300_000).select(
-        F.when(F.col("id") < 299_990, F.when(F.col("id") < 200_000, "a").otherwise("b")).alias("cn"),
+        F.when(F.col("id") < 200_000, "a").when(F.col("id") < 299_990, "b").alias("cn"),
         device.alias("device_id"),
         F.when(device < 50_000, 0).otherwise(9).alias("battery_level"),
     )

@@ -89,8 +89,8 @@ def test_reloading_a_year_touches_no_other(frame, tmp_path):
         archive.deduplicate_year(stored)
 
     assert others < set(stored.read().inputFiles())
-    summary = archive.year_summary(stored).drop("last_date")
-    assert_rows(summary, [(2017, 2, date(2017, 1, 1)), (2018, 1, date(2018, 1, 1)), (None, 2, None)])
+    years = [(2017, 2, date(2017, 1, 1)), (2018, 1, date(2018, 1, 1)), (None, 2, None)]
+    assert_rows(archive.year_summary(stored).drop("last_date"), years)
 
 
 def test_a_merge_moves_corrected_rows_between_years_and_can_be_repeated(spark, frame, tmp_path):
@@ -114,7 +114,8 @@ def test_a_merge_moves_corrected_rows_between_years_and_can_be_repeated(spark, f
             [("moved", 5, None, 2018), ("new", 3, None, None), *[(None, 2, None, 2016)] * 2],
         )
     assert untouched < set(stored.read().inputFiles())
-    assert_rows(spark.read.parquet(str(tmp_path / "aside")).select("file_name", "line_no"), [("a", 3)])
+    set_aside = spark.read.parquet(str(tmp_path / "aside"))
+    assert_rows(set_aside.select("file_name", "line_no"), [("a", 3)])
 
 
 def test_frequent_addresses_match_exact_counts(sample_calls):
@@ -134,8 +135,8 @@ def test_forecast_beats_repeating_last_year(sample_calls):
 
 
 def test_forecast_ignores_the_future(sample_calls):
-    from_the_past = models.forecast_calls(sample_calls.where(call_year() < 2018))
-    assert_rows(models.forecast_calls(sample_calls).drop("calls"), rows_of(from_the_past.drop("calls")))
+    from_the_past = models.forecast_calls(sample_calls.where(call_year() < 2018)).drop("calls")
+    assert_rows(models.forecast_calls(sample_calls).drop("calls"), rows_of(from_the_past))
 
 
 def test_delay_model_beats_the_median_on_later_calls(sample_calls):
@@ -148,6 +149,6 @@ def test_delay_model_beats_the_median_on_later_calls(sample_calls):
 
 def test_delay_model_ignores_later_delays_and_copes_with_unseen_values(frame):
     earlier = [{"call_date": "01/01/2017", "unit_type": "BOAT", "delay": 4.0}] * 5
-    later = [{"call_date": "01/01/2018", "unit_type": kind, "delay": 99.0} for kind in ("NEW", None)]
+    later = [{"call_date": "01/01/2018", "unit_type": u, "delay": 99.0} for u in ("NEW", None)]
     scored = models.predict_delays(frame(schemas.FIRE_CALLS, earlier + later))
     assert_rows(scored, [(None, 99.0, 4.0)] * 2)

@@ -97,5 +97,5 @@ def test_late_model_ranks_later_flights_well_without_seeing_their_delays(sample_
     assert area > 0.65
 
     hidden = F.when(F.col("flight_date") >= "10", F.col("delay") * 0).otherwise(F.col("delay"))
-    blind = models.score_late_flights(sample_flights.withColumn("delay", hidden))
-    assert sorted(blind.toPandas().probability) == pytest.approx(sorted(table.probability), rel=1e-4)
+    blind = models.score_late_flights(sample_flights.withColumn("delay", hidden)).toPandas()
+    assert sorted(blind.probability) == pytest.approx(sorted(table.probability), rel=1e-4)

@@ -67,6 +67,9 @@ STATEMENTS = {
     trips.trip_top_routes: trips.TRIP_TOP_ROUTES_SQL,
     trips.trip_station_balance: trips.TRIP_STATION_BALANCE_SQL,
     trips.trip_bike_relocations: trips.TRIP_BIKE_RELOCATIONS_SQL,
+    trips.trip_overlapping_rides: trips.TRIP_OVERLAPPING_RIDES_SQL,
+    trips.trip_peak_usage: trips.TRIP_PEAK_USAGE_SQL,
+    trips.trip_station_directory: trips.TRIP_STATION_DIRECTORY_SQL,
     trips.trip_station_networks: trips.TRIP_STATION_NETWORKS_SQL,
     fire.fire_call_types: fire.FIRE_CALL_TYPES_SQL,
     fire.fire_calls_by_month: fire.FIRE_CALLS_BY_MONTH_SQL,
@@ -84,6 +87,7 @@ STATEMENTS = {
     fire.fire_neighborhood_zip_association: fire.FIRE_NEIGHBORHOOD_ZIP_ASSOCIATION_SQL,
     fire.fire_response_percentiles: fire.FIRE_RESPONSE_PERCENTILES_SQL,
     fire.fire_call_summary: fire.FIRE_CALL_SUMMARY_SQL,
+    fire.fire_response_compliance: fire.FIRE_RESPONSE_COMPLIANCE_SQL,
     fire.fire_calls_rollup: fire.FIRE_CALLS_ROLLUP_SQL,
     fire.fire_daily_trend: fire.FIRE_DAILY_TREND_SQL,
     devices.iot_low_battery: devices.IOT_LOW_BATTERY_SQL,
@@ -91,6 +95,7 @@ STATEMENTS = {
     devices.iot_sensor_ranges: devices.IOT_SENSOR_RANGES_SQL,
     devices.iot_country_averages: devices.IOT_COUNTRY_AVERAGES_SQL,
     devices.iot_low_battery_episodes: devices.IOT_LOW_BATTERY_EPISODES_SQL,
+    devices.iot_silent_periods: devices.IOT_SILENT_PERIODS_SQL,
     devices.iot_co2_outliers: devices.IOT_CO2_OUTLIERS_SQL,
     flights.flight_route_delays: flights.FLIGHT_ROUTE_DELAYS_SQL,
     flights.flight_route_delays_sql: flights.FLIGHT_ROUTE_DELAYS_SQL,
@@ -108,6 +113,8 @@ STATEMENTS = {
     employees.salary_raises: employees.SALARY_RAISES_SQL,
     employees.payroll_by_year: employees.PAYROLL_BY_YEAR_SQL,
     employees.leaver_next_title: employees.LEAVER_NEXT_TITLE_SQL,
+    employees.title_pay_bands: employees.TITLE_PAY_BANDS_SQL,
+    employees.title_transitions: employees.TITLE_TRANSITIONS_SQL,
     employees.employee_history_audit: employees.EMPLOYEE_HISTORY_AUDIT_SQL,
 }
 

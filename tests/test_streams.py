@@ -87,7 +87,8 @@ def test_an_older_reading_never_replaces_a_newer_one(spark, feed, land):
     land(*readings, (1, 100, 9, 20), (2, 100, None, 1), (3, 100, 0, 5), (None, 100, 0, 0))
     land(*readings, (1, 50, 0, 0), (2, 100, 2, None), (2, 100, 2, 30), (3, 101, None, None))
     status = maintain_status(spark, feed).drop("c02_level", "humidity")
-    assert_rows(status, [(1, 100, 9, 20, False), (2, 100, 2, 30, True), (3, 101, None, None, False)])
+    latest = [(1, 100, 9, 20, False), (2, 100, 2, 30, True), (3, 101, None, None, False)]
+    assert_rows(status, latest)
 
 
 def test_a_late_reading_joins_two_alerts(spark, feed, land, crash):

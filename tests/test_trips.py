@@ -1,11 +1,17 @@
+from datetime import date
+
 from tallyhouse import schemas
-from tallyhouse.trips import job, reports
+from tallyhouse.trips import fleet, job
 from tests.support import assert_rows, write_lines
 
 
 def test_all_three_schemas_find_the_same_trips(spark, tmp_path):
     # The bad cells are made up for this test.
-    records = ["1,,,B-17,,,,,Pier,,Female,1984.0", "2,,,4,,,,,Pier,,Female", "3,,,4,,,,,,,Female,,x"]
+    records = [
+        "1,,,B-17,,,,,Pier,,Female,1984.0",
+        "2,,,4,,,,,Pier,,Female",
+        "3,,,4,,,,,,,Female,,surplus",
+    ]
     others = ["4,,,4,,,,,Pier,,female,", "", "5"]
     path = write_lines(tmp_path / "t.csv", [",".join(schemas.BIKE_TRIPS.names), *records, *others])
 
@@ -29,4 +35,16 @@ def test_relocations_follow_the_clock_rather_than_the_text(frame):
         (2, 6, "1/1/2015 0:00", 7, 7),
     ]
     layout = "bikeid int, trip_id int, starttime string, from_station_id int, to_station_id int"
-    assert_rows(reports.bike_relocations(frame(layout, rides)), [(2, 3, 2, 1)])
+    assert_rows(fleet.relocations(frame(layout, rides)), [(2, 3, 2, 1)])
+
+
+def test_a_long_ride_counts_on_every_day_that_it_touches(frame):
+    rides = [
+        ("1/1/2015 23:00", "1/4/2015 0:00"),
+        ("1/2/2015 8:00", "1/2/2015 8:30"),
+        ("1/2/2015 8:30", "1/2/2015 9:00"),
+        ("1/2/2015 8:10", "1/2/2015 8:05"),
+    ]
+    peaks = fleet.peak_usage(frame("starttime string, stoptime string", rides))
+    days = [date(2015, 1, day) for day in (1, 2, 3)]
+    assert_rows(peaks, zip(days, [1, 2, 1], [23 * 60, 8 * 60, 0]))
