@@ -2,29 +2,32 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import schemas
 from tallyhouse.devices import battery
 from tallyhouse.functions import floor_to
 from tallyhouse.operators.aggregates import last_per_key
+from tallyhouse.schemas import BIGINT, BOOLEAN, IOT_DEVICES, record
 from tallyhouse.streaming.feeds import Feed
+from tallyhouse.streaming.layered import LayeredTable
 from tallyhouse.streaming.sinks import fold_into_table
 
-# The number of buckets must stay the same for the life of a table.
-DEVICE_BUCKETS = 4
-
 _WEEK_MS = 7 * 24 * battery.HOUR_MS
 # Weeks share buckets after ten years, so wild clocks cannot create folders without end.
 _WEEK_BUCKETS = 520
-_STATUS_MEASURES = ["battery_level", "c02_level", "temp", "humidity"]
+
+_MEASURES = dict.fromkeys(["battery_level", "c02_level", "temp", "humidity"], BIGINT)
+_STATUS = record(device_id=BIGINT, timestamp_ms=BIGINT, **_MEASURES, failing=BOOLEAN)
+_ALERT = record(
+    device_id=BIGINT, first_ms=BIGINT, last_ms=BIGINT, readings=BIGINT, min_battery_level=BIGINT
+)
 
 
 def maintain_hourly_co2(spark: SparkSession, feed: Feed) -> DataFrame:
     """Keep the count, total and peak of CO2 readings per country and hour of event time."""
-    readings = feed.read_parquet(spark, schemas.IOT_DEVICES)
-    changes = readings.dropna(subset=["timestamp_ms", "c02_level"]).select(
+    readings = feed.read_parquet(spark, IOT_DEVICES).dropna(subset=["timestamp_ms", "c02_level"])
+    changes = readings.select(
         "cn",
         floor_to("timestamp_ms", battery.HOUR_MS).alias("hour_start_ms"),
         F.lit(1).cast("bigint").alias("readings"),
@@ -43,41 +46,38 @@ def maintain_hourly_co2(spark: SparkSession, feed: Feed) -> DataFrame:
     return fold_into_table(changes, feed, add_up, F.pmod(week, _WEEK_BUCKETS).cast("int"))
 
 
-def maintain_status(
-    spark: SparkSession,
-    feed: Feed,
-    *,
-    below: int = battery.LOW_BATTERY,
-    buckets: int = DEVICE_BUCKETS,
-) -> DataFrame:
-    """Keep each device's latest reading and whether it is ``failing``.
+def status_table(spark: SparkSession, path: str) -> LayeredTable:
+    """The stored table with each device's latest reading.
 
     Among readings of one instant the lower measures win, and a measure beats a missing one.
     """
-    readings = feed.read_parquet(spark, schemas.IOT_DEVICES)
-    failing = F.coalesce(battery.is_low(below), F.lit(False)).alias("failing")
-    changes = readings.dropna(subset=["device_id", "timestamp_ms"]).select(
-        "device_id", "timestamp_ms", *_STATUS_MEASURES, failing
-    )
     # Inverting the bits reverses the order of whole numbers and cannot overflow.
-    order = ["timestamp_ms", *map(F.bitwise_not, _STATUS_MEASURES)]
+    order = ["timestamp_ms", *map(F.bitwise_not, _MEASURES)]
     latest = partial(last_per_key, keys=["device_id"], order=order)
-    return fold_into_table(changes, feed, latest, _device_bucket(buckets))
+    return LayeredTable(spark, path, _STATUS, latest)
+
+
+def maintain_status(spark: SparkSession, feed: Feed, below: int = battery.LOW_BATTERY) -> DataFrame:
+    """Upsert every batch into the status table, which shows the devices that are ``failing``."""
+    readings = feed.read_parquet(spark, IOT_DEVICES).dropna(subset=["device_id", "timestamp_ms"])
+    changes = readings.withColumn("failing", F.coalesce(battery.is_low(below), F.lit(False)))
+    table = status_table(spark, feed.table_path)
+    feed.run(changes.select(_STATUS.names), table.upsert)
+    return table.read()
+
+
+def alert_table(spark: SparkSession, path: str, gap_ms: int = battery.ALERT_GAP_MS) -> LayeredTable:
+    """The stored table with one alert per device and burst of low readings."""
+    return LayeredTable(spark, path, _ALERT, partial(battery.merge_alerts, gap_ms=gap_ms))
 
 
 def maintain_alerts(
     spark: SparkSession,
     feed: Feed,
-    *,
     below: int = battery.LOW_BATTERY,
     gap_ms: int = battery.ALERT_GAP_MS,
-    buckets: int = DEVICE_BUCKETS,
 ) -> DataFrame:
-    """Keep one alert per device and burst of low readings. A late reading may join two alerts."""
-    changes = battery.single_alerts(feed.read_parquet(spark, schemas.IOT_DEVICES), below)
-    merge = partial(battery.merge_alerts, gap_ms=gap_ms)
-    return fold_into_table(changes, feed, merge, _device_bucket(buckets))
-
-
-def _device_bucket(buckets: int) -> Column:
-    return F.pmod(F.hash("device_id"), buckets)
+    """Merge every batch into the alert table. A late reading may join two alerts."""
+    table = alert_table(spark, feed.table_path, gap_ms)
+    feed.run(battery.single_alerts(feed.read_parquet(spark, IOT_DEVICES), below), table.upsert)
+    return table.read()

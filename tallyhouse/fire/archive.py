@@ -50,12 +50,14 @@ def merge_delivery(archive: PartitionedTable, lines: DataFrame, set_aside_path:
     """Merge raw lines of new and corrected calls by ``row_id``; return each id's ``outcome``.
 
     The last record of an id replaces all stored rows with that id, or is added. Records without a
-    row id or call number go to ``set_aside_path``. Only years that gain or lose a row are written.
+    row id or call number go to ``set_aside_path`` with their raw text. Only the years that gain or
+    lose a row are written.
     """
     parsed = parse_csv_lines(lines.where(~is_header() & ~is_blank()), schemas.FIRE_CALLS)
-    records = materialize(parsed.select(*_ARRIVAL, "record.*"))
     usable = F.col("row_id").isNotNull() & F.col("call_number").isNotNull()
-    latest = last_per_key(records.where(usable), ["row_id"], _ARRIVAL).drop(*_ARRIVAL)
+    records = parsed.select(*lines.columns, "record.*")
+    records = materialize(records.withColumn("line", F.when(~usable, F.col("line"))))
+    latest = last_per_key(records.where(usable).drop("line"), ["row_id"], _ARRIVAL).drop(*_ARRIVAL)
     incoming, _ = run_together(
         archive.spark,
         lambda: materialize(latest.withColumn("call_year", call_year())),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import count_by
 from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.workspace import checkpoint
 
 _SHORT_HISTORY = 32
 # Blocks of 1, 2, 4, ... days. Dates are 32-bit day numbers, so no period holds a larger one.
@@ -34,10 +35,11 @@ def value_in_force(
     )
     sides = events.withColumn("_day", F.unix_date(day)), claims
 
-    busy = broadcast_if_small(count_by(claims, key).where(F.col("count") > _SHORT_HISTORY))
+    busy = checkpoint(count_by(claims, key).where(F.col("count") > _SHORT_HISTORY))
     if busy.isEmpty():
         found = _search_arrays(*sides, key)
     else:
+        busy = broadcast_if_small(busy)
         short = [side.join(busy, key, "left_anti") for side in sides]
         long = [side.join(busy, key, "left_semi") for side in sides]
         found = _search_arrays(*short, key).unionByName(_search_blocks(*long, key))

@@ -58,7 +58,9 @@ def recreate_table(df: DataFrame, name: str) -> DataFrame:
     spark, table = df.sparkSession, quoted(name)
     drop_table(spark, name)
     spark.catalog.createTable(table, source="parquet", schema=df.schema)
-    sql(spark, f"ALTER TABLE {table} SET LOCATION :home", home=f"{location(spark, name)}.rows")
+    home = f"{location(spark, name)}.rows"
+    folders.ensure(spark, home)
+    sql(spark, f"ALTER TABLE {table} SET LOCATION :home", home=home)
     df.write.insertInto(table, overwrite=True)
     return read_table(spark, name)
 

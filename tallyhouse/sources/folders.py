@@ -1,5 +1,7 @@
 """Names of files and folders, on any file system that Spark can reach. No rows pass here."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -15,12 +17,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def entries(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
+def entries(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names directly inside ``folder`` that start with ``prefix``, if it exists."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{prefix}")
+    system, pattern = _resolve(spark, f"{literal}*")
+    return sorted(status.getPath().getName() for status in system.globStatus(pattern))
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
     system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return system.getContentSummary(location).getLength()
 
 
 def data_files(spark: SparkSession, folder: str) -> list[str]:
@@ -28,6 +34,12 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in entries(spark, folder) if not name.startswith(("_", "."))]
 
 
+def ensure(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     system, location = _resolve(spark, path)
@@ -35,9 +47,8 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new path, creating the target's folder if needed."""
+    """Give a file a new path in a folder that exists."""
     system, location = _resolve(spark, source)
-    destination = spark._jvm.org.apache.hadoop.fs.Path(target)
-    system.mkdirs(destination.getParent())
+    _, destination = _resolve(spark, target)
     if not system.rename(location, destination):
         raise OSError(f"Could not move {source} to {target}")

@@ -72,14 +72,11 @@ class PartitionedTable:
 
     def recover(self) -> str | None:
         """Finish the latest change if it was cut short, and return its id."""
-        markers = folders.entries(self.spark, self._staging)
-        for marker in markers:
-            if marker.startswith(_PUBLISHED):
-                return marker.removeprefix(_PUBLISHED)
-        for marker in markers:
-            if marker.startswith(_STAGED):
-                change_id = marker.removeprefix(_STAGED)
-                self._publish(change_id)
+        for marker in (_PUBLISHED, _STAGED):
+            for name in folders.entries(self.spark, self._staging, prefix=marker):
+                change_id = name.removeprefix(marker)
+                if marker == _STAGED:
+                    self._publish(change_id)
                 return change_id
         return None
 
@@ -110,5 +107,4 @@ class PartitionedTable:
         writer.parquet(path, mode="overwrite", partitionBy=self.column)
 
     def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(*nulls).where(F.lit(False))
+        return self.spark.read.schema(self.schema).parquet()

@@ -1,0 +1,80 @@
+"""A stored table for changes that are scattered over all its keys."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyhouse.sources import folders
+
+_MARKER = "_batches-"
+
+
+class _Layer(NamedTuple):
+    first_batch: int
+    last_batch: int
+    folder: str
+
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """Parquet folders under ``path`` whose rows, reduced by ``combine``, form the table.
+
+    Partitions do not help when every batch touches all of them. So a batch is merged with the
+    whole table only while that is cheap. Beyond ``small_bytes``, an older layer is left alone
+    until the newer ones together have reached its size. The number of layers, and how often a row
+    is rewritten, then grow only with the logarithm of the table's size.
+
+    Each batch is written to a folder that is not in use and takes effect with one marker file, so
+    a crash leaves the table as it was. There must be one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    combine: Callable[[DataFrame], DataFrame]
+    small_bytes: int = 1 << 30
+
+    def read(self) -> DataFrame:
+        """The table as of the last complete batch."""
+        layers = self._live_layers()
+        return self.combine(self._rows(layers)) if len(layers) > 1 else self._rows(layers)
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Merge a batch into the table, unless it is there already."""
+        layers = self._live_layers()
+        if layers and layers[-1].last_batch >= batch_id:
+            return
+        absorbed = self._due_for_merging(layers)
+        in_use = {layer.folder for layer in layers}
+        folder = next(f for n in count() if (f := f"{self.path}/layer-{n}") not in in_use)
+        merged = self.combine(self._rows(absorbed).unionByName(changes))
+        merged.to(self.schema).write.parquet(folder, mode="overwrite")
+        first_batch = absorbed[0].first_batch if absorbed else batch_id
+        folders.touch(self.spark, f"{folder}/{_MARKER}{first_batch}-{batch_id}")
+
+    def _due_for_merging(self, layers: Sequence[_Layer]) -> Sequence[_Layer]:
+        sizes = [folders.size_in_bytes(self.spark, layer.folder) for layer in layers]
+        for place, size in enumerate(sizes):
+            if size <= max(self.small_bytes, sum(sizes[place + 1 :])):
+                return layers[place:]
+        return []
+
+    def _live_layers(self) -> list[_Layer]:
+        """The complete layers whose batches no later layer has absorbed, oldest first."""
+        complete = []
+        for name in folders.data_files(self.spark, self.path):
+            for entry in folders.entries(self.spark, f"{self.path}/{name}", prefix=_MARKER):
+                first, last = map(int, entry.removeprefix(_MARKER).split("-"))
+                complete.append(_Layer(first, last, f"{self.path}/{name}"))
+        live = []
+        for layer in sorted(complete, key=lambda layer: -layer.last_batch):
+            if not live or layer.last_batch < live[0].first_batch:
+                live.insert(0, layer)
+        return live
+
+    def _rows(self, layers: Sequence[_Layer]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(layer.folder for layer in layers))

@@ -24,9 +24,10 @@ def relocations(trips: DataFrame) -> DataFrame:
 def overlapping_rides(trips: DataFrame) -> DataFrame:
     """Rides that start before their bike's previous ride has ended, which points to bad records."""
     rides = _timed(trips).select("bikeid", "started", "trip_id", "stopped")
-    minutes = F.timestamp_diff("MINUTE", "started", "free_at").alias("overlap_minutes")
+    # Unlike timestamp_diff, a subtraction does not pass through the session's time zone.
+    overlap = (F.col("free_at") - F.col("started")).cast("interval minute").cast("bigint")
     chained = _after_previous_ride(rides, "stopped", "free_at")
-    return chained.where(F.col("started") < F.col("free_at")).select("bikeid", "trip_id", minutes)
+    return chained.where(overlap > 0).select("bikeid", "trip_id", overlap.alias("overlap_minutes"))
 
 
 def peak_usage(trips: DataFrame) -> DataFrame:

@@ -1,0 +1,60 @@
+from dataclasses import replace
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.aggregates import sum_by
+from tallyhouse.schemas import BIGINT, record
+from tallyhouse.sources import folders
+from tallyhouse.streaming.layered import LayeredTable
+from tests.support import assert_rows
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    schema = record(key=BIGINT, total=BIGINT)
+    return LayeredTable(spark, str(tmp_path), schema, lambda rows: sum_by(rows, ["key"], "total"))
+
+
+def ones(spark, *keys):
+    return spark.range(*keys).select(F.col("id").alias("key"), F.lit(1).alias("total"))
+
+
+def layers_of(table):
+    return {Path(name).parent for name in table.read().inputFiles()}
+
+
+def test_a_small_table_is_merged_whole_and_reuses_its_folders(spark, table, tmp_path):
+    assert table.read().isEmpty()
+    for batch_id in (0, 1, 1, 2, 3):
+        table.upsert(ones(spark, 2), batch_id)
+    assert_rows(table.read(), [(0, 4), (1, 4)])
+    assert (len(layers_of(table)), len(list(tmp_path.iterdir()))) == (1, 2)
+
+
+def test_small_batches_leave_a_large_layer_alone_and_stay_few(spark, table):
+    table = replace(table, small_bytes=0)
+    table.upsert(ones(spark, 20_000), 0)
+    large = set(table.read().inputFiles())
+
+    for batch_id in range(1, 13):
+        table.upsert(ones(spark, (batch_id - 1) * 500, batch_id * 500), batch_id)
+        assert len(layers_of(table)) <= 5
+
+    assert large < set(table.read().inputFiles())
+    assert_rows(table.read(), [(key, 2 if key < 6000 else 1) for key in range(20_000)])
+
+
+def test_a_batch_that_dies_before_its_marker_has_no_effect(spark, table, monkeypatch):
+    def die(*_):
+        raise OSError("power cut")
+
+    table.upsert(ones(spark, 1), 0)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(folders, "touch", die)
+        table.upsert(ones(spark, 2), 1)
+    assert_rows(table.read(), [(0, 1)])
+
+    table.upsert(ones(spark, 2), 1)
+    assert_rows(table.read(), [(0, 2), (1, 1)])

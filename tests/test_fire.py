@@ -115,7 +115,7 @@ def test_a_merge_moves_corrected_rows_between_years_and_can_be_repeated(spark, f
         )
     assert untouched < set(stored.read().inputFiles())
     set_aside = spark.read.parquet(str(tmp_path / "aside"))
-    assert_rows(set_aside.select("file_name", "line_no"), [("a", 3)])
+    assert_rows(set_aside.select(lines.columns), [("a", 3, line(row_id="moved"))])
 
 
 def test_frequent_addresses_match_exact_counts(sample_calls):
