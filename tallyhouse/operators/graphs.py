@@ -93,19 +93,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.least("source", "target").alias("target"),
         ).distinct()
     )
-    links, totals = pairs.where(F.col("source") > F.col("target")), None
-    # Every change lowers an end of a link or removes one, so equal totals mean no change.
-    ends = F.sum(F.col("source").cast("decimal(20,0)") + F.col("target"))
-    while True:
+    links = pairs.where(F.col("source") > F.col("target"))
+    while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
-        before, totals = totals, links.agg(F.count("*"), ends).first()
-        if totals == before:
-            break
     stars = links.toDF("node", "component")
     labelled = _nodes(pairs).join(stars, "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that points to a smaller one takes part in no other link."""
+    ends = links.select(F.explode(F.create_map("source", F.lit(True), "target", F.lit(False))))
+    unfinished = (F.bool_or("value") & (F.count("*") > 1)).alias("unfinished")
+    return ends.groupBy("key").agg(unfinished).where("unfinished").isEmpty()
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbors to its least one. Links point from larger to smaller."""
     least = _least_neighbors(links).withColumnRenamed("source", "target")

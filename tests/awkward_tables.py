@@ -81,8 +81,8 @@ CHOICES = {
 BAD_CELLS = ["n/a", "1,260", "1984.0", " 5", "+7", "TRUE", "maybe", "99999999999", "1e2"]
 
 
-def write_awkward_tables(folder: Path) -> Path:
-    dice = random.Random(7)
+def write_awkward_tables(folder: Path, seed: int = 7) -> Path:
+    dice = random.Random(seed)
     tables = {name: _draw(dice, schemas.TABLES[name], pools) for name, pools in CHOICES.items()}
     tables |= _staff(dice)
     tables["trip_lines"] = _csv_lines(dice, schemas.BIKE_TRIPS, CHOICES["bike_trips"])
