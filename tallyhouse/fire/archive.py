@@ -11,10 +11,11 @@ from pyspark.sql.types import StructField, StructType
 from tallyhouse import schemas
 from tallyhouse.fire.calendar import REPORT_YEAR, call_year, calls_per_day
 from tallyhouse.operators.aggregates import last_per_key
+from tallyhouse.operators.joins import broadcast_if_small, join_lookup
 from tallyhouse.sources.files import write_parquet
 from tallyhouse.sources.lines import is_blank, is_header, parse_csv_lines
 from tallyhouse.sources.partitioned import PartitionedTable
-from tallyhouse.workspace import materialize, run_together
+from tallyhouse.workspace import checkpoint, materialize, run_together
 
 _SCHEMA = StructType([*schemas.FIRE_CALLS, StructField("call_year", schemas.INT)])
 _ARRIVAL = ["file_name", "line_no"]
@@ -53,24 +54,16 @@ def merge_delivery(archive: PartitionedTable, lines: DataFrame, set_aside_path:
     row id or call number go to ``set_aside_path`` with their raw text. Only the years that gain or
     lose a row are written.
     """
-    parsed = parse_csv_lines(lines.where(~is_header() & ~is_blank()), schemas.FIRE_CALLS)
-    usable = F.col("row_id").isNotNull() & F.col("call_number").isNotNull()
-    records = parsed.select(*lines.columns, "record.*")
-    records = materialize(records.withColumn("line", F.when(~usable, F.col("line"))))
-    latest = last_per_key(records.where(usable).drop("line"), ["row_id"], _ARRIVAL).drop(*_ARRIVAL)
-    incoming, _ = run_together(
-        archive.spark,
-        lambda: materialize(latest.withColumn("call_year", call_year())),
-        lambda: write_parquet(records.where(~usable), set_aside_path),
-    )
+    incoming = _latest_records(lines, set_aside_path)
+    ids = broadcast_if_small(incoming.select("row_id"))
 
     archive.recover()
     whereabouts = ["row_id", "call_year"]
-    outgoing = archive.read().select(whereabouts).join(incoming, "row_id", "left_semi")
-    outgoing = materialize(outgoing.distinct())
+    outgoing = archive.read().select(whereabouts).join(ids, "row_id", "left_semi")
+    outgoing = checkpoint(outgoing.distinct())
     archive.rewrite(
         archive.partitions_of(outgoing.union(incoming.select(whereabouts))),
-        lambda stored: stored.join(outgoing, "row_id", "left_anti").unionByName(incoming),
+        lambda stored: stored.join(ids, "row_id", "left_anti").unionByName(incoming),
     )
 
     updated = outgoing.select("row_id", F.lit("updated").alias("outcome")).distinct()
@@ -79,4 +72,19 @@ def merge_delivery(archive: PartitionedTable, lines: DataFrame, set_aside_path:
 
 def with_outcomes(archive: PartitionedTable, outcomes: DataFrame) -> DataFrame:
     """Every stored row with what a merge did to it: ``updated``, ``inserted`` or ``kept``."""
-    return archive.read().join(outcomes, "row_id", "left").fillna({"outcome": "kept"})
+    return join_lookup(archive.read(), outcomes, ["row_id"], "left").fillna({"outcome": "kept"})
+
+
+def _latest_records(lines: DataFrame, set_aside_path: str) -> DataFrame:
+    """The last usable record of each row id, stored; the lines are parsed once."""
+    parsed = parse_csv_lines(lines.where(~is_header() & ~is_blank()), schemas.FIRE_CALLS)
+    usable = F.col("row_id").isNotNull() & F.col("call_number").isNotNull()
+    records = parsed.select(*lines.columns, "record.*")
+    records = materialize(records.withColumn("line", F.when(~usable, F.col("line"))))
+    latest = last_per_key(records.where(usable).drop("line"), ["row_id"], _ARRIVAL).drop(*_ARRIVAL)
+    stored, _ = run_together(
+        lines.sparkSession,
+        lambda: materialize(latest.withColumn("call_year", call_year())),
+        lambda: write_parquet(records.where(~usable), set_aside_path),
+    )
+    return stored

@@ -1,8 +1,8 @@
 """Work on each key's rows in time order, when one key may hold much of the table.
 
-A plain window would sort all rows of that key in one task. These operators cut time into slices,
-do most of the work within (key, slice), and pass at most two rows per slice to the per-key step
-that joins the slices up. That step grows with the time span, not with the number of rows.
+A plain window would sort all rows of that key in one task. These operators cut the rows into
+slices of bounded size, do most of the work within (key, slice), and pass at most two rows per
+slice to the per-key step that joins the slices up.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,23 +12,28 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import floor_to
 from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.workspace import checkpoint
+
+# A stretch of sorted rows has at most two to this power of them.
+_SLICE_BITS = 15
 
 # Columns with the aggregate that merges them; it must suit its own results, as min and sum do.
 Totals = Mapping[str, Callable[[ColumnOrName], Column]]
 
 
 def with_previous(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    time_slice: Column,
-    value: str,
-    name: str,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add ``value`` of the key's previous row. ``time_slice`` must not decrease along ``order``."""
+    """Add ``value`` of the key's previous row.
+
+    Many rows may share one instant here, so the slices are stretches of the sorted rows.
+    """
+    stretch = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
+    sliced = checkpoint(df.orderBy(*keys, *order).withColumn("_slice", stretch))
+
     opens, closes = F.col("_opens"), F.col("_closes")
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    marked = df.withColumn("_slice", time_slice).withColumns(
+    marked = sliced.withColumns(
         {
             name: F.lag(value).over(within),
             "_opens": F.row_number().over(within) == 1,

@@ -54,6 +54,11 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema | None = None) -
     return reader.parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """What a dataset holds before its first write."""
+    return spark.range(0).select().to(schema)
+
+
 def write_csv(
     df: DataFrame, path: str, mode: str = "overwrite", *, compression: str | None = None
 ) -> DataFrame:

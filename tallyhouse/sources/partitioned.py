@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import folders
-from tallyhouse.sources.files import read_parquet
+from tallyhouse.sources.files import no_rows, read_parquet
 from tallyhouse.workspace import unique_name
 
 Partitions = Collection[int | None]
 
 _STAGED = "_staged-"
 _PUBLISHED = "_published-"
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class PartitionedTable:
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table not yet written is empty."""
         if not folders.data_files(self.spark, self.path):
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         rows = read_parquet(self.spark, self.path, self.schema)
         if partitions is None:
             return rows
@@ -63,39 +64,41 @@ class PartitionedTable:
         crash takes effect exactly once.
         """
         change_id = change_id or unique_name("change")
-        if self.recover() == change_id or not partitions:
+        self.recover()
+        if not partitions or self._marked(_PUBLISHED) == change_id:
             return
         self._write(change(self.read(partitions)), self._staging, "static")
-        self._stage_emptied(partitions)
+
+        named = {f"{self.column}={_NULL_VALUE if value is None else value}" for value in partitions}
+        staged = set(folders.data_files(self.spark, self._staging))
+        if staged - named:
+            raise ValueError(f"The change would replace unread partitions: {staged - named}")
+        for folder in named - staged:
+            folders.touch(self.spark, f"{self._staging}/_emptied/{folder}")
         folders.touch(self.spark, f"{self._staging}/{_STAGED}{change_id}")
         self._publish(change_id)
 
-    def recover(self) -> str | None:
-        """Finish the latest change if it was cut short, and return its id."""
-        for marker in (_PUBLISHED, _STAGED):
-            for name in folders.entries(self.spark, self._staging, prefix=marker):
-                change_id = name.removeprefix(marker)
-                if marker == _STAGED:
-                    self._publish(change_id)
-                return change_id
-        return None
+    def recover(self) -> None:
+        """Finish the latest change if it was cut short."""
+        pending = self._marked(_STAGED)
+        if pending and not self._marked(_PUBLISHED):
+            self._publish(pending)
 
     @property
     def _staging(self) -> str:
         return f"{self.path}/_journal/rows"
 
-    def _stage_emptied(self, partitions: Partitions) -> None:
-        """Note the partitions that lose all their rows, since no staged folder stands for them."""
-        staged = folders.data_files(self.spark, self._staging)
-        for partition in partitions:
-            value = "__HIVE_DEFAULT_PARTITION__" if partition is None else partition
-            if f"{self.column}={value}" not in staged:
-                folders.touch(self.spark, f"{self._staging}/_emptied/{self.column}={value}")
+    def _marked(self, marker: str) -> str | None:
+        """The id of the change that carries this marker."""
+        names = folders.entries(self.spark, self._staging, prefix=marker)
+        return names[0].removeprefix(marker) if names else None
 
     def _publish(self, change_id: str) -> None:
         self._write(read_parquet(self.spark, self._staging, self.schema), self.path, "dynamic")
+        # A dynamic overwrite passes over the partitions for which it has no rows.
         for folder in folders.entries(self.spark, f"{self._staging}/_emptied"):
-            self._no_rows().drop(self.column).write.parquet(f"{self.path}/{folder}", "overwrite")
+            nothing = no_rows(self.spark, self.schema).drop(self.column)
+            nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
         folders.move(
             self.spark,
             f"{self._staging}/{_STAGED}{change_id}",
@@ -105,6 +108,3 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, path: str, scope: str) -> None:
         writer = rows.to(self.schema).write.option("partitionOverwriteMode", scope)
         writer.parquet(path, mode="overwrite", partitionBy=self.column)
-
-    def _no_rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import folders
+from tallyhouse.sources.files import no_rows
 
 _MARKER = "_batches-"
 
@@ -77,4 +78,6 @@ class LayeredTable:
         return live
 
     def _rows(self, layers: Sequence[_Layer]) -> DataFrame:
+        if not layers:
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(layer.folder for layer in layers))

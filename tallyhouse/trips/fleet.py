@@ -69,6 +69,5 @@ def _after_previous_ride(rides: DataFrame, value: str, name: str) -> DataFrame:
 
     Incomplete records are left out, and repeated ones count once.
     """
-    hour = F.unix_date(F.col("started").cast("date")) * 24 + F.hour("started")
     order = rides.drop("bikeid").columns
-    return with_previous(rides.dropna().distinct(), ["bikeid"], order, hour, value, name)
+    return with_previous(rides.dropna().distinct(), ["bikeid"], order, value, name)

@@ -6,11 +6,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import floor_to
+from tallyhouse.operators import sequences
 from tallyhouse.operators.sequences import merge_runs, merge_spans, with_previous
-from tests.support import assert_rows
-
-WIDTHS = [1, 7, 10_000]
+from tests.support import assert_rows, largest_partition
 
 
 @pytest.fixture(scope="module")
@@ -21,15 +19,24 @@ def events():
     return [(*instant, dice.choice([None, 1, 2, 3, 8])) for instant in sorted(instants)]
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_with_previous(frame, events, width):
+def test_a_key_whose_rows_share_one_instant_is_still_split(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(sequences, "_SLICE_BITS", 5)
+    df = spark.range(4000).select(F.lit(1).alias("key"), F.lit(0).alias("time"), "id")
+    found = with_previous(df, ["key"], ["time", "id"], "id", "before")
+    assert found.where("before = id - 1").count() == 3999
+    assert largest_partition(found.dropna()) < 1000
+
+
+@pytest.mark.parametrize("slice_bits", [0, 3, 15])
+def test_with_previous(frame, events, monkeypatch, many_partitions, slice_bits):
+    monkeypatch.setattr(sequences, "_SLICE_BITS", slice_bits)
     df = frame("key int, time bigint, value int", events[::-1])
-    found = with_previous(df, ["key"], ["time"], floor_to("time", width), "value", "before")
+    found = with_previous(df, ["key"], ["time"], "value", "before")
     pairs = zip([(None, None, None), *events], events)
     assert_rows(found, [(*row, last[2] if last[0] == row[0] else None) for last, row in pairs])
 
 
-@pytest.mark.parametrize("width", WIDTHS)
+@pytest.mark.parametrize("width", [1, 7, 10_000])
 def test_merge_runs(frame, events, width):
     rows = [row for row in events if row[2] is not None] + [(3, 0, 1), (3, 50, 2)]
     stretches = [list(run) for _, run in groupby(rows, lambda row: (row[0], row[2] < 5))]

@@ -38,6 +38,13 @@ def test_a_partition_may_lose_all_its_rows(table):
     assert_rows(table.read(), [(20, 2)])
 
 
+def test_a_change_cannot_spill_into_partitions_it_did_not_read(table):
+    with pytest.raises(ValueError, match="part=2"):
+        table.rewrite([1], lambda rows: rows.withColumn("part", F.lit(2)))
+    table.recover()
+    assert_rows(table.read(), [(10, 1), (20, 2), (30, None)])
+
+
 def test_a_repeated_change_takes_effect_once(table):
     for change_id in ("first", "first", "second"):
         table.rewrite([1], add_one, change_id)

@@ -1,5 +1,8 @@
 """Streaming jobs with late rows, restarts and crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from itertools import count
 
@@ -31,7 +34,8 @@ def land(tmp_path):
 
     def drop(schema, columns, *rows):
         table = arrow_table(schema, [dict(zip(columns.split(), row)) for row in rows])
-        pq.write_table(table, tmp_path / "landing" / f"{next(numbers)}.parquet")
+        pq.write_table(table, tmp_path / "arriving")
+        (tmp_path / "arriving").rename(tmp_path / "landing" / f"{next(numbers)}.parquet")
 
     return drop
 
@@ -70,6 +74,21 @@ def test_candy_totals_count_a_replayed_batch_once(spark, feed, land, crash):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_polling_job_follows_new_files_until_it_is_stopped(spark, feed, land):
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(maintain_totals, spark, replace(feed, poll_every="100 milliseconds"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for pieces in (1, 2):
+                land(schemas.CANDY_COUNTS, "candy_count", (pieces,))
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result(), [(None, None, 2, 3)])
+
+
 def test_a_late_reading_corrects_its_hour_and_leaves_other_weeks_alone(spark, feed, land):
     readings = (schemas.IOT_DEVICES, "cn timestamp_ms c02_level")
     land(*readings, ("a", 5, 10), ("a", 1000 * HOUR, 1), ("a", -1, 7), ("a", None, 9))

@@ -8,6 +8,7 @@ from tallyhouse import schemas
 from tallyhouse.flights import delays, job, lake, models, reports, storage
 from tallyhouse.operators import joins
 from tallyhouse.sources.files import load_table
+from tallyhouse.sources.object_store import Bucket
 from tests.support import assert_rows, rows_of, write_lines
 
 DELIVERY = [
@@ -64,8 +65,15 @@ def test_job_publishes_every_output_and_can_run_again(spark, tmp_path, table_nam
 
 
 def test_lake_jobs_lose_no_flight(spark, tmp_path):
-    path = write_lines(tmp_path / "flights.csv", DELIVERY)
-    outputs = lake.run(spark, path, (tmp_path / "lake").as_uri())
+    """Hadoop's mount table serves the made-up bucket from a local folder."""
+    write_lines(tmp_path / "raw" / "flights.csv", DELIVERY)
+    session = spark.newSession()
+    session.conf.set("fs.s3a.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    session.conf.set("fs.viewfs.mounttable.flights.link./data", tmp_path.as_uri())
+    session.conf.set("mapreduce.outputcommitter.factory.scheme.s3a", "")
+
+    outputs = lake.run(session, "data/raw", "data/lake", bucket=Bucket("flights", "store.example"))
+
     assert_rows(outputs.summary(), [(name, 5, 136) for name in ("curated", "export", "monthly")])
     assert (tmp_path / "lake" / "curated" / "flight_month=2").is_dir()
 
