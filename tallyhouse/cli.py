@@ -73,6 +73,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print its results."""
     options = vars(_parser().parse_args(argv))
     command, rows = options.pop("command"), options.pop("rows")
     if command == "list":

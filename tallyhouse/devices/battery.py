@@ -13,6 +13,7 @@ _SPAN_TOTALS = {"first_ms": F.min, "last_ms": F.max, "readings": F.sum, "min_bat
 
 
 def is_low(below: int = LOW_BATTERY) -> Column:
+    """Whether the battery level is strictly below the threshold; null if it is unknown."""
     return F.col("battery_level") < below
 
 

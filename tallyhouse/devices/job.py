@@ -17,6 +17,8 @@ _REPORTED = ["device_name", "cn", "battery_level", "c02_level", "temp", "humidit
 
 @dataclass(frozen=True)
 class DeviceHealth:
+    """The record that the lines were bound to, and the four reports."""
+
     schema: StructType
     low_battery: DataFrame
     co2: DataFrame

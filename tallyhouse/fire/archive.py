@@ -22,6 +22,7 @@ _ARRIVAL = ["file_name", "line_no"]
 
 
 def open_archive(spark: SparkSession, path: str) -> PartitionedTable:
+    """The archive at ``path``, which is empty until something is stored in it."""
     return PartitionedTable(spark, path, _SCHEMA, "call_year")
 
 

@@ -12,10 +12,12 @@ REPORT_YEAR = 2018
 
 
 def call_day() -> Column:
+    """The call's date, or null if it is unreadable."""
     return parse_date("call_date")
 
 
 def call_year() -> Column:
+    """The call's calendar year, or null if its date is unreadable."""
     return F.year(call_day())
 
 

@@ -17,6 +17,8 @@ FAULTS = ["bad_shape", "bad_value", "bad_date"]
 
 @dataclass(frozen=True)
 class Intake:
+    """The two stored outputs, and the number of lines per file and verdict."""
+
     accepted: DataFrame
     quarantined: DataFrame
     verdicts: DataFrame

@@ -15,6 +15,8 @@ from tallyhouse.sources.files import read_csv, write_parquet
 
 @dataclass(frozen=True)
 class FireAnswers:
+    """The schema read back from Parquet, and each question's answer in its order of interest."""
+
     stored_schema: StructType
     answers: dict[str, DataFrame]
 

@@ -61,10 +61,12 @@ def route_delays(
 def route_delays_in_sql(
     flights: DataFrame, origin: str = "SFO", destination: str = "ORD", over: int = 120
 ) -> DataFrame:
+    """The same as :func:`route_delays`, asked in SQL."""
     return _ask(flights, _ROUTE_DELAYS, origin=origin, destination=destination, over=over)
 
 
 def delay_class(classes: Classes = DELAY_CLASSES) -> Column:
+    """The label of the class that ``delay`` falls in."""
     rules = [(F.col("delay").between(*minutes), label) for label, minutes in classes.items()]
     return classify(rules, DEFAULT_CLASS)
 
@@ -76,6 +78,7 @@ def delay_classes(flights: DataFrame, classes: Classes = DELAY_CLASSES) -> DataF
 
 
 def delay_classes_in_sql(flights: DataFrame, classes: Classes = DELAY_CLASSES) -> DataFrame:
+    """The same as :func:`delay_classes`, asked in SQL."""
     labels = {f"label_{n}": label for n, label in enumerate(classes)}
     branches = " ".join(
         f"WHEN delay BETWEEN {least:d} AND {most:d} THEN :{marker}"

@@ -14,6 +14,8 @@ from tallyhouse.sources.files import read_csv
 
 @dataclass(frozen=True)
 class FlightOutputs:
+    """The listings, the table and its view, and in ``files`` each stored folder as read back."""
+
     route: DataFrame
     route_in_sql: DataFrame
     classes: DataFrame

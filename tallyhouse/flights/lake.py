@@ -20,6 +20,8 @@ from tallyhouse.workspace import run_together
 
 @dataclass(frozen=True)
 class LakeOutputs:
+    """The three stored datasets, as read back."""
+
     curated: DataFrame
     export: DataFrame
     monthly: DataFrame

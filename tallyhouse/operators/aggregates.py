@@ -22,12 +22,14 @@ def total_of(df: DataFrame, measure: ColumnOrName) -> int:
 
 
 def count_by(df: DataFrame, *keys: ColumnOrName, name: str = "count") -> DataFrame:
+    """The number of rows per key."""
     return df.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def sum_by(
     df: DataFrame, keys: Sequence[ColumnOrName], measure: ColumnOrName, name: str = "total"
 ) -> DataFrame:
+    """The sum of a measure per key; null if it has no values."""
     return df.groupBy(*keys).agg(F.sum(measure).alias(name))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class FileScan:
+    """The columns that a scan reads and the filters that reach it."""
+
     columns: tuple[str, ...]
     pushed_filters: str
     partition_filters: str

@@ -24,6 +24,7 @@ def sql(spark: SparkSession, text: str, /, **params: Any) -> DataFrame:
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table or view, by name."""
     return spark.table(quoted(name))
 
 

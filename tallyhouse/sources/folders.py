@@ -25,6 +25,7 @@ def entries(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in and below ``folder``."""
     system, location = _resolve(spark, folder)
     return system.getContentSummary(location).getLength()
 

@@ -39,10 +39,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def is_header() -> Column:
+    """Only a file's first line is a header; a later copy of it is a record."""
     return F.col("line_no") == 1
 
 
 def is_blank() -> Column:
+    """Whether the line is empty or only spaces."""
     return F.trim("line") == ""
 
 

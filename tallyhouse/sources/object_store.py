@@ -22,6 +22,7 @@ class Bucket:
             raise ValueError("Give both an access key and a secret key, or neither.")
 
     def uri(self, key: str) -> str:
+        """The path under which Spark finds a key of this bucket."""
         return f"s3a://{self.name}/{key.lstrip('/')}"
 
     def settings(self) -> dict[str, str]:

@@ -40,9 +40,11 @@ class Feed:
         return f"{self.output}/table"
 
     def read_parquet(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The landing Parquet files as a stream."""
         return self._reader(spark, schema).parquet(self.landing)
 
     def read_csv(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The landing headed CSV files as a stream, with cells bound by position."""
         return self._reader(spark, schema).options(header=True, **CSV_DIALECT).csv(self.landing)
 
     def run(self, stream: DataFrame, store_batch: Callable[[DataFrame, int], None]) -> None:

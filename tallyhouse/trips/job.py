@@ -30,6 +30,8 @@ class TripRead:
 
 @dataclass(frozen=True)
 class TripReads:
+    """The same files read with inferred types, a list of fields and DDL text."""
+
     inferred: TripRead
     struct: TripRead
     ddl: TripRead
