@@ -1,8 +1,8 @@
 """Weighted k-means for a few standardized features.
 
-MLlib seeds its centres without regard to weights and may return fewer than k. Sensor spikes then
-claim a cluster of their own. Here the seeds come from a small grid summary of the weighted points,
-and Lloyd's steps run on Spark until the clusters hold still.
+MLlib's k-means may return fewer than k clusters when a spike dwarfs the other points. Here the
+seeds are the best of several trials on a small grid summary, an empty cluster is seeded again, and
+Lloyd's steps run on Spark until the clusters hold still.
 """
 
 from collections.abc import Sequence

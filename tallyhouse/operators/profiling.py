@@ -53,7 +53,7 @@ def infer_kinds(cells: DataFrame) -> DataFrame:
     """Per column of text cells: its ``kind`` and the number of cells that are ``filled``.
 
     The kind is ``integer`` or ``fraction`` if every filled cell is written as one, else ``text``.
-    Spark's own inference would take ``1,260`` for a number; this does not.
+    Spark's own inference would take ``5f``, ``NaN`` and very long integers for fractions.
     """
     integer, fraction, text = range(3)
     places = [f"cell_{n}" for n in range(len(cells.columns))]

@@ -86,8 +86,8 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 def create_view(spark: SparkSession, name: str, query: str, /, **values: str | int) -> DataFrame:
     """Define or replace a temporary view in SQL and return it.
 
-    A view's text cannot hold parameter markers, so ``{name}`` fields in ``query`` are filled with
-    escaped literals.
+    ``{name}`` fields in ``query`` are filled with escaped literals. Parameter markers would not
+    do: Spark parses a view's text again on every read and then expands ``${...}`` inside values.
     """
     filled = query.format(**{field: _literal(value) for field, value in values.items()})
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS {filled}")
@@ -95,7 +95,6 @@ def create_view(spark: SparkSession, name: str, query: str, /, **values: str | i
 
 
 def _literal(value: str | int) -> str:
-    """Braces are escaped too, or Spark would expand ``${...}`` as a variable."""
     if isinstance(value, str):
         return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     return f"{value:d}"
