@@ -33,13 +33,16 @@ class CandyReports:
 def run(
     spark: SparkSession, csv_path: str, *, state: str = HOME_STATE, multiline: bool = False
 ) -> CandyReports:
-    """Read state, colour and count from headed CSV with inferred types, and total them once.
+    """Read headed CSV with inferred types, and total it once for both reports.
 
-    State and colour stay text even if they look like numbers, so that ``06`` is not ``6``.
+    The header must name ``state``, ``color`` and ``candy_count`` or ``count``, in any case.
     """
-    _, _, count = read_csv(spark, csv_path, multiline=multiline).schema
-    schema = record(state=STRING, color=STRING, candy_count=count.dataType)
-    counts = read_csv(spark, csv_path, schema, multiline=multiline)
+    fields = {}
+    for field in read_csv(spark, csv_path, multiline=multiline).schema:
+        name = "candy_count" if field.name.lower() == "count" else field.name.lower()
+        # Labels stay text even if they look like numbers, so that 06 is not 6.
+        fields[name] = STRING if name in ("state", "color") else field.dataType
+    counts = read_csv(spark, csv_path, record(**fields), multiline=multiline)
     counts = counts.withColumn("candy_count", F.col("candy_count").cast("bigint"))
 
     all_states = checkpoint(totals(counts))

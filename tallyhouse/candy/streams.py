@@ -10,7 +10,7 @@ from tallyhouse.streaming.sinks import fold_into_table
 
 def maintain_totals(spark: SparkSession, feed: Feed) -> DataFrame:
     """Keep the number of counts and their total per state and colour."""
-    changes = feed.read_parquet(spark, schemas.CANDY_COUNTS).select(
+    changes = feed.read(spark, schemas.CANDY_COUNTS).select(
         "state",
         "color",
         F.lit(1).cast("bigint").alias("row_count"),

@@ -9,11 +9,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse import schemas
 from tallyhouse.candy import job as candy_job
 from tallyhouse.candy import streams as candy_streams
 from tallyhouse.devices import job as device_job
 from tallyhouse.devices import streams as device_streams
 from tallyhouse.employees import job as employee_job
+from tallyhouse.employees.exports import snapshot
 from tallyhouse.fire import archive, intake
 from tallyhouse.fire import job as fire_job
 from tallyhouse.fire import streams as fire_streams
@@ -23,7 +25,7 @@ from tallyhouse.operators.aggregates import count_by
 from tallyhouse.plans.inspection import summarize
 from tallyhouse.registry import named_queries
 from tallyhouse.session import build_session
-from tallyhouse.sources.files import write_parquet
+from tallyhouse.sources.files import read_csv, write_parquet
 from tallyhouse.sources.jdbc import PASSWORD_VARIABLE, USER_VARIABLE, Database
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.object_store import Bucket
@@ -45,11 +47,12 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "csv_path": {"help": "a headed CSV file, or a folder of them"},
     "json_path": {"help": "a JSON-lines file, or a folder of them"},
     "parquet_path": {"help": "the Parquet folder to replace"},
-    "archive_path": {"help": "the archive of calls; it is created if need be"},
+    "archive_path": {"help": "the folder of the yearly archive of calls"},
     "output": {"help": "the folder to write to"},
     "landing": {"help": "the folder in which new files appear"},
     "data_dir": {"help": "the folder that holds <table>.parquet"},
     "url": {"help": f"a JDBC URL; set {USER_VARIABLE} and {PASSWORD_VARIABLE} to log in"},
+    "source_table": {"help": "a database table with an emp_no column"},
     "stream": {"choices": list(STREAMS)},
     "query": {"choices": list(named_queries()), "metavar": "query", "help": "see the list command"},
     "--multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
@@ -64,7 +67,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--top": {"type": int, "help": "how many of the highest salaries are exported"},
     "--connector-class": {"help": "the JDBC connector's class, if the URL does not imply it"},
     "--bucket": {"nargs": 2, "metavar": ("NAME", "ENDPOINT"), "help": "paths are keys in it"},
-    "--files-per-batch": {"type": int},
+    "--file-format": {"choices": ["parquet", "csv", "json"], "help": "of the landing files"},
+    "--files-per-batch": {"type": int, "help": "the most files that one batch takes in"},
     "--poll-every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--state-partitions": {"type": int, "help": "fixed by the first run"},
     "--save-to": {"help": "store the result in this Parquet folder"},
@@ -104,6 +108,8 @@ def _parser() -> ArgumentParser:
         "csv_path parquet_path --table --year --city --multiline",
     )
     add("fire-intake", _fire_intake, "load calls and quarantine faults", "csv_path output --table")
+    add("fire-archive", _fire_archive, "store calls by year", "csv_path archive_path --multiline")
+    add("fire-reload", _fire_reload, "rid one archived year of repeats", "archive_path --year")
     add("fire-merge", _fire_merge, "merge calls into the archive", "csv_path archive_path output")
     add("devices", device_job.run, "report on device health", "json_path --below --time-field")
     add(
@@ -119,11 +125,17 @@ def _parser() -> ArgumentParser:
         "export top salaries and leavers",
         "url output --title --top --table --connector-class",
     )
+    add(
+        "snapshot",
+        _snapshot,
+        "copy a table of the employee database to Parquet",
+        "url source_table parquet_path --connector-class",
+    )
     add(
         "stream",
         _stream,
         "keep a table up to date as files land",
-        "stream landing output --files-per-batch --poll-every --state-partitions",
+        "stream landing output --file-format --files-per-batch --poll-every --state-partitions",
     )
     add("query", _query, "run a named query", "query data_dir --save-to --explain")
     commands.add_parser("list", help="list the named queries")
@@ -136,6 +148,19 @@ def _fire_intake(
     return intake.load_delivery(read_lines(spark, csv_path), table, output)
 
 
+def _fire_archive(
+    spark: SparkSession, csv_path: str, archive_path: str, multiline: bool = False
+) -> DataFrame:
+    calls = read_csv(spark, csv_path, schemas.FIRE_CALLS, multiline=multiline)
+    return archive.year_summary(archive.create_archive(calls, archive_path))
+
+
+def _fire_reload(spark: SparkSession, archive_path: str, **options: Any) -> DataFrame:
+    stored = archive.open_archive(spark, archive_path)
+    archive.deduplicate_year(stored, **options)
+    return archive.year_summary(stored)
+
+
 def _fire_merge(spark: SparkSession, csv_path: str, archive_path: str, output: str) -> DataFrame:
     stored, lines = archive.open_archive(spark, archive_path), read_lines(spark, csv_path)
     return count_by(archive.merge_delivery(stored, lines, f"{output}/set_aside"), "outcome")
@@ -155,6 +180,12 @@ def _employees(
     return employee_job.run(spark, database, **options)
 
 
+def _snapshot(
+    spark: SparkSession, url: str, source_table: str, parquet_path: str, **settings: Any
+) -> DataFrame:
+    return snapshot(spark, Database.from_environment(url, **settings), source_table, parquet_path)
+
+
 def _stream(spark: SparkSession, stream: str, **feed: Any) -> DataFrame:
     return STREAMS[stream](spark, Feed(**feed))
 

@@ -26,7 +26,7 @@ _ALERT = record(
 
 def maintain_hourly_co2(spark: SparkSession, feed: Feed) -> DataFrame:
     """Keep the count, total and peak of CO2 readings per country and hour of event time."""
-    readings = feed.read_parquet(spark, IOT_DEVICES).dropna(subset=["timestamp_ms", "c02_level"])
+    readings = feed.read(spark, IOT_DEVICES).dropna(subset=["timestamp_ms", "c02_level"])
     changes = readings.select(
         "cn",
         floor_to("timestamp_ms", battery.HOUR_MS).alias("hour_start_ms"),
@@ -59,7 +59,7 @@ def status_table(spark: SparkSession, path: str) -> LayeredTable:
 
 def maintain_status(spark: SparkSession, feed: Feed, below: int = battery.LOW_BATTERY) -> DataFrame:
     """Upsert every batch into the status table, which shows the devices that are ``failing``."""
-    readings = feed.read_parquet(spark, IOT_DEVICES).dropna(subset=["device_id", "timestamp_ms"])
+    readings = feed.read(spark, IOT_DEVICES).dropna(subset=["device_id", "timestamp_ms"])
     changes = readings.withColumn("failing", F.coalesce(battery.is_low(below), F.lit(False)))
     table = status_table(spark, feed.table_path)
     feed.run(changes.select(_STATUS.names), table.upsert)
@@ -79,5 +79,5 @@ def maintain_alerts(
 ) -> DataFrame:
     """Merge every batch into the alert table. A late reading may join two alerts."""
     table = alert_table(spark, feed.table_path, gap_ms)
-    feed.run(battery.single_alerts(feed.read_parquet(spark, IOT_DEVICES), below), table.upsert)
+    feed.run(battery.single_alerts(feed.read(spark, IOT_DEVICES), below), table.upsert)
     return table.read()

@@ -16,7 +16,7 @@ _GROUP = ["call_day", "neighborhood"]
 def maintain_daily_counts(spark: SparkSession, feed: Feed) -> DataFrame:
     """Keep the exact number of different calls per day and neighborhood."""
     calls = (
-        feed.read_parquet(spark, schemas.FIRE_CALLS)
+        feed.read(spark, schemas.FIRE_CALLS)
         .select(call_day().alias("call_day"), "neighborhood", "call_number")
         .dropna(subset=["call_day", "call_number"])
     )

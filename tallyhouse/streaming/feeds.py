@@ -5,7 +5,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import CSV_DIALECT
@@ -31,6 +30,7 @@ class Feed:
 
     landing: str
     output: str
+    file_format: str = "parquet"
     files_per_batch: int = 1000
     poll_every: str | None = None
     state_partitions: int | None = None
@@ -39,13 +39,11 @@ class Feed:
     def table_path(self) -> str:
         return f"{self.output}/table"
 
-    def read_parquet(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The landing Parquet files as a stream."""
-        return self._reader(spark, schema).parquet(self.landing)
-
-    def read_csv(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The landing headed CSV files as a stream, with cells bound by position."""
-        return self._reader(spark, schema).options(header=True, **CSV_DIALECT).csv(self.landing)
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The landing files as a stream. CSV files are headed and bind by position."""
+        dialect = {"header": "true", **CSV_DIALECT} if self.file_format == "csv" else {}
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, **dialect)
+        return reader.load(self.landing, self.file_format, schema)
 
     def run(self, stream: DataFrame, store_batch: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch to ``store_batch``. After a crash the last one may come again."""
@@ -62,9 +60,6 @@ class Feed:
         finally:
             query.stop()
 
-    def _reader(self, spark: SparkSession, schema: StructType) -> DataStreamReader:
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -9,5 +9,5 @@ from tallyhouse.streaming.state import first_sightings
 
 
 def ingest(spark: SparkSession, feed: Feed) -> DataFrame:
-    """Append each different record of the landing CSV files to a table exactly once."""
-    return append_to_table(first_sightings(feed.read_csv(spark, schemas.BIKE_TRIPS)), feed)
+    """Append each different record of the landing files to a table exactly once."""
+    return append_to_table(first_sightings(feed.read(spark, schemas.BIKE_TRIPS)), feed)

@@ -24,7 +24,7 @@ HOUR = 3_600_000
 @pytest.fixture
 def feed(tmp_path):
     (tmp_path / "landing").mkdir()
-    return Feed(str(tmp_path / "landing"), str(tmp_path / "out"), 1, state_partitions=2)
+    return Feed(f"{tmp_path}/landing", f"{tmp_path}/out", files_per_batch=1, state_partitions=2)
 
 
 @pytest.fixture
@@ -41,7 +41,7 @@ def land(tmp_path):
 
 
 @pytest.fixture
-def crash(spark, feed, monkeypatch):
+def crash(spark, monkeypatch):
     """Run a job that dies after it has stored a batch, but before Spark has noted that."""
     run = Feed.run
 
@@ -52,7 +52,7 @@ def crash(spark, feed, monkeypatch):
 
         run(self, stream, store_and_die)
 
-    def run_job(job):
+    def run_job(job, feed):
         with monkeypatch.context() as patched:
             patched.setattr(Feed, "run", run_and_die)
             with pytest.raises(StreamingQueryException, match="power cut"):
@@ -67,7 +67,7 @@ def test_candy_totals_count_a_replayed_batch_once(spark, feed, land, crash):
     assert_rows(maintain_totals(spark, feed), [("CA", "Red", 1, 2**31 - 1), (None, "Red", 1, None)])
 
     land(*counts, ("CA", "Red", 2), ("CA", "Red", None), (None, "Red", None))
-    crash(maintain_totals)
+    crash(maintain_totals, feed)
     for _ in range(2):
         totals = maintain_totals(spark, feed)
         assert_rows(totals, [("CA", "Red", 3, 2**31 + 1), (None, "Red", 2, None)])
@@ -117,7 +117,7 @@ def test_a_late_reading_joins_two_alerts(spark, feed, land, crash):
     assert maintain_alerts(spark, feed).count() == 3
 
     land(*readings, (1, HOUR // 2, 2))
-    crash(maintain_alerts)
+    crash(maintain_alerts, feed)
     assert_rows(maintain_alerts(spark, feed), [(1, 0, HOUR, 4, 1), (1, apart, apart, 1, 0)])
 
 
@@ -126,7 +126,7 @@ def test_a_call_counts_once_whenever_its_units_arrive(spark, feed, land, crash):
     land(*units, (1, "01/02/2012", None), (1, "01/02/2012", None), (2, "06/30/2019", "Hill"))
     maintain_daily_counts(spark, feed)
     land(*units, (1, "01/02/2012", None), (3, "01/02/2012", None), (4, "1/2/2012", None))
-    crash(maintain_daily_counts)
+    crash(maintain_daily_counts, feed)
     land(*units, (3, "01/02/2012", None), (None, "01/02/2012", None))
 
     counts = maintain_daily_counts(spark, feed)
@@ -135,10 +135,11 @@ def test_a_call_counts_once_whenever_its_units_arrive(spark, feed, land, crash):
 
 
 def test_each_different_trip_is_stored_once(spark, feed, crash, tmp_path):
+    feed = replace(feed, file_format="csv")
     write_lines(tmp_path / "landing" / "a.csv", ["header", "1,early", "1,early", "", "n/a"])
     ingest(spark, feed)
     write_lines(tmp_path / "landing" / "b.csv", ["header", '+1,"early"', "1,late", ",,,"])
-    crash(ingest)
+    crash(ingest, feed)
     write_lines(tmp_path / "landing" / "c.csv", ["header", "1,late"])
 
     stored = ingest(spark, feed)

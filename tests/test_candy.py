@@ -16,8 +16,9 @@ def test_job_reports_largest_totals_first_with_their_group_counts(spark, tmp_pat
     ]
 
 
-def test_job_keeps_labels_that_look_like_numbers(spark, tmp_path):
-    path = write_lines(tmp_path / "a.csv", ["state,color,candy_count", "06,1.50,5", "6,1.5,4"])
+def test_job_finds_columns_by_name_and_keeps_labels_that_look_like_numbers(spark, tmp_path):
+    lines = ["bag,candy_count,color,state", "1,5,1.50,06", "2,4,1.5,6"]
+    path = write_lines(tmp_path / "a.csv", lines)
     assert rows_of(job.run(spark, path, state="06").one_state) == [("06", "1.50", 5)]
 
 

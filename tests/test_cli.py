@@ -1,3 +1,4 @@
+import json
 from datetime import date
 
 import pytest
@@ -67,9 +68,39 @@ def test_employees_exports_and_can_run_again(run, spark, frame, database, tmp_pa
         assert count_rows(spark, database, published) == 1
 
 
-def test_stream_takes_in_what_has_landed(run, frame, tmp_path):
-    frame(schemas.CANDY_COUNTS, [("NV", "Red", 41)]).write.parquet(str(tmp_path / "landing"))
-    assert "41" in run("stream", "candy-totals", tmp_path / "landing", tmp_path / "out")
+def test_calls_can_be_archived_and_one_year_reloaded(run, spark, tmp_path):
+    path = write_lines(tmp_path / "in.csv", ["header", *["1,,,,01/01/2017", "2,,,,01/01/2018"] * 2])
+    run("fire-archive", path, tmp_path / "archive")
+    run("fire-reload", tmp_path / "archive", "--year", 2017)
+    stored = spark.read.parquet(str(tmp_path / "archive"))
+    assert_rows(stored.select("call_year"), [(2017,), (2018,), (2018,)])
+
+
+def test_snapshot_copies_a_table(run, spark, database, tmp_path):
+    write_jdbc(spark.range(3).toDF("emp_no"), database, "people")
+    run("snapshot", database.url, "people", tmp_path)
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "shown"),
+    [
+        ("fire", ["--year", 2017, "--city", "SF", "--multiline"], "answers / busiest"),
+        ("flights", ["--year", 2016], "files / extract"),
+        ("lake", [], "curated"),
+    ],
+)
+def test_storing_jobs_take_their_options(run, tmp_path, job, options, shown):
+    path = write_lines(tmp_path / "in.csv", ["header", "02290900,5,10,ORD,01/01/2017"])
+    assert shown in run(job, path, tmp_path / "out", *options)
+
+
+def test_json_readings_feed_the_batch_job_and_a_stream(run, tmp_path):
+    reading = dict.fromkeys(schemas.IOT_DEVICES.names) | {"timestamp_ms": 1, "c02_level": 941}
+    landing = tmp_path / "landing"
+    write_lines(landing / "a.json", [json.dumps(reading)])
+    assert "941" in run("devices", landing, "--below", 5)
+    assert "941" in run("stream", "co2-hourly", landing, tmp_path / "out", "--file-format", "json")
 
 
 def test_named_queries_can_be_listed_explained_and_saved(run, spark, sample_dir, tmp_path):
