@@ -1,8 +1,8 @@
 """How pay and titles changed over time.
 
 A period runs from ``from_date`` up to, but not including, ``to_date``. Periods may overlap or
-leave gaps. The primary keys allow a person one salary per day, and one spell per title and day,
-so a window over one person is bounded by the calendar and does not grow with the tables.
+leave gaps. The primary key allows a person one salary per day, and titles are first reduced to
+one row per day. A window over one person is thus bounded by the calendar, whatever the skew.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,10 +13,12 @@ from tallyhouse.functions import classify, is_open_ended
 from tallyhouse.operators.periods import each_year, value_in_force
 from tallyhouse.operators.relational import stack
 
+_PERSON_AND_DAY = ["emp_no", "from_date"]
+
 
 def salary_raises(salaries: DataFrame) -> DataFrame:
     """Every salary that follows another, with the size of the raise or cut."""
-    previous = F.lag("salary").over(Window.partitionBy("emp_no").orderBy("from_date"))
+    previous = F.lag("salary").over(_career())
     steps = salaries.select("emp_no", "from_date", "salary", previous.alias("previous_salary"))
     amount = F.col("salary").cast("bigint") - F.col("previous_salary")
     return steps.dropna(subset="previous_salary").withColumns(
@@ -60,57 +62,64 @@ def payroll_by_year(salaries: DataFrame) -> DataFrame:
 
 def leaver_next_title(titles: DataFrame, title: str = REPORT_TITLE) -> DataFrame:
     """The closed spells in a title, by the title that came next and whether the person stayed."""
-    employed = F.bool_or(is_open_ended("to_date")).over(Window.partitionBy("emp_no"))
-    followed = titles.withColumns({"next_title": _next_spell().title, "still_employed": employed})
+    is_open = is_open_ended("to_date")
+    days = _start_days(
+        titles,
+        F.bool_or(is_open).alias("has_open"),
+        F.count_if((F.col("title") == title) & ~is_open).alias("spells"),
+    )
     return (
-        followed.where((F.col("title") == title) & ~is_open_ended("to_date"))
+        days.withColumn("still_employed", F.bool_or("has_open").over(Window.partitionBy("emp_no")))
+        .where(F.col("spells") > 0)
         .groupBy("next_title", "still_employed")
-        .agg(F.count("*").alias("spells"), F.count_distinct("emp_no").alias("people"))
+        .agg(F.sum("spells").alias("spells"), F.count_distinct("emp_no").alias("people"))
     )
 
 
 def title_transitions(titles: DataFrame) -> DataFrame:
     """How often each title leads to each other, and the mean number of days until it does."""
-    days = F.datediff("next.from_date", "from_date")
+    days = F.datediff("next_from_date", "from_date")
     return (
-        titles.withColumn("next", _next_spell())
-        .dropna(subset="next")
-        .groupBy("title", F.col("next.title").alias("next_title"))
+        titles.join(_start_days(titles), _PERSON_AND_DAY)
+        .dropna(subset="next_from_date")
+        .groupBy("title", "next_title")
         .agg(F.count("*").alias("moves"), F.avg(days).alias("mean_days"))
     )
 
 
 def audit(employees: DataFrame, salaries: DataFrame, titles: DataFrame) -> DataFrame:
     """The faulty periods of both histories, each with the first ``fault`` that applies."""
+    histories = {
+        "salaries": salaries.withColumn("next_from_date", F.lead("from_date").over(_career())),
+        "titles": titles.join(_start_days(titles), _PERSON_AND_DAY),
+    }
     known = employees.select("emp_no", F.lit(True).alias("known"))
+    periods = {name: rows.join(known, "emp_no", "left") for name, rows in histories.items()}
+
     end, next_start = F.col("to_date"), F.col("next_from_date")
-    fault = classify(
-        [
-            (F.col("known").isNull(), "unknown_employee"),
-            (end.isNull(), "no_end"),
-            (end <= F.col("from_date"), "empty_period"),
-            (end > next_start, "overlap"),
-            (end < next_start, "gap"),
-        ]
+    rules = [
+        (F.col("known").isNull(), "unknown_employee"),
+        (end.isNull(), "no_end"),
+        (end <= F.col("from_date"), "empty_period"),
+        (end > next_start, "overlap"),
+        (end < next_start, "gap"),
+    ]
+    return (
+        stack("source", periods)
+        .select("source", *_PERSON_AND_DAY, end, next_start, classify(rules).alias("fault"))
+        .dropna(subset="fault")
     )
 
-    def faults(periods: DataFrame) -> DataFrame:
-        return (
-            periods.withColumn("next_from_date", F.min("from_date").over(_later_periods()))
-            .join(known, "emp_no", "left")
-            .select("emp_no", "from_date", end, next_start, fault.alias("fault"))
-            .dropna(subset="fault")
-        )
-
-    return stack("source", {"salaries": faults(salaries), "titles": faults(titles)})
 
+def _start_days(titles: DataFrame, *figures: Column) -> DataFrame:
+    """One row per person and day on which spells start, with the next such day and its title.
 
-def _next_spell() -> Column:
-    """The person's first spell that starts on a later day; ties go to the title first by name."""
-    return F.min(F.struct("from_date", "title")).over(_later_periods())
+    Of several titles that start together, the first by name counts.
+    """
+    days = titles.groupBy(*_PERSON_AND_DAY).agg(F.min("title").alias("title"), *figures)
+    following = {f"next_{name}": F.lead(name).over(_career()) for name in ("from_date", "title")}
+    return days.withColumns(following).drop("title")
 
 
-def _later_periods() -> WindowSpec:
-    """A person's periods that start on a later day. Read backwards, the frame only ever grows."""
-    latest_first = Window.partitionBy("emp_no").orderBy(F.unix_date("from_date").desc())
-    return latest_first.rangeBetween(Window.unboundedPreceding, -1)
+def _career() -> WindowSpec:
+    return Window.partitionBy("emp_no").orderBy("from_date")

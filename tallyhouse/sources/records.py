@@ -12,7 +12,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _UNREAD,
 }
-_OPENING_LINES = 1000
+_OPENING_FIELDS = 300
 
 
 class MissingFieldsError(ValueError):
@@ -43,14 +43,10 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def _require_fields(lines: DataFrame, names: Sequence[str]) -> None:
     """Sound files show every field at once; only those still missing cost a full scan."""
-    missing = _absent_fields(lines.limit(_OPENING_LINES), names)
+    found = lines.select(F.explode(F.json_object_keys("value")).alias("name"))
+    missing = set(names) - {row["name"] for row in found.take(_OPENING_FIELDS)}
     if missing:
-        missing = _absent_fields(lines, missing)
+        elsewhere = found.where(F.col("name").isin(*missing)).distinct()
+        missing -= {row["name"] for row in elsewhere.collect()}
     if missing:
-        raise MissingFieldsError(f"No line has the field(s): {', '.join(missing)}")
-
-
-def _absent_fields(lines: DataFrame, names: Sequence[str]) -> list[str]:
-    keys = lines.select(F.explode(F.json_object_keys("value")).alias("name"))
-    found = {row["name"] for row in keys.where(keys["name"].isin(*names)).distinct().collect()}
-    return [name for name in names if name not in found]
+        raise MissingFieldsError(f"No line has the field(s): {', '.join(sorted(missing))}")
