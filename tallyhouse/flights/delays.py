@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import classify
-from tallyhouse.operators.ordering import sort_evenly
+from tallyhouse.operators.ordering import INPUT_PLACE, sort, sort_evenly, with_input_place
 from tallyhouse.operators.relational import keep
 from tallyhouse.sources import catalog
 from tallyhouse.workspace import unique_name
@@ -35,12 +35,15 @@ GAP_FREE_CLASSES = {
 
 Classes = Mapping[str, tuple[int, int]]
 
-# The last sort key spreads ties over tasks, as ``sort_evenly`` does.
+# In both statements the last sort key spreads ties over tasks, as ``with_input_place`` does.
 _ROUTE_DELAYS = """
-SELECT flight_date, delay, origin, destination
-FROM IDENTIFIER(:flights)
-WHERE origin = :origin AND destination = :destination AND delay > :over
-ORDER BY delay DESC, monotonically_increasing_id()
+WITH late AS (
+    SELECT *, monotonically_increasing_id() AS place
+    FROM IDENTIFIER(:flights)
+    WHERE origin = :origin AND destination = :destination AND delay > :over
+    DISTRIBUTE BY place
+)
+SELECT flight_date, delay, origin, destination FROM late ORDER BY delay DESC, place
 """
 _CLASSIFIED = """
 SELECT delay, origin, destination, CASE {branches} ELSE :otherwise END AS flight_delays
@@ -54,8 +57,10 @@ def route_delays(
 ) -> DataFrame:
     """The flights on one route that left more than ``over`` minutes late, worst first."""
     on_route = (F.col("origin") == origin, F.col("destination") == destination)
-    late = keep(flights, *on_route, F.col("delay") > over)
-    return sort_evenly(late.select("flight_date", "delay", "origin", "destination"), "-delay")
+    late = with_input_place(keep(flights, *on_route, F.col("delay") > over))
+    # A sort samples its input first. After a shuffle it samples the matches and scans only once.
+    listed = sort(late.repartition(INPUT_PLACE), "-delay", INPUT_PLACE)
+    return listed.select("flight_date", "delay", "origin", "destination")
 
 
 def route_delays_in_sql(
