@@ -168,6 +168,17 @@ def flight_shortest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shortest_routes(_flights(spark, data_dir))
 
 
+DELAY_QUANTILES_SQL = """
+SELECT origin, count(*) AS flights,
+       list(delay ORDER BY delay)[(count(*) + 1) // 2] AS p50_delay,
+       list(delay ORDER BY delay)[(9 * count(*) + 9) // 10] AS p90_delay,
+       list(delay ORDER BY delay)[(99 * count(*) + 99) // 100] AS p99_delay
+FROM flights
+WHERE delay IS NOT NULL
+GROUP BY origin
+"""
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tail of the delays from every origin."""
     return reports.delay_quantiles(_flights(spark, data_dir))

@@ -56,7 +56,7 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema | None = None) -
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a dataset holds before its first write."""
-    return spark.range(0).select().to(schema)
+    return spark.range(1).select().to(schema).where("false")
 
 
 def write_csv(

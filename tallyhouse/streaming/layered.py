@@ -45,9 +45,12 @@ class LayeredTable:
         return self.combine(self._rows(layers)) if len(layers) > 1 else self._rows(layers)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table, unless it is there already."""
+        """Merge a batch into the table. A replay of the latest batch does nothing."""
         layers = self._live_layers()
-        if layers and layers[-1].last_batch >= batch_id:
+        latest = layers[-1].last_batch if layers else -1
+        if batch_id < latest:
+            raise ValueError(f"Batch {batch_id} comes after {latest}; was the checkpoint lost?")
+        if batch_id == latest:
             return
         absorbed = self._due_for_merging(layers)
         in_use = {layer.folder for layer in layers}

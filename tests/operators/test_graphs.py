@@ -1,12 +1,11 @@
 import heapq
 import random
 
-import numpy as np
 import pytest
 
 from tallyhouse.operators import joins
 from tallyhouse.operators.graphs import connected_components, page_rank, shortest_paths
-from tests.support import assert_rows
+from tests.support import assert_rows, exact_page_rank
 
 EDGES = "source bigint, target bigint"
 
@@ -38,15 +37,10 @@ def test_page_rank_is_within_tolerance_of_the_exact_solution(frame, either_join)
     dice, size = random.Random(3), 40
     edges = [(dice.randrange(25), dice.choice([0, dice.randrange(30)])) for _ in range(150)]
     edges += [(n, n + 1) for n in range(size - 3)] + [(38, 39), (39, 38), (5, 38)]
-    moves = np.zeros((size, size))
-    np.add.at(moves, tuple(zip(*edges)), 1)
-    moves[moves.sum(axis=1) == 0] = 1
-    moves /= moves.sum(axis=1, keepdims=True)
-    exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
 
     scores = dict(page_rank(frame(EDGES, edges)).collect())
 
-    assert scores == pytest.approx(dict(enumerate(exact)), rel=1e-3)
+    assert scores == pytest.approx(exact_page_rank(edges), rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1)
 
 

@@ -33,6 +33,12 @@ def test_a_small_table_is_merged_whole_and_reuses_its_folders(spark, table, tmp_
     assert (len(layers_of(table)), len(list(tmp_path.iterdir()))) == (1, 2)
 
 
+def test_a_stream_that_starts_over_is_refused(spark, table):
+    table.upsert(ones(spark, 1), 5)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.upsert(ones(spark, 1), 0)
+
+
 def test_small_batches_leave_a_large_layer_alone_and_stay_few(spark, table):
     table = replace(table, small_bytes=0)
     table.upsert(ones(spark, 20_000), 0)

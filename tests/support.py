@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,18 @@ def duck(data_dir: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_page_rank(edges: Sequence[tuple[int, int]], damping: float = 0.85) -> dict[int, float]:
+    """PageRank by solving its linear system."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    moves = np.zeros((len(nodes), len(nodes)))
+    np.add.at(moves, tuple(ends.reshape(-1, 2).T), 1)
+    moves[moves.sum(axis=1) == 0] = 1
+    moves /= moves.sum(axis=1, keepdims=True)
+    restart = np.full(len(nodes), (1 - damping) / len(nodes))
+    scores = np.linalg.solve(np.eye(len(nodes)) - damping * moves.T, restart)
+    return dict(zip(nodes.tolist(), scores))
+
+
 def _approximately(value):
     return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
 

@@ -108,6 +108,7 @@ STATEMENTS = {
     flights.flight_route_scorecard: flights.FLIGHT_ROUTE_SCORECARD_SQL,
     flights.flight_delay_ranking: flights.FLIGHT_DELAY_RANKING_SQL,
     flights.flight_shortest_routes: flights.FLIGHT_SHORTEST_ROUTES_SQL,
+    flights.approx_delay_quantiles: flights.DELAY_QUANTILES_SQL,
     employees.employee_current_roster: employees.EMPLOYEE_CURRENT_ROSTER_SQL,
     employees.salary_by_title: employees.SALARY_BY_TITLE_SQL,
     employees.salary_raises: employees.SALARY_RAISES_SQL,
@@ -126,7 +127,6 @@ ESTIMATES = [
     fire.fire_delay_model,
     devices.approx_devices_per_country,
     devices.iot_sensor_clusters,
-    flights.approx_delay_quantiles,
     flights.flight_late_model,
 ]
 

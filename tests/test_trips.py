@@ -1,8 +1,11 @@
 from datetime import date
 
+import pytest
+
 from tallyhouse import schemas
-from tallyhouse.trips import fleet, job
-from tests.support import assert_rows, write_lines
+from tallyhouse.sources.files import load_table
+from tallyhouse.trips import fleet, job, network, reports
+from tests.support import assert_rows, exact_page_rank, rows_of, write_lines
 
 
 def test_all_three_schemas_find_the_same_trips(spark, tmp_path):
@@ -48,3 +51,9 @@ def test_a_long_ride_counts_on_every_day_that_it_touches(frame):
     peaks = fleet.peak_usage(frame("starttime string, stoptime string", rides))
     days = [date(2015, 1, day) for day in (1, 2, 3)]
     assert_rows(peaks, zip(days, [1, 2, 1], [23 * 60, 8 * 60, 0]))
+
+
+def test_station_scores_are_within_a_thousandth_of_the_exact_ones(spark, sample_dir):
+    trips = load_table(spark, str(sample_dir), "bike_trips")
+    exact = exact_page_rank(rows_of(trips.select(reports.ROUTE).dropna()))
+    assert dict(network.station_rank(trips).collect()) == pytest.approx(exact, rel=1e-3)
