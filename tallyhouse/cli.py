@@ -71,7 +71,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes in"},
     "--poll-every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--state-partitions": {"type": int, "help": "fixed by the first run"},
-    "--save-to": {"help": "store the result in this Parquet folder"},
+    "--save-to": {"help": "replace this Parquet folder with the result"},
     "--explain": {"action": "store_true", "help": "summarize the plan of the last step"},
 }
 

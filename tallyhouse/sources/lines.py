@@ -26,13 +26,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is still read in blocks by many tasks. Each numbers its own lines, and the sizes
     of the file's earlier blocks are added afterwards.
     """
-    block = ["file_name", "file_block_start"]
+    block = ["file_path", "file_block_start"]
     place = F.monotonically_increasing_id().alias("place")
-    origin = [f"_metadata.{name}" for name in block]
+    origin = [f"_metadata.{name}" for name in ("file_name", *block)]
     lines = materialize(spark.read.text(path).select(*origin, place, F.col("value").alias("line")))
 
     blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("place").alias("last"))
-    last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     shifts = blocks.select(*block, (last_line_no - F.col("last")).alias("shift"))
     line_no = (F.col("place") + F.col("shift")).alias("line_no")
     return join_lookup(lines, shifts, block).select("file_name", line_no, "line")

@@ -42,8 +42,9 @@ class Feed:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The landing files as a stream. CSV files are headed and bind by position."""
         dialect = {"header": "true", **CSV_DIALECT} if self.file_format == "csv" else {}
-        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, **dialect)
-        return reader.load(self.landing, self.file_format, schema)
+        # By default Spark ignores a file that is dated a week before the newest it has seen.
+        arrival = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        return spark.readStream.load(self.landing, self.file_format, schema, **dialect, **arrival)
 
     def run(self, stream: DataFrame, store_batch: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch to ``store_batch``. After a crash the last one may come again."""

@@ -61,6 +61,12 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     assert_rows(read_lines(spark, str(tmp_path)), wanted)
 
 
+def test_files_of_one_name_are_numbered_apart(spark, tmp_path):
+    for day in ("monday", "tuesday"):
+        write_lines(tmp_path / day / "calls.csv", [day])
+    assert_rows(read_lines(spark, f"{tmp_path}/*").select("line_no"), [(1,), (1,)])
+
+
 def test_json_records_tell_bad_fields_from_broken_lines(spark, tmp_path):
     path = write_lines(tmp_path / "in.json", [*JSON_CASES, "", "  "])
     assert_rows(read_records(spark, path, PEOPLE), JSON_CASES.values())

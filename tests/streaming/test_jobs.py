@@ -1,5 +1,6 @@
-"""Streaming jobs with late rows, restarts and crashes."""
+"""Streaming jobs with late rows, restarts and crashes. All input is made up for the tests."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -74,6 +75,14 @@ def test_candy_totals_count_a_replayed_batch_once(spark, feed, land, crash):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_file_that_lands_with_an_old_date_is_not_ignored(spark, feed, land, tmp_path):
+    land(schemas.CANDY_COUNTS, "candy_count", (1,))
+    maintain_totals(spark, feed)
+    land(schemas.CANDY_COUNTS, "candy_count", (2,))
+    os.utime(tmp_path / "landing" / "1.parquet", (0, 0))
+    assert_rows(maintain_totals(spark, feed), [(None, None, 2, 3)])
+
+
 def test_a_polling_job_follows_new_files_until_it_is_stopped(spark, feed, land):
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(maintain_totals, spark, replace(feed, poll_every="100 milliseconds"))

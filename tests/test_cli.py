@@ -51,6 +51,7 @@ def test_a_delivery_of_files_can_be_checked_and_merged(run, spark, tmp_path, tab
 def test_employees_exports_and_can_run_again(run, spark, frame, database, tmp_path, table_name):
     early, late, open_end = date(2001, 1, 1), date(2002, 1, 1), date(9999, 1, 1)
     spells = [("Senior Engineer", open_end), ("Senior Engineer", None), ("Senior Engineer ", late)]
+    # The people and their pay are made up for this test.
     tables = {
         "employees": [(1, early, "Ada", "O'Neil", "F", early)],
         "salaries": [(2, 9, early, late), (1, 9, late, open_end), (1, 9, early, late)],

@@ -13,6 +13,7 @@ def new_year(year):
 
 
 def person(number):
+    """An employee made up for the tests."""
     return number, new_year(1970), "Zoë", "O'Neil", "F", new_year(2000)
 
 

@@ -1,3 +1,5 @@
+"""Column functions. The unreadable values are made up for these tests."""
+
 from datetime import date, datetime
 
 import pytest
