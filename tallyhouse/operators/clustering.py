@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # The seeding grid has half-unit cells out to four standard deviations: 17 cells per feature.
 _CELLS_PER_UNIT = 2
 _GRID_REACH = 4
+_MOST_FEATURES = 4
 _SEED_TRIALS = 16
 _SEED_STEPS = 25
 
@@ -26,6 +27,8 @@ def k_means(
     At most ``tolerance`` of the weight lies nearer to the mean of another cluster than to that of
     its own. All ``k`` clusters occur if there are that many different points.
     """
+    if len(features) > _MOST_FEATURES:
+        raise ValueError(f"The seeding grid is too large beyond {_MOST_FEATURES} features.")
     centres = _seeds(points, features, weight, k)
     if not centres:
         return points.withColumn("cluster", F.lit(0))

@@ -27,7 +27,8 @@ def exact_quantiles(
     rows, total = F.col("_rows"), F.col(count_as)
 
     def reaches(place: Column, quantile: float) -> Column:
-        exact = Fraction(str(quantile))
+        # In floating point, 0.07 * 100 lies just above 7.
+        exact = Fraction(quantile).limit_denominator(1_000_000)
         return (place > 0) & (place * exact.denominator >= total * exact.numerator)
 
     histogram = count_by(df.where(F.col(value).isNotNull()), *keys, value, name="_rows")

@@ -52,6 +52,8 @@ def save_table(
 def recreate_table(df: DataFrame, name: str) -> DataFrame:
     """Drop a managed Parquet table, create it again with the rows of ``df`` and return it.
 
+    ``df`` must not read from the table itself.
+
     A session without a lasting metastore forgets its tables but leaves their files, and Spark
     refuses to create a managed table over files. So the table is created empty and then pointed
     at a sibling folder, where an ordinary overwrite replaces what an earlier session left.
