@@ -40,6 +40,9 @@ class Bucket:
         return {f"{prefix}.{name}": value for name, value in given.items() if value is not None}
 
     def attach(self, spark: SparkSession) -> None:
-        """Let every reader and writer of this session use the bucket's ``s3a://`` paths."""
+        """Let every reader and writer of this session use the bucket's ``s3a://`` paths.
+
+        Call this before the bucket's first use, since Hadoop keeps its first connection.
+        """
         for name, value in self.settings().items():
             spark.conf.set(name, value)
