@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import count_by, sum_by
-from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.workspace import checkpoint, materialize
+from tallyhouse.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, join_hot_keys
+from tallyhouse.workspace import checkpoint, materialize, store_and_measure
 
 _STEPS_PER_CHECKPOINT = 6
+_BYTES_PER_NODE = 24
 
 
 def shortest_paths(edges: DataFrame, start: str | int) -> DataFrame:
@@ -87,44 +88,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), turn
     each component into a star. They halve long chains and never add edges.
     """
-    pairs = materialize(
-        edges.select(
-            F.greatest("source", "target").alias("source"),
-            F.least("source", "target").alias("target"),
-        ).distinct()
+    ordered = edges.select(
+        F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
     )
-    links = pairs.where(F.col("source") > F.col("target"))
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    stars = links.toDF("node", "component")
+    pairs, count = store_and_measure(ordered.distinct(), F.count("*"))
+    few_nodes = 2 * count * _BYTES_PER_NODE <= BROADCAST_LIMIT_BYTES
+    links, moving = pairs.where(F.col("source") > F.col("target")), True
+    while moving:
+        step = _small_star(_large_star(links, few_nodes), few_nodes)
+        links, moving = store_and_measure(step, F.bool_or("moved"))
+    stars = links.select(F.col("source").alias("node"), F.col("target").alias("component"))
     labelled = _nodes(pairs).join(stars, "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a smaller one takes part in no other link."""
-    ends = links.select(F.explode(F.create_map("source", F.lit(True), "target", F.lit(False))))
-    unfinished = (F.bool_or("value") & (F.count("*") > 1)).alias("unfinished")
-    return ends.groupBy("key").agg(unfinished).where("unfinished").isEmpty()
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, few_nodes: bool) -> DataFrame:
     """Link each node's larger neighbors to its least one. Links point from larger to smaller."""
-    least = _least_neighbors(links).withColumnRenamed("source", "target")
-    moved = links.join(least, "target", "left")
-    return moved.select("source", F.coalesce("least", "target").alias("target"))
+    return _with_least_neighbor(links, "target", few_nodes).select(
+        "source", F.coalesce("least", "target").alias("target"), F.isnotnull("least").alias("moved")
+    )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, few_nodes: bool) -> DataFrame:
     """Link each node and its smaller neighbors to the least of them."""
     source, target, least = F.col("source"), F.col("target"), F.col("least")
-    moved = links.join(_least_neighbors(links), "source")
     larger = F.when(target == least, source).otherwise(target)
-    return moved.select(larger.alias("source"), least.alias("target")).distinct()
+    return (
+        _with_least_neighbor(links, "source", few_nodes)
+        .groupBy(larger.alias("source"), least.alias("target"))
+        .agg(F.bool_or(F.col("moved") | (target != least)).alias("moved"))
+    )
 
 
-def _least_neighbors(links: DataFrame) -> DataFrame:
-    return links.groupBy("source").agg(F.min("target").alias("least"))
+def _with_least_neighbor(links: DataFrame, end: str, few_nodes: bool) -> DataFrame:
+    """Add ``least``, the least smaller neighbor of one end, without gathering a hub's links."""
+    ends = links.select(F.explode(F.create_map("source", "target", "target", F.lit(None))))
+    nodes = ends.groupBy(F.col("key").alias(end)).agg(
+        F.min("value").alias("least"), F.count("*").alias("degree")
+    )
+    if few_nodes:
+        return links.join(F.broadcast(nodes), end)
+    return join_hot_keys(links, materialize(nodes), [end], "degree")
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -134,10 +138,10 @@ def _nodes(edges: DataFrame) -> DataFrame:
 def _repeat(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], as_long_as: Column
 ) -> DataFrame:
-    """Apply ``step`` until no row meets the condition, testing it at every checkpoint."""
+    """Apply ``step`` until no row meets the condition, tested while a checkpoint is written."""
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = step(state)
-        state = checkpoint(state)
-        if state.where(as_long_as).isEmpty():
+        state, unfinished = store_and_measure(state, F.bool_or(as_long_as), checkpoint)
+        if not unfinished:
             return state

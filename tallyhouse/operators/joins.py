@@ -1,14 +1,14 @@
-"""Joins that match null keys and that broadcast only what has been measured."""
+"""Joins that match null keys and that broadcast only what is bounded or has been measured."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import total_of
-from tallyhouse.workspace import checkpoint
+from tallyhouse.workspace import checkpoint, store_and_measure
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+HOT_KEYS = 10_000
 
 
 def join_null_safe(
@@ -31,10 +31,23 @@ def join_lookup(
     return join_null_safe(rows, broadcast_if_small(lookup), keys, how)
 
 
+def join_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a lookup of any size that counts each key's rows in ``weight``.
+
+    The ``HOT_KEYS`` heaviest keys are broadcast and their rows stay where they are. No key that is
+    left to the shuffle can hold more than one in ``HOT_KEYS`` of the counted rows. Both sides are
+    read more than once, so they should be stored or cheap.
+    """
+    hot = F.broadcast(lookup.orderBy(F.desc(weight), *keys).limit(HOT_KEYS))
+    others = join_null_safe(rows, hot, keys, "anti")
+    return join_null_safe(rows, hot, keys).union(join_null_safe(others, lookup, keys, how))
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Checkpoint a flat table, weigh its rows and mark it for broadcast if they fit the limit."""
     slots = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in df.dtypes if kind == "string"]
-    stored = checkpoint(df)
-    size = total_of(stored, sum(texts, slots))
+    stored, size = store_and_measure(df, F.zeroifnull(F.sum(sum(texts, slots))), checkpoint)
     return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored

@@ -9,7 +9,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.sources import folders
 
@@ -66,6 +66,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store_and_measure(
+    df: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, Any]:
+    """Store ``df`` and take an aggregate of its rows in the same pass."""
+    observation = Observation()
+    stored = store(df.observe(observation, measure.alias("value")))
+    return stored, observation.get["value"]
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so one fills the cores another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
