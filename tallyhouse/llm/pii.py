@@ -17,29 +17,38 @@ from tallyhouse.llm.trees import Ensemble, fit_boosted, sigmoid
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 
+_NUMBER = r"\d\D{0,7}\d"
+
 # Repeats are possessive, and an address starts only where a run of its characters does. That
 # changes no match, but keeps very long words and numbers from exhausting time or the stack.
 STANDARD_FORMATS = (
     Generator(
         "email",
+        "@",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     ),
-    Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"),
-    Generator("card", r"[0-9](?:[ -]?[0-9])++"),
-    Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]"),
+    Generator("ip", _NUMBER, r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"),
+    Generator("card", _NUMBER, r"[0-9](?:[ -]?[0-9]){11,}+"),
+    Generator("phone", r"\+", r"\+[0-9][ ().0-9-]+[0-9]"),
 )
 
 _AT = r"(?: ?[\[({](?i:at)[\])}] ?| (?:at|AT|@) )"
 _DOT = r"(?: ?[\[({](?i:dot|\.)[\])}] ?| (?:dot|DOT) |\.)"
+_DOMAIN = rf"[\w-]++(?:{_DOT}[A-Za-z][\w-]*+)++"
+_CARD_GROUPS = r"(?:[ .-]?\d{4}){3}|[ .-]?\d{6}[ .-]?\d{3,5}"
 LOOSE_FORMATS = (
-    Generator("email", rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[A-Za-z][\w-]*+)++"),
-    Generator("ip", r"(?<![\w:])\p{XDigit}{0,4}+(?::\p{XDigit}{0,4}){2,7}(?<!:)(?!\w)"),
-    Generator("ip", rf"\d(?<!\d\d)\d{{0,2}}(?:{_DOT}\d{{1,3}}){{3}}(?!\d)"),
-    Generator("card", r"\d(?<!\d\d)\d{3}(?:(?:[ .-]?\d{4}){3}|[ .-]?\d{6}[ .-]?\d{3,5})(?!\d)"),
-    Generator("phone", r"[+(\d](?<!\w.)(?:[ ()./-]{0,2}\d){6,14}(?!\d)"),
-    Generator("phone", r"[(\d](?<!\w.)\d{2,3}(?:\) ?|[ .-])\d{3}[ .-]\d{4}(?!\d)"),
-    Generator("ssn", r"\d(?<!\w.)\d\d[ -]?\d\d[ -]?\d{4}(?!\d)"),
-    Generator("iban", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)"),
+    Generator(
+        "email", rf"[aA@][tT]?[\])}} ] ?{_DOMAIN}", rf"(?<![\w.%+-])[\w.%+-]++{_AT}{_DOMAIN}"
+    ),
+    Generator("ip", ":", r"(?<![\w:])\p{XDigit}{0,4}+(?::\p{XDigit}{0,4}){2,7}(?<!:)(?!\w)"),
+    Generator("ip", _NUMBER, rf"\d(?<!\d\d)\d{{0,2}}(?:{_DOT}\d{{1,3}}){{3}}(?!\d)"),
+    Generator("card", _NUMBER, rf"\d(?<!\d\d)\d{{3}}(?:{_CARD_GROUPS})(?!\d)"),
+    Generator("phone", _NUMBER, r"[+(\d](?<!\w.)(?:[ ()./-]{0,2}\d){6,14}(?!\d)"),
+    Generator("phone", _NUMBER, r"[(\d](?<!\w.)\d{2,3}(?:\) ?|[ .-])\d{3}[ .-]\d{4}(?!\d)"),
+    Generator("ssn", _NUMBER, r"\d(?<!\w.)\d\d[ -]?\d\d[ -]?\d{4}(?!\d)"),
+    Generator(
+        "iban", _NUMBER, r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)"
+    ),
 )
 
 # Words that announce each kind of personal data, and words that announce a harmless value.
