@@ -34,9 +34,9 @@ _ALPHABETS = {
 
 
 def fill(random: Random, template: str, words: Sequence[str] = FILLER) -> str:
-    """Fill ``<x8>`` with eight characters of alphabet x, ``<w>`` with a word, ``<W>`` a capital one.
+    """Fill ``<x8>`` with eight characters of alphabet x, and ``<w>`` with a word.
 
-    ``<x8-20>`` draws the length too, and ``#`` is short for one digit.
+    ``<x8-20>`` draws the length too, ``<W>`` capitalizes, and ``#`` is short for one digit.
     """
 
     def drawn(slot: re.Match) -> str:

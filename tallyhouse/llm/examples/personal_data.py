@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.examples.drawing import fill, filler, literal_table
 
-# Forms that are personal in any sentence. A closing L asks for a Luhn digit, ?? for IBAN digits.
+# A closing L asks for the Luhn digit, a closing X for a wrong one, and ?? for an IBAN's digits.
+# These forms are personal in any sentence.
 _EVIDENT = {
     "email": (
         "<l3-9>.<l3-9>@<l4-9>.example",
@@ -25,6 +26,8 @@ _EVIDENT = {
     ),
     "card": (
         "4<d14>L",
+        "5<d14>L",
+        "6011<d11>L",
         "5### #### #### ###L",
         "4###-####-####-###L",
         "4###.####.####.###L",
@@ -48,7 +51,7 @@ _EVIDENT = {
 # Forms that are personal only where the sentence says so.
 _AMBIGUOUS = {
     "email": ("<l3-9> at <l4-9>.<l2-7>",),
-    "card": ("4<d11>L", "4### #### #### ####"),
+    "card": ("4<d11>L", "4### #### #### ###X"),
     "phone": ("<n><d9>", "<n>##-####", "0<d2-3>/<d6-7>", "<n>## ### ###", "<n>## ### ####"),
     "ssn": ("1<d8>", "4## <n># ####"),
 }
@@ -56,7 +59,7 @@ _HARMLESS = (
     *("20<d2>-0<n>-1#", "1#.0<n>.19##", "0<n>/1#/20##", "19##-20##", "(19##-19##)", "19## 19##"),
     *("1#:2#:3#", "20##-0<n>-2# 1#:3#:0#", "<x2>:<x2>:<x2>:<x2>:<x2>:<x2>", "<d1-2>:<d1-2>:<d1-2>"),
     *("<d1-2>.<d1-2>.<d4-5>.<d1-4>", "<d1-3>.<d1-3>.<d1-3>.9##", "3##.<d1-3>.<d1-3>.<d1-3>"),
-    *("<d7-22>", "<d7-22>", "4<d15>", "5<d15>", "#### #### #### ####", "####-####-####-####"),
+    *("<d7-22>", "<d7-22>", "4<d14>X", "<d15>X", "#### #### #### ###X", "####-####-####-###X"),
     *("<d1-3>.<d6-12>", "<d1-3> ### ###", "<n>.###.###", "#####-####", "978-#-###-#####-#"),
     *("+<d1-2>.<d1-2>", "+<d3-7>", "+# ###-###", "+<d16-20>", "## ## ## ##", "# # # # # # # #"),
     *("<U2><d12-20>", "<U2>## #### #### ####", "$<d7-9>", "<d7-10> bytes", "/<l4>/<d7-16>/"),
@@ -90,8 +93,11 @@ def _sentence(random: Random) -> dict:
     value = _with_check_digits(fill(random, template))
     before = " ".join(filter(None, [filler(random, 0, 8), announcement])) + " "
     after = random.choice(["", ".", ",", ""]) + " " + filler(random, 0, 8)
-    if kind == "card" and random.random() < 0.2:
-        after = fill(random, " 0<n>/2#") + after
+    # Card numbers also come in lists and before their expiry dates.
+    if template.endswith("L") and random.random() < 0.3:
+        before += fill(random, "<d4-16> ")
+    if template.endswith("L") and random.random() < 0.3:
+        after = fill(random, random.choice([" 0<n>/2#", " <d16>"])) + after
     spans = [{"start": len(before), "end": len(before + value), "kind": kind}] if kind else []
     return {"text": before + value + after, "spans": spans}
 
@@ -114,8 +120,8 @@ def _with_check_digits(value: str) -> str:
         rotated = (value[4:] + value[:2] + "00").replace(" ", "")
         number = int("".join(str(int(character, 36)) for character in rotated))
         return value.replace("??", f"{98 - number % 97:02}")
-    if value[0].isdigit() and value.endswith("L"):
+    if value[0].isdigit() and value.endswith(("L", "X")):
         digits = [int(character) for character in reversed(value) if character.isdigit()]
         total = sum(sum(divmod(2 * digit, 10)) for digit in digits[::2]) + sum(digits[1::2])
-        return f"{value[:-1]}{-total % 10}"
+        return f"{value[:-1]}{(value.endswith('X') - total) % 10}"
     return value

@@ -2,7 +2,7 @@
 
 Each tree gives every vector a long string of random-hyperplane bits and keeps the strings in a
 sorted array. A query descends to its longest matching prefix and then ascends in all trees at the
-same pace until it has enough candidates, which are scored exactly (Bawa et al., "LSH Forest", 2005).
+same pace until it has enough candidates, which are scored exactly (Bawa et al., 2005).
 
 The corpus is dealt by hash into shards with a forest each, so no crowd of like vectors lands in one
 task. Every block of queries visits every shard, and the best of the shards' answers are merged.
@@ -163,8 +163,12 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: ForestSett
 
     probes = np.random.default_rng(settings.seed).permutation(len(queries))[: settings.probes]
     truths = {probe: best_of(probe, np.arange(len(ids))).keys() for probe in probes}
-    needed, wanted = settings.recall * sum(map(len, truths.values())), 4 * enough
-    while sum(len(truth & search(wanted, probe).keys()) for probe, truth in truths.items()) < needed:
+
+    def hits(wanted: int) -> int:
+        return sum(len(truth & search(wanted, probe).keys()) for probe, truth in truths.items())
+
+    wanted = 4 * enough
+    while wanted < len(ids) and hits(wanted) < settings.recall * sum(map(len, truths.values())):
         wanted += wanted // 2
     answers = [list(found.items()) for found in map(partial(search, wanted), range(len(queries)))]
     return pa.table({"query_id": query_ids, "neighbors": pa.array(answers, pa.list_(neighbor))})

@@ -85,10 +85,11 @@ def bpe_round_trip(
     """Per document, its number of tokens and digests of its ids and of their decoding."""
     ranks = bpe.read_ranks(_vocabulary_file(tokenizer_dir, BYTE_RANKS))
     encoded = bpe.encode(load_corpus(spark, data_dir, "documents"), ranks)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return bpe.decode(encoded.select("doc_id", "token_ids"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -128,8 +129,8 @@ def token_file_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Per document, its place and a checksum of its ids, as read back from binary token files."""
-    encoder = tokenizing.load_encoder(spark, _vocabulary_file(tokenizer_dir, BYTE_TOKENIZER), END_ID)
-    folder = new_folder(spark, "token_files")
+    file, folder = _vocabulary_file(tokenizer_dir, BYTE_TOKENIZER), new_folder(spark, "token_files")
+    encoder = tokenizing.load_encoder(spark, file, END_ID)
     token_files.write_token_files(_table(spark, data_dir, "documents"), folder, encoder)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32"))

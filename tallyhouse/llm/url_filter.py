@@ -119,7 +119,7 @@ def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
         outcome = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
         return F.when(on_host & path.startswith(rule.path), outcome)
 
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), -len(rule.host), rule.verdict != BLOCK))
+    ranked = sorted(rules, key=lambda one: (-len(one.name), -len(one.host), one.verdict != BLOCK))
     no_rule = F.lit(None).cast("struct<name string, verdict string>")
     return F.coalesce(*map(if_fits, ranked), no_rule)
 
