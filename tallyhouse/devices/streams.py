@@ -8,20 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.devices import battery
 from tallyhouse.functions import floor_to
 from tallyhouse.operators.aggregates import last_per_key
-from tallyhouse.schemas import BIGINT, BOOLEAN, IOT_DEVICES, record
+from tallyhouse.schemas import IOT_DEVICES
 from tallyhouse.streaming.feeds import Feed
-from tallyhouse.streaming.layered import LayeredTable
-from tallyhouse.streaming.sinks import fold_into_table
+from tallyhouse.streaming.sinks import fold_into_table, hash_bucket
 
 _WEEK_MS = 7 * 24 * battery.HOUR_MS
 # Weeks share buckets after ten years, so wild clocks cannot create folders without end.
 _WEEK_BUCKETS = 520
 
-_MEASURES = dict.fromkeys(["battery_level", "c02_level", "temp", "humidity"], BIGINT)
-_STATUS = record(device_id=BIGINT, timestamp_ms=BIGINT, **_MEASURES, failing=BOOLEAN)
-_ALERT = record(
-    device_id=BIGINT, first_ms=BIGINT, last_ms=BIGINT, readings=BIGINT, min_battery_level=BIGINT
-)
+_MEASURES = ["battery_level", "c02_level", "temp", "humidity"]
 
 
 def maintain_hourly_co2(spark: SparkSession, feed: Feed) -> DataFrame:
@@ -46,29 +41,18 @@ def maintain_hourly_co2(spark: SparkSession, feed: Feed) -> DataFrame:
     return fold_into_table(changes, feed, add_up, F.pmod(week, _WEEK_BUCKETS).cast("int"))
 
 
-def status_table(spark: SparkSession, path: str) -> LayeredTable:
-    """The stored table with each device's latest reading.
+def maintain_status(spark: SparkSession, feed: Feed, below: int = battery.LOW_BATTERY) -> DataFrame:
+    """Keep each device's latest reading, and whether it shows that the device is ``failing``.
 
     Among readings of one instant the lower measures win, and a measure beats a missing one.
     """
+    readings = feed.read(spark, IOT_DEVICES).dropna(subset=["device_id", "timestamp_ms"])
+    failing = F.coalesce(battery.is_low(below), F.lit(False)).alias("failing")
+    changes = readings.select("device_id", "timestamp_ms", *_MEASURES, failing)
     # Inverting the bits reverses the order of whole numbers and cannot overflow.
     order = ["timestamp_ms", *map(F.bitwise_not, _MEASURES)]
     latest = partial(last_per_key, keys=["device_id"], order=order)
-    return LayeredTable(spark, path, _STATUS, latest)
-
-
-def maintain_status(spark: SparkSession, feed: Feed, below: int = battery.LOW_BATTERY) -> DataFrame:
-    """Upsert every batch into the status table, which shows the devices that are ``failing``."""
-    readings = feed.read(spark, IOT_DEVICES).dropna(subset=["device_id", "timestamp_ms"])
-    changes = readings.withColumn("failing", F.coalesce(battery.is_low(below), F.lit(False)))
-    table = status_table(spark, feed.table_path)
-    feed.run(changes.select(_STATUS.names), table.upsert)
-    return table.read()
-
-
-def alert_table(spark: SparkSession, path: str, gap_ms: int = battery.ALERT_GAP_MS) -> LayeredTable:
-    """The stored table with one alert per device and burst of low readings."""
-    return LayeredTable(spark, path, _ALERT, partial(battery.merge_alerts, gap_ms=gap_ms))
+    return fold_into_table(changes, feed, latest, hash_bucket(spark, feed, "device_id"))
 
 
 def maintain_alerts(
@@ -77,7 +61,7 @@ def maintain_alerts(
     below: int = battery.LOW_BATTERY,
     gap_ms: int = battery.ALERT_GAP_MS,
 ) -> DataFrame:
-    """Merge every batch into the alert table. A late reading may join two alerts."""
-    table = alert_table(spark, feed.table_path, gap_ms)
-    feed.run(battery.single_alerts(feed.read(spark, IOT_DEVICES), below), table.upsert)
-    return table.read()
+    """Keep one alert per device and burst of low readings. A late reading may join two alerts."""
+    changes = battery.single_alerts(feed.read(spark, IOT_DEVICES), below)
+    merged = partial(battery.merge_alerts, gap_ms=gap_ms)
+    return fold_into_table(changes, feed, merged, hash_bucket(spark, feed, "device_id"))

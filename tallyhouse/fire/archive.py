@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from tallyhouse import schemas
 from tallyhouse.fire.calendar import REPORT_YEAR, call_year, calls_per_day
 from tallyhouse.operators.aggregates import last_per_key
-from tallyhouse.operators.joins import broadcast_if_small, join_lookup
+from tallyhouse.operators.joins import join_optional_key
 from tallyhouse.sources.files import write_parquet
 from tallyhouse.sources.lines import is_blank, is_header, parse_csv_lines
 from tallyhouse.sources.partitioned import PartitionedTable
@@ -52,28 +52,32 @@ def merge_delivery(archive: PartitionedTable, lines: DataFrame, set_aside_path:
     """Merge raw lines of new and corrected calls by ``row_id``; return each id's ``outcome``.
 
     The last record of an id replaces all stored rows with that id, or is added. Records without a
-    row id or call number go to ``set_aside_path`` with their raw text. Only the years that gain or
-    lose a row are written.
+    row id or call number go to ``set_aside_path`` with their raw text. Only the years that lose a
+    row are rewritten; a year that just gains rows gets new files beside its old ones.
     """
     incoming = _latest_records(lines, set_aside_path)
-    ids = broadcast_if_small(incoming.select("row_id"))
+    ids = incoming.select("row_id")
 
     archive.recover()
-    whereabouts = ["row_id", "call_year"]
-    outgoing = archive.read().select(whereabouts).join(ids, "row_id", "left_semi")
-    outgoing = checkpoint(outgoing.distinct())
-    archive.rewrite(
-        archive.partitions_of(outgoing.union(incoming.select(whereabouts))),
-        lambda stored: stored.join(ids, "row_id", "left_anti").unionByName(incoming),
-    )
+    whereabouts = archive.read().select("row_id", "call_year")
+    outgoing = checkpoint(whereabouts.join(ids, "row_id", "left_semi").distinct())
+    losing = archive.partitions_of(outgoing)
+
+    def corrected(stored: DataFrame) -> DataFrame:
+        staying = join_optional_key(stored, outgoing.select("row_id"), "row_id", "left_anti")
+        return staying.unionByName(incoming.where(archive.lies_in(losing)))
+
+    archive.rewrite(losing, corrected)
+    if gaining := archive.partitions_of(incoming) - losing:
+        archive.append(incoming.where(archive.lies_in(gaining)))
 
     updated = outgoing.select("row_id", F.lit("updated").alias("outcome")).distinct()
-    return incoming.select("row_id").join(updated, "row_id", "left").fillna({"outcome": "inserted"})
+    return ids.join(updated, "row_id", "left").fillna({"outcome": "inserted"})
 
 
 def with_outcomes(archive: PartitionedTable, outcomes: DataFrame) -> DataFrame:
     """Every stored row with what a merge did to it: ``updated``, ``inserted`` or ``kept``."""
-    return join_lookup(archive.read(), outcomes, ["row_id"], "left").fillna({"outcome": "kept"})
+    return join_optional_key(archive.read(), outcomes, "row_id", "left").fillna({"outcome": "kept"})
 
 
 def _latest_records(lines: DataFrame, set_aside_path: str) -> DataFrame:

@@ -9,12 +9,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import count_by, sum_by
-from tallyhouse.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, join_hot_keys
+from tallyhouse.operators.aggregates import count_by
+from tallyhouse.operators.joins import (
+    broadcast_if_small,
+    fits_broadcast,
+    join_hot_keys,
+    join_lookup,
+    store_for_repeated_joins,
+)
 from tallyhouse.workspace import checkpoint, materialize, store_and_measure
 
 _STEPS_PER_CHECKPOINT = 6
 _BYTES_PER_NODE = 24
+_EDGES_PER_SALT = 100_000
 
 
 def shortest_paths(edges: DataFrame, start: str | int) -> DataFrame:
@@ -60,24 +67,34 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     normalizing can double the error, hence e is a little under half the relative ``tolerance``.
     """
     weighted = materialize(count_by(edges, "source", "target", name="weight"))
-    nodes = _nodes(weighted)
-    shares = weighted.join(sum_by(weighted, ["source"], "weight", "outgoing"), "source").select(
-        "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
+    # The edges of a hub are salted, and its score is repeated for each salt.
+    sources = weighted.groupBy("source").agg(
+        F.sum("weight").alias("outgoing"), F.ceil(F.count("*") / _EDGES_PER_SALT).alias("salts")
     )
-    # A weightless loop keeps every node in the next step and shows it its previous score.
-    links = broadcast_if_small(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    shares = join_lookup(weighted, sources, ["source"], weight="salts").select(
+        "source",
+        F.pmod(F.xxhash64("target"), "salts").alias("salt"),
+        "target",
+        (F.col("weight") / F.col("outgoing")).alias("share"),
+    )
+    # A weightless loop keeps every node in the next step and shows it its previous state.
+    nodes = _nodes(weighted).toDF("source")
+    loops = nodes.select("source", F.lit(0), "source", F.lit(0.0))
+    links = store_for_repeated_joins(shares.union(loops), ["source", "salt"])
 
-    score = F.col("score")
-    leads_on = F.col("node") == F.col("source")
+    score, is_loop = F.col("score"), F.col("source") == F.col("target")
     received = (1 - damping + damping * F.sum(score * F.col("share"))).alias("score")
-    previous = F.max(F.when(F.col("source") == F.col("target"), score)).alias("previous")
+    previous = F.max(F.when(is_loop, score)).alias("previous")
+    salts = F.max(F.when(is_loop, F.col("salts"))).alias("salts")
+    each_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("salts") - 1))
 
     def spread(scores: DataFrame) -> DataFrame:
-        flows = scores.join(links, leads_on)
-        return flows.groupBy(F.col("target").alias("node")).agg(received, previous)
+        flows = scores.withColumn("salt", each_salt).join(links, ["source", "salt"])
+        return flows.groupBy(F.col("target").alias("source")).agg(received, previous, salts)
 
+    start = nodes.withColumn("score", F.lit(1.0)).join(sources, "source", "left").fillna(1)
     moving = F.abs(score - F.col("previous")) > (1 - damping) * tolerance / (2 + tolerance)
-    scores = _repeat(nodes.withColumn("score", F.lit(1.0)), spread, as_long_as=moving)
+    scores = _repeat(start, spread, as_long_as=moving).withColumnRenamed("source", "node")
     return scores.select("node", (score / scores.agg(F.sum(score)).scalar()).alias("score"))
 
 
@@ -92,7 +109,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
     )
     pairs, count = store_and_measure(ordered.distinct(), F.count("*"))
-    few_nodes = 2 * count * _BYTES_PER_NODE <= BROADCAST_LIMIT_BYTES
+    few_nodes = fits_broadcast(2 * count * _BYTES_PER_NODE)
     links, moving = pairs.where(F.col("source") > F.col("target")), True
     while moving:
         step = _small_star(_large_star(links, few_nodes), few_nodes)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.workspace import checkpoint, store_and_measure
+from tallyhouse.workspace import checkpoint, new_database, store_and_measure
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 10_000
@@ -21,14 +21,32 @@ def join_null_safe(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    weight: str | None = None,
 ) -> DataFrame:
     """Attach per-key figures to a large table, matching null keys too.
 
     A small lookup is broadcast and ``rows`` stay where they are. A large one is joined through a
-    shuffle, in which adaptive execution splits hot keys.
+    shuffle: by ``join_hot_keys`` if it has a ``weight``, else adaptive execution splits hot keys.
     """
-    return join_null_safe(rows, broadcast_if_small(lookup), keys, how)
+    stored, is_small = _weigh(lookup)
+    if weight and not is_small:
+        return join_hot_keys(rows, stored, keys, weight, how)
+    return join_null_safe(rows, F.broadcast(stored) if is_small else stored, keys, how)
+
+
+def join_optional_key(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Join stored rows on a key that many of them may lack. A null key matches nothing.
+
+    Rows without the key are salted with the task that read them, so a shuffle cannot gather them.
+    """
+    salt = F.when(F.isnull(key), F.spark_partition_id()).otherwise(0)
+    unsalted = broadcast_if_small(lookup.withColumn("_salt", F.lit(0)))
+    return rows.withColumn("_salt", salt).join(unsalted, [key, "_salt"], how).drop("_salt")
 
 
 def join_hot_keys(
@@ -47,7 +65,30 @@ def join_hot_keys(
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Checkpoint a flat table, weigh its rows and mark it for broadcast if they fit the limit."""
+    stored, is_small = _weigh(df)
+    return F.broadcast(stored) if is_small else stored
+
+
+def store_for_repeated_joins(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store a flat table so that no join on ``keys`` shuffles it: broadcast, or else bucketed."""
+    stored, is_small = _weigh(df)
+    if is_small:
+        return F.broadcast(stored)
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{new_database(spark, 'bucketed')}.stored"
+    writer = stored.repartition(buckets, *keys).write
+    writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
+    return spark.table(table)
+
+
+def _weigh(df: DataFrame) -> tuple[DataFrame, bool]:
     slots = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in df.dtypes if kind == "string"]
     stored, size = store_and_measure(df, F.zeroifnull(F.sum(sum(texts, slots))), checkpoint)
-    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored
+    return stored, fits_broadcast(size)
+
+
+def fits_broadcast(size_in_bytes: int) -> bool:
+    """Whether every executor may be sent a table of this size."""
+    return size_in_bytes <= BROADCAST_LIMIT_BYTES

@@ -1,6 +1,9 @@
 """Names of files and folders, on any file system that Spark can reach. No rows pass here."""
 
 import re
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -35,16 +38,52 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in entries(spark, folder) if not name.startswith(("_", "."))]
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The name of one entry that Spark reads as data, without fetching the names of all."""
+    system, location = _resolve(spark, folder)
+    found = system.listStatus(location) if system.exists(location) else []
+    names = (status.getPath().getName() for status in found)
+    return next((name for name in names if not name.startswith(("_", "."))), None)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def ensure(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+@contextmanager
+def scratch(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder inside ``parent``, which is removed again after use."""
+    folder = f"{parent}/.scratch-{uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The contents of a small file, or None if there is none."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
     system, location = _resolve(spark, path)
-    system.create(location).close()
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -1,31 +1,36 @@
-"""A partitioned Parquet folder whose partitions can be replaced without risking their rows."""
+"""A partitioned Parquet folder whose partitions can be replaced by rows computed from them."""
 
+import json
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.schemas import BIGINT
 from tallyhouse.sources import folders
 from tallyhouse.sources.files import no_rows, read_parquet
-from tallyhouse.workspace import unique_name
 
-Partitions = Collection[int | None]
+Partition = int | date | None
+Partitions = Collection[Partition]
 
-_STAGED = "_staged-"
-_PUBLISHED = "_published-"
+# Spark's names for the folder of a null value, and for where a job stages its partitions.
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_STAGING = ".spark-staging-"
+_UNREAD = "The change would replace the unread partition "
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Plain Parquet at ``path``, with one folder per value of the integer ``column``.
+    """Plain Parquet at ``path``, with one folder per value of the integer or date ``column``.
 
-    Overwriting a partition with rows computed from itself loses data if the job dies while the
-    folders are swapped. So new rows are first staged in full under ``_journal``, which readers
-    ignore, and are then copied into place. A copy that was cut short is finished by the next
-    change. There must be one writer at a time.
+    A changed partition is written once. Spark stages all new partitions in a hidden folder and
+    then renames them into place one by one. If the process dies between these renames, the next
+    change finishes them. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -35,76 +40,132 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, self.path, "static")
+        self._write(self._balanced(rows), self.path, "static")
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table not yet written is empty."""
-        if not folders.data_files(self.spark, self.path):
+        if not folders.any_data_file(self.spark, self.path):
             return no_rows(self.spark, self.schema)
         rows = read_parquet(self.spark, self.path, self.schema)
-        if partitions is None:
-            return rows
-        value = F.col(self.column)
-        wanted = value.isin([partition for partition in partitions if partition is not None])
-        return rows.where(wanted | value.isNull() if None in partitions else wanted)
+        return rows if partitions is None else rows.where(self.lies_in(partitions))
 
-    def partitions_of(self, rows: DataFrame) -> set[int | None]:
+    def lies_in(self, partitions: Partitions) -> Column:
+        """Whether a row belongs to one of the partitions; never null."""
+        named = F.col(self.column).isin([value for value in partitions if value is not None])
+        return F.coalesce(named, F.lit(False)) | (F.isnull(self.column) & (None in partitions))
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall in."""
         return {row[0] for row in rows.select(self.column).distinct().collect()}
 
+    def file_counts(self) -> DataFrame:
+        """The number of data ``files`` that each partition has now, and their ``bytes``."""
+        partition = self.schema[self.column]
+        files = no_rows(self.spark, StructType([partition]).add("length", BIGINT))
+        if folders.any_data_file(self.spark, self.path):
+            files = self.spark.read.load(self.path, "binaryFile")
+        return files.groupBy(F.col(self.column).cast(partition.dataType).alias(self.column)).agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes")
+        )
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files. A run that dies may have added some of the files."""
+        # A plain append would also commit the task output that a killed job left in the table.
+        with folders.scratch(self.spark, self.path) as staging:
+            self._write(self._balanced(rows), staging, "static")
+            for folder in folders.data_files(self.spark, staging):
+                self._move_files(f"{staging}/{folder}", f"{self.path}/{folder}")
+
     def rewrite(
         self,
         partitions: Partitions,
         change: Callable[[DataFrame], DataFrame],
         change_id: str | None = None,
+        *,
+        balance: bool = True,
     ) -> None:
         """Replace the rows of ``partitions`` by ``change(those rows)``; other files stay.
 
-        Repeating the latest ``change_id`` does nothing, so a change that is retried after a
-        crash takes effect exactly once.
+        Repeating the latest ``change_id`` skips the partitions that it has replaced already, so a
+        change that is retried after a crash takes effect exactly once. Without ``balance``, the
+        change itself decides which task writes which rows.
         """
-        change_id = change_id or unique_name("change")
         self.recover()
-        if not partitions or self._marked(_PUBLISHED) == change_id:
+        pending = self._not_yet_replaced(partitions, change_id)
+        if not pending:
             return
-        self._write(change(self.read(partitions)), self._staging, "static")
+        named = F.concat(F.lit(f"{_UNREAD}{self.column}="), F.format_string("%s", self.column))
+        is_due = F.when(self.lies_in(partitions), self.lies_in(pending))
+        rows = change(self.read(pending))
+        rows = rows.withColumn("_is_due", is_due.otherwise(F.raise_error(named))).where("_is_due")
+        try:
+            self._write(self._balanced(rows) if balance else rows, self.path, "dynamic")
+        except PySparkException as error:
+            if refusal := re.search(rf"{_UNREAD}\S+", str(error)):
+                raise ValueError(refusal[0]) from error
+            raise
+
+        # A dynamic overwrite passes over the partitions for which it has no rows.
+        for partition, old_file in pending.items():
+            if old_file and not self._was_replaced(partition, old_file):
+                nothing = no_rows(self.spark, self.schema).drop(self.column)
+                nothing.write.parquet(self._folder(partition), mode="overwrite")
 
-        named = {f"{self.column}={_NULL_VALUE if value is None else value}" for value in partitions}
-        staged = set(folders.data_files(self.spark, self._staging))
-        if staged - named:
-            raise ValueError(f"The change would replace unread partitions: {staged - named}")
-        for folder in named - staged:
-            folders.touch(self.spark, f"{self._staging}/_emptied/{folder}")
-        folders.touch(self.spark, f"{self._staging}/{_STAGED}{change_id}")
-        self._publish(change_id)
+    def latest_change(self) -> str | None:
+        """The id of the last change that had one."""
+        return self._latest_note().get("id")
 
     def recover(self) -> None:
-        """Finish the latest change if it was cut short."""
-        pending = self._marked(_STAGED)
-        if pending and not self._marked(_PUBLISHED):
-            self._publish(pending)
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_journal/rows"
-
-    def _marked(self, marker: str) -> str | None:
-        """The id of the change that carries this marker."""
-        names = folders.entries(self.spark, self._staging, prefix=marker)
-        return names[0].removeprefix(marker) if names else None
-
-    def _publish(self, change_id: str) -> None:
-        self._write(read_parquet(self.spark, self._staging, self.schema), self.path, "dynamic")
-        # A dynamic overwrite passes over the partitions for which it has no rows.
-        for folder in folders.entries(self.spark, f"{self._staging}/_emptied"):
-            nothing = no_rows(self.spark, self.schema).drop(self.column)
-            nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
-        folders.move(
-            self.spark,
-            f"{self._staging}/{_STAGED}{change_id}",
-            f"{self._staging}/{_PUBLISHED}{change_id}",
-        )
+        """Finish the renames of a job that died after it had staged everything.
+
+        Nothing is deleted. The files that this replaces stay in the job's hidden folder.
+        """
+        for name in folders.entries(self.spark, self.path, prefix=_STAGING):
+            staging, job = f"{self.path}/{name}", name.removeprefix(_STAGING)
+            if not folders.exists(self.spark, f"{staging}/_SUCCESS"):
+                continue
+            for folder in folders.data_files(self.spark, staging):
+                staged, live = f"{staging}/{folder}", f"{self.path}/{folder}"
+                if folders.any_data_file(self.spark, staged):
+                    self._move_files(live, f"{staging}/_replaced/{folder}", except_of=job)
+                    self._move_files(staged, live)
+
+    def _not_yet_replaced(
+        self, partitions: Partitions, change_id: str | None
+    ) -> dict[Partition, str | None]:
+        """The partitions still to do, each with one file that it had before the change began."""
+        note = self._latest_note() if change_id else {}
+        if change_id is None or note.get("id") != change_id:
+            found = {str(p): folders.any_data_file(self.spark, self._folder(p)) for p in partitions}
+            note = {"id": change_id, "old_files": found}
+            if change_id:
+                folders.write_text(self.spark, f"{self.path}/_latest_change", json.dumps(note))
+        old_files = {partition: note["old_files"][str(partition)] for partition in partitions}
+        return {p: name for p, name in old_files.items() if not self._was_replaced(p, name)}
+
+    def _was_replaced(self, partition: Partition, old_file: str | None) -> bool:
+        if old_file is None:
+            return folders.any_data_file(self.spark, self._folder(partition)) is not None
+        return not folders.exists(self.spark, f"{self._folder(partition)}/{old_file}")
+
+    def _latest_note(self) -> dict:
+        return json.loads(folders.read_text(self.spark, f"{self.path}/_latest_change") or "{}")
+
+    def _folder(self, partition: Partition) -> str:
+        return f"{self.path}/{self.column}={_NULL_VALUE if partition is None else partition}"
+
+    def _move_files(self, source: str, target: str, except_of: str | None = None) -> None:
+        """Move a folder's data files. A file's name tells which job wrote it."""
+        folders.ensure(self.spark, target)
+        for name in folders.data_files(self.spark, source):
+            if except_of is None or except_of not in name:
+                folders.move(self.spark, f"{source}/{name}", f"{target}/{name}")
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file, and a large one as many tasks as it needs."""
+        return rows.to(self.schema).hint("rebalance", self.column)
 
     def _write(self, rows: DataFrame, path: str, scope: str) -> None:
-        writer = rows.to(self.schema).write.option("partitionOverwriteMode", scope)
+        marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        writer = rows.to(self.schema).write.options(partitionOverwriteMode=scope, **marker)
         writer.parquet(path, mode="overwrite", partitionBy=self.column)

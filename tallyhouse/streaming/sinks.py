@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.sources import folders
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.streaming.feeds import Feed
+from tallyhouse.workspace import checkpoint, store_and_measure
 
 
 def fold_into_table(
@@ -16,26 +19,33 @@ def fold_into_table(
 
     ``changes`` has the table's columns, and ``combine`` reduces any mix of stored rows and changes
     to rows of the table. The table itself is the state, so there is no watermark and no row is too
-    late. ``bucket`` is an integer that is equal for rows that may combine; a batch reads and
-    rewrites only the buckets that it touches.
+    late. ``bucket`` is an integer, never null, that is equal for rows that may combine; a batch
+    reads and rewrites only the buckets that it touches.
     """
     table = _table(changes, feed, "bucket")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id < (latest := int(table.latest_change() or 0)):
+            raise ValueError(f"Batch {batch_id} comes after {latest}; was the checkpoint lost?")
+        combined, touched = store_and_measure(combine(batch), F.collect_set(bucket), checkpoint)
+
         def merged(stored: DataFrame) -> DataFrame:
-            return combine(stored.drop("bucket").unionByName(batch)).withColumn("bucket", bucket)
+            return combine(stored.drop("bucket").unionByName(combined)).withColumn("bucket", bucket)
 
-        batch.persist()
-        try:
-            touched = table.partitions_of(batch.withColumn("bucket", bucket))
-            table.rewrite(touched, merged, change_id=f"batch_{batch_id}")
-        finally:
-            batch.unpersist()
+        table.rewrite(touched, merged, change_id=str(batch_id))
 
     feed.run(changes, store_batch)
     return table.read().drop("bucket")
 
 
+def hash_bucket(spark: SparkSession, feed: Feed, key: str) -> Column:
+    """A bucket by hash of ``key``. The first run fixes the number of buckets for good."""
+    noted = f"{feed.output}/buckets"
+    if not folders.read_text(spark, noted):
+        folders.write_text(spark, noted, str(feed.table_buckets))
+    return F.pmod(F.hash(key), F.lit(int(folders.read_text(spark, noted))))
+
+
 def append_to_table(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add every batch to the feed's table as a partition of its own, and return the table."""
     table = _table(rows, feed, "batch")

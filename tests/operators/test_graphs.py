@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import graphs, joins
 from tallyhouse.operators.graphs import connected_components, page_rank, shortest_paths
 from tests.support import assert_rows, exact_page_rank
 
@@ -15,6 +15,8 @@ def either_join(request, settings, monkeypatch):
     if request.param == "shuffled":
         settings("spark.sql.autoBroadcastJoinThreshold", "-1")
         monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+        monkeypatch.setattr(joins, "HOT_KEYS", 3)
+        monkeypatch.setattr(graphs, "_EDGES_PER_SALT", 2)
 
 
 def test_shortest_paths_equal_dijkstra(frame, either_join):
@@ -44,7 +46,7 @@ def test_page_rank_is_within_tolerance_of_the_exact_solution(frame, either_join)
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_components_follow_long_chains_and_keep_lone_nodes(frame):
+def test_components_follow_long_chains_and_keep_lone_nodes(frame, either_join):
     chain = random.Random(4).sample(range(-50, 250), 300)
     edges = [*zip(chain, chain[1:]), (900, 900), (901, None), (None, 902), (None, None)]
     edges += [(2**63 - 1, 2**63 - 2), (2**63 - 2, 2**63 - 1)]

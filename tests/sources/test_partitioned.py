@@ -1,4 +1,8 @@
+import shutil
+from functools import partial
+
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -51,18 +55,57 @@ def test_a_repeated_change_takes_effect_once(table):
     assert_rows(table.read([1]), [(12, 1)])
 
 
-@pytest.mark.parametrize("stage", ["static", "dynamic"], ids=["staging", "publishing"])
-def test_a_change_that_dies_midway_can_be_repeated(table, monkeypatch, stage):
-    write = PartitionedTable._write
+def test_a_change_leaves_no_second_copy(table, tmp_path):
+    table.rewrite([1, 2, None], add_one, "change")
+    table.append(table.read([1]))
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(table.read().inputFiles()) == 4
+    assert_rows(table.file_counts().drop("bytes"), [(1, 2), (2, 1), (None, 1)])
+
+
+def test_many_tasks_do_not_multiply_the_files(spark, table):
+    rows = spark.range(900, numPartitions=16).selectExpr("int(id) value", "int(id % 9) part")
+    table.create(rows)
+    assert len(table.read().inputFiles()) == 9
 
-    def garble_and_die(self, rows, path, scope):
-        write(self, rows.withColumn("value", F.lit(-1)) if scope == stage else rows, path, scope)
-        if scope == stage:
-            raise OSError("power cut")
 
+def test_a_change_that_fails_while_it_is_staged_can_be_repeated(table):
+    def fail_on_the_last(rows):
+        return add_one(rows).where("if(value < 31, true, raise_error('cut'))")
+
+    with pytest.raises(PySparkException, match="cut"):
+        table.rewrite([1, None], fail_on_the_last, "change")
+    assert_rows(table.read(), [(10, 1), (20, 2), (30, None)])
+    table.rewrite([1, None], add_one, "change")
+    assert_rows(table.read(), [(11, 1), (20, 2), (31, None)])
+
+
+@pytest.mark.parametrize("steps_done", range(8))
+def test_a_change_that_is_killed_while_it_is_published_can_be_repeated(
+    spark, table, monkeypatch, tmp_path, steps_done
+):
+    """Spark's commit is played file by file, as on a store without atomic renames."""
+    write, home = PartitionedTable._write, tmp_path / "table"
+
+    def stage_publish_and_die(self, rows, path, scope):
+        write(self, rows, str(tmp_path / "staged"), "static")
+        job = next((tmp_path / "staged").rglob("*.parquet")).name[len("part-00000-") :][:36]
+        staging = (tmp_path / "staged").rename(home / f".spark-staging-{job}")
+        steps = []
+        for folder in ("part=1", "part=2"):
+            steps += [old.unlink for old in (home / folder).glob("*.parquet")]
+            staged = (staging / folder).glob("*.parquet")
+            steps += [partial(new.rename, home / folder / new.name) for new in staged]
+        for step in [*steps, partial(shutil.rmtree, staging)][:steps_done]:
+            step()
+        raise OSError("power cut")
+
+    table.append(table.read([1, 2]))
     with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
-        patched.setattr(PartitionedTable, "_write", garble_and_die)
-        table.rewrite([1], add_one, "change")
-    table.rewrite([1], add_one, "change")
+        patched.setattr(PartitionedTable, "_write", stage_publish_and_die)
+        table.rewrite([1, 2], add_one, "change")
+    table.rewrite([1, 2], add_one, "change")
+    assert_rows(spark.read.parquet(table.path), [(11, 1), (21, 2)] * 2 + [(30, None)])
 
-    assert_rows(table.read(), [(11, 1), (20, 2), (30, None)])
+    table.rewrite([1], add_one, "next change")
+    table.recover()
+    assert_rows(table.read([1]), [(12, 1)] * 2)

@@ -1,6 +1,7 @@
 """Streaming jobs with late rows, restarts and crashes. All input is made up for the tests."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -119,6 +120,33 @@ def test_an_older_reading_never_replaces_a_newer_one(spark, feed, land):
     assert_rows(status, latest)
 
 
+def test_the_status_is_plain_parquet_after_every_batch_and_after_a_crash(spark, feed, land, crash):
+    def stored():
+        return spark.read.parquet(feed.table_path)
+
+    readings = (schemas.IOT_DEVICES, "device_id timestamp_ms")
+    land(*readings, *((device, 1) for device in range(100)))
+    before = set(maintain_status(spark, feed).inputFiles())
+    assert stored().count() == 100
+
+    land(*readings, (7, 2))
+    crash(maintain_status, replace(feed, table_buckets=3))
+    for _ in range(2):
+        wanted = [(device, 1 + (device == 7)) for device in range(100)]
+        assert_rows(stored().select("device_id", "timestamp_ms"), wanted)
+        maintain_status(spark, feed)
+    assert (len(before), len(before - set(stored().inputFiles()))) == (feed.table_buckets, 1)
+
+
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, feed, land, tmp_path):
+    for pieces in (1, 2):
+        land(schemas.CANDY_COUNTS, "candy_count", (pieces,))
+    maintain_totals(spark, feed)
+    shutil.copytree(feed.table_path, tmp_path / "restored" / "table")
+    with pytest.raises(StreamingQueryException, match="checkpoint lost"):
+        maintain_totals(spark, replace(feed, output=f"{tmp_path}/restored"))
+
+
 def test_a_late_reading_joins_two_alerts(spark, feed, land, crash):
     readings = (schemas.IOT_DEVICES, "device_id timestamp_ms battery_level")
     apart = HOUR + HOUR // 2 + 1
@@ -127,7 +155,8 @@ def test_a_late_reading_joins_two_alerts(spark, feed, land, crash):
 
     land(*readings, (1, HOUR // 2, 2))
     crash(maintain_alerts, feed)
-    assert_rows(maintain_alerts(spark, feed), [(1, 0, HOUR, 4, 1), (1, apart, apart, 1, 0)])
+    for alerts in (maintain_alerts(spark, feed), spark.read.parquet(feed.table_path)):
+        assert_rows(alerts.drop("bucket"), [(1, 0, HOUR, 4, 1), (1, apart, apart, 1, 0)])
 
 
 def test_a_call_counts_once_whenever_its_units_arrive(spark, feed, land, crash):
