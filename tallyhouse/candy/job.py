@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.candy.reports import HOME_STATE, totals
 from tallyhouse.operators.relational import stack
-from tallyhouse.schemas import STRING, record
-from tallyhouse.sources.files import read_csv
+from tallyhouse.schemas import BIGINT, STRING, record
+from tallyhouse.sources.files import infer_csv_schema, read_csv
 from tallyhouse.workspace import checkpoint
 
+# Labels stay text even if they look like numbers, so that 06 is not 6, and one unreadable count
+# does not turn all the others into text.
+_REQUIRED_TYPES = {"state": STRING, "color": STRING, "candy_count": BIGINT}
+
 
 @dataclass(frozen=True)
 class CandyReports:
@@ -38,12 +42,10 @@ def run(
     The header must name ``state``, ``color`` and ``candy_count`` or ``count``, in any case.
     """
     fields = {}
-    for field in read_csv(spark, csv_path, multiline=multiline).schema:
+    for field in infer_csv_schema(spark, csv_path, multiline=multiline):
         name = "candy_count" if field.name.lower() == "count" else field.name.lower()
-        # Labels stay text even if they look like numbers, so that 06 is not 6.
-        fields[name] = STRING if name in ("state", "color") else field.dataType
+        fields[name] = _REQUIRED_TYPES.get(name, field.dataType)
     counts = read_csv(spark, csv_path, record(**fields), multiline=multiline)
-    counts = counts.withColumn("candy_count", F.col("candy_count").cast("bigint"))
 
     all_states = checkpoint(totals(counts))
     one_state = all_states.where(F.col("state") == state)

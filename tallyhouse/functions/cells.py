@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 WHOLE_NUMBER = r"\A[+-]?\d+\z"
 DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 TRUTH_VALUE = r"(?i)\A(true|false)\z"
+ISO_DATE_OR_TIME = r"\A\d[\d:.+ T-]*[\dZ]\z"
 
 
 def convert_cell(cell: Column, data_type: T.DataType) -> Column:
@@ -20,6 +21,8 @@ def convert_cell(cell: Column, data_type: T.DataType) -> Column:
             layout = DECIMAL_NUMBER
         case T.BooleanType():
             layout = TRUTH_VALUE
+        case T.DateType() | T.TimestampType() | T.TimestampNTZType():
+            layout = ISO_DATE_OR_TIME
         case _:
             raise TypeError(f"No rule for cells of type {data_type.simpleString()}")
     return F.when(cell.rlike(layout), cell.try_cast(data_type))

@@ -1,11 +1,14 @@
 """CSV, JSON and Parquet datasets. Paths are Hadoop URIs: local, HDFS or an object store."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
+from tallyhouse.functions.cells import convert_cell
 
 Schema = StructType | str
 
@@ -28,19 +31,57 @@ def read_csv(
     """Headed CSV files.
 
     A schema, given field by field or as DDL text, binds by position. Empty, missing and
-    unconvertible cells become null, surplus cells are ignored, and no record is lost. Without a
-    schema, Spark infers the types in an extra pass over all cells.
+    unconvertible cells become null, surplus cells are ignored, and only lines that are empty or
+    all spaces give no record. Without a schema, the types are inferred in an extra pass.
 
     ``multiline`` allows line breaks inside quotes. Each file is then read by a single task, so
     leave it off for large files that do not need it.
     """
+    if schema is None:
+        schema = infer_csv_schema(spark, path, multiline=multiline)
+    elif isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return csv_records(lambda: spark.read, path, schema, multiline=multiline)
+
+
+def infer_csv_schema(spark: SparkSession, path: str, *, multiline: bool = False) -> StructType:
+    """The header's names, with the types that Spark infers from all cells."""
     reader = spark.read.options(header=True, multiLine=multiline, **CSV_DIALECT)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return reader.csv(path, inferSchema=True).schema
 
 
 def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV files with every cell left as text, named by the header."""
-    return spark.read.options(header=True, **CSV_DIALECT).csv(path)
+    return read_csv(spark, path, spark.read.options(header=True, **CSV_DIALECT).csv(path).schema)
+
+
+def csv_records(
+    new_reader: Callable[[], DataFrameReader | DataStreamReader],
+    path: str,
+    schema: StructType,
+    *,
+    multiline: bool = False,
+) -> DataFrame:
+    """What batch and stream readers of CSV share: Spark splits cells, ``convert_cell`` types them.
+
+    Spark has two ideas of a blank line, and both are corrected here. Its reader of whole files
+    keeps lines of spaces. Its splitting reader drops lines of tabs and control characters, which a
+    second scan, of the plain text, brings back.
+    """
+    places = [f"cell_{place}" for place in range(len(schema))]
+    layout = schemas.record(**dict.fromkeys(places, schemas.STRING))
+    reader = new_reader().options(header=True, multiLine=multiline, **CSV_DIALECT)
+    if multiline:
+        layout.add("raw", schemas.STRING)
+        cells = reader.csv(path, schema=layout, columnNameOfCorruptRecord="raw")
+        is_blank = (F.trim(F.concat_ws("", *places)) == "") & F.col("raw").rlike(r"\A[ \r\n]*\z")
+        cells = cells.where(~F.coalesce(is_blank, F.lit(False)))
+    else:
+        lines = new_reader().text(path).toDF(places[0])
+        dropped = lines.where(F.col(places[0]).rlike(r"\A *+[\x00-\x20]++\z"))
+        cells = reader.csv(path, schema=layout).unionByName(dropped, allowMissingColumns=True)
+    fields = zip(map(F.col, places), schema)
+    return cells.select(*(convert_cell(cell, f.dataType).alias(f.name) for cell, f in fields))
 
 
 def read_json(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
@@ -60,13 +101,22 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def write_csv(
-    df: DataFrame, path: str, mode: str = "overwrite", *, compression: str | None = None
+    df: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    *,
+    compression: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Write headed CSV and return a lazy read of it. Empty text comes back as null."""
+    """Write headed CSV and return a lazy read of it. Empty text comes back as null.
+
+    Turn ``multiline`` off if no text holds a line break, so that many tasks can read one file.
+    """
     # A lone null cell would make a blank line, which readers skip.
     writer = df.write.options(header=True, quoteAll=len(df.columns) == 1, **CSV_DIALECT)
     writer.csv(path, mode=mode, compression=compression)
-    return read_csv(df.sparkSession, path, df.schema, multiline=True)
+    reader = df.sparkSession.read.options(header=True, multiLine=multiline, **CSV_DIALECT)
+    return reader.csv(path, schema=df.schema)
 
 
 def write_json(
@@ -80,7 +130,11 @@ def write_json(
 def write_parquet(
     df: DataFrame, path: str, mode: str = "overwrite", *, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write Parquet and return a lazy read of it, with the schema that the files carry."""
-    writer = df.write.option("partitionOverwriteMode", "static")
+    """Write Parquet and return a lazy read of it, with the schema that the files carry.
+
+    Rows are rebalanced by ``partition_by``, or every task would write a file into every folder.
+    """
+    arranged = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = arranged.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
     return read_parquet(df.sparkSession, path, df.schema if partition_by else None)

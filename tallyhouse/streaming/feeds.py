@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import CSV_DIALECT
+from tallyhouse.sources.files import csv_records
 
 # State that never expires belongs on the executors' disks, and only its changes are uploaded.
 _STATE_ON_DISK = {
@@ -25,7 +25,8 @@ class Feed:
 
     Without ``poll_every`` a run takes in what has landed and returns. With it, such as
     ``"1 minute"``, the run goes on until it is stopped. ``state_partitions`` defaults to the
-    session's shuffle partitions and is fixed by the first run.
+    session's shuffle partitions. It is fixed by the first run, as is ``table_buckets``, the number
+    of folders of a table that is divided by hash.
     """
 
     landing: str
@@ -34,6 +35,7 @@ class Feed:
     files_per_batch: int = 1000
     poll_every: str | None = None
     state_partitions: int | None = None
+    table_buckets: int = 8
 
     @property
     def table_path(self) -> str:
@@ -41,10 +43,11 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The landing files as a stream. CSV files are headed and bind by position."""
-        dialect = {"header": "true", **CSV_DIALECT} if self.file_format == "csv" else {}
         # By default Spark ignores a file that is dated a week before the newest it has seen.
         arrival = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
-        return spark.readStream.load(self.landing, self.file_format, schema, **dialect, **arrival)
+        if self.file_format == "csv":
+            return csv_records(lambda: spark.readStream.options(**arrival), self.landing, schema)
+        return spark.readStream.load(self.landing, self.file_format, schema, **arrival)
 
     def run(self, stream: DataFrame, store_batch: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch to ``store_batch``. After a crash the last one may come again."""

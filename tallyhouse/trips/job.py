@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tallyhouse import schemas
 from tallyhouse.operators.aggregates import count_by, total_of
 from tallyhouse.operators.relational import stack
-from tallyhouse.sources.files import Schema, read_csv
+from tallyhouse.sources.files import Schema, infer_csv_schema, read_csv
 from tallyhouse.trips.reports import REPORT_GENDER
 from tallyhouse.workspace import checkpoint, run_together
 
@@ -48,14 +48,22 @@ class TripReads:
 def run(spark: SparkSession, csv_path: str, *, gender: str = REPORT_GENDER) -> TripReads:
     """Count all records, and one gender's trips per destination, under each schema."""
 
-    def read(schema: Schema | None) -> TripRead:
-        trips = read_csv(spark, csv_path, schema)
-        chosen = F.col("gender").cast("string") == gender
-        station = F.col("to_station_name").cast("string").alias("to_station_name")
+    def count(trips: DataFrame, schema: StructType) -> TripRead:
+        chosen = (F.col("gender") == gender).alias("chosen")
         # Counting the other riders too yields the number of records in the same pass.
-        counts = checkpoint(count_by(trips, chosen.alias("chosen"), station, name="trips"))
-        arrivals = counts.where("chosen").drop("chosen")
-        return TripRead(trips.schema, total_of(counts, "trips"), arrivals)
+        counts = checkpoint(count_by(trips, chosen, "to_station_name", name="trips"))
+        return TripRead(schema, total_of(counts, "trips"), counts.where("chosen").drop("chosen"))
+
+    def read_declared(schema: Schema) -> TripRead:
+        trips = read_csv(spark, csv_path, schema)
+        return count(trips, trips.schema)
+
+    def read_inferred() -> TripRead:
+        """Labels stay text even if they look like numbers, so that 007 is not 7."""
+        inferred = infer_csv_schema(spark, csv_path)
+        types = {name: field.dataType for name, field in zip(schemas.BIKE_TRIPS.names, inferred)}
+        types |= dict.fromkeys(["to_station_name", "gender"], schemas.STRING)
+        return count(read_csv(spark, csv_path, schemas.record(**types)), inferred)
 
-    styles = [None, schemas.BIKE_TRIPS, schemas.BIKE_TRIPS.toDDL()]
-    return TripReads(*run_together(spark, *(partial(read, schema) for schema in styles)))
+    declared = (partial(read_declared, s) for s in (schemas.BIKE_TRIPS, schemas.BIKE_TRIPS.toDDL()))
+    return TripReads(*run_together(spark, read_inferred, *declared))

@@ -47,6 +47,7 @@ FLIGHT_DATES = [
 AIRPORTS = ["SFO", "SFO", "ORD", "ORD", "ord", "ORD ", "A", "B", "two\nlines", "😀", "", None]
 STATIONS = [None, -5, *range(12), 2**62, 2**63 - 1]
 INSTANTS = [None, -1, 0, *(n * 900_000 for n in range(24)), 1_800_001, 3_599_999, 10**13]
+INSTANTS += [10**12, 10**12 + 86_400_000, 10**12 + 2 * 86_400_000 + 1]
 DAYS = [date(year, month, day) for year in (2001, 2002, 2005) for month, day in ((1, 1), (12, 31))]
 TITLES = ["Senior Engineer", "Senior Engineer", "Senior Engineer ", "senior engineer", "Clerk", ""]
 
@@ -78,7 +79,7 @@ CHOICES = {
         **dict.fromkeys(["origin", "destination"], AIRPORTS),
     },
 }
-BAD_CELLS = ["n/a", "1,260", "1984.0", " 5", "+7", "TRUE", "maybe", "99999999999", "1e2"]
+BAD_CELLS = ["n/a", "5f", "1,260", "1984.0", " 5", "+7", "TRUE", "maybe", "99999999999", "1e2"]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> Path:
@@ -144,7 +145,7 @@ def _csv_lines(dice: random.Random, schema: StructType, pools: Mapping[str, Sequ
         csv.writer(text, quoting=dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(cells)
         return text.getvalue().rstrip("\r\n")
 
-    return _as_files(dice, _draw(dice, schema, pools), spell, [",".join(schema.names)])
+    return _as_files(dice, _draw(dice, schema, pools), spell, [",".join(schema.names), "\t"])
 
 
 def _json_lines(dice: random.Random) -> list:

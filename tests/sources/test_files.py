@@ -2,10 +2,12 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.sources import files, folders
-from tallyhouse.sources.lines import parse_csv_lines, read_lines
+from tallyhouse.sources.lines import is_blank, is_header, parse_csv_lines, read_lines
 from tallyhouse.sources.records import MissingFieldsError, read_records
+from tallyhouse.streaming.feeds import Feed
+from tallyhouse.streaming.sinks import append_to_table
 from tests.awkward_tables import TEXTS
-from tests.support import assert_rows, write_lines
+from tests.support import assert_rows, largest_partition, write_lines
 
 PEOPLE = schemas.record(id=schemas.BIGINT, name=schemas.STRING, year=schemas.INT)
 
@@ -37,6 +39,40 @@ def test_a_bad_cell_costs_neither_its_record_nor_its_neighbors(spark, tmp_path,
     assert_rows(files.read_csv(spark, path, schema), CSV_CASES.values())
 
 
+def test_file_line_and_stream_readers_follow_one_rule(spark, tmp_path):
+    schema = schemas.record(name=schemas.STRING, delay=schemas.FLOAT, count=schemas.INT)
+    # More corrupted lines that are made up for the test.
+    cases = {
+        "\t": ("\t", None, None),
+        " \t ": (" \t ", None, None),
+        " ,,": (" ", None, None),
+        "007,5f,n/a": ("007", None, None),
+        "7,0x1p3,٣": ("7", None, None),
+        "x,NaN, 5": ("x", None, None),
+        "name,delay,count": ("name", None, None),
+        "x,1e1,007": ("x", 10, 7),
+    }
+    path = write_lines(tmp_path / "landing" / "a.csv", ["name,delay,count", "  ", *cases, "", " "])
+    lines = read_lines(spark, path).where(~is_header() & ~is_blank())
+    feed = Feed(f"{tmp_path}/landing", f"{tmp_path}/out", "csv")
+    for records in (
+        files.read_csv(spark, path, schema),
+        files.read_csv(spark, path, schema, multiline=True),
+        parse_csv_lines(lines, schema).select("record.*"),
+        append_to_table(feed.read(spark, schema), feed),
+    ):
+        assert_rows(records, cases.values())
+        assert records.count() == len(cases)
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", "1000")
+    written = files.write_csv(spark.range(2000, numPartitions=1), str(tmp_path), multiline=False)
+    for records in (written, files.read_csv(spark, str(tmp_path), "id BIGINT")):
+        assert records.count() == 2000
+        assert largest_partition(records) < 400
+
+
 def test_types_are_inferred_from_all_files(spark, tmp_path):
     write_lines(tmp_path / "a.csv", ["whole,mixed,text", "1,2,3"])
     write_lines(tmp_path / "b.csv", ["whole,mixed,text", "4,5.5,six"])

@@ -27,3 +27,8 @@ def test_equal_totals_share_a_rank_and_a_zero_sum_gives_no_share(frame):
     shares = reports.color_shares(frame(schemas.CANDY_COUNTS, [*rows, ("c", "x", None)]))
     figures = [(0.4, 1), (0.4, 1), (0.2, 3), (None, 1), (None, 2)]
     assert_rows(shares, [row + figure for row, figure in zip(rows, figures)])
+
+
+def test_an_unreadable_count_is_null_and_spares_the_others(spark, tmp_path):
+    path = write_lines(tmp_path / "a.csv", ["State,Color,Count", "CA,Red,n/a", "CA,Red,5"])
+    assert rows_of(job.run(spark, path).all_states) == [("CA", "Red", 5)]
