@@ -3,14 +3,13 @@
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.fire.calendar import REPORT_YEAR, call_year, calls_per_day
 from tallyhouse.functions import finite
 from tallyhouse.operators.aggregates import sum_by
-from tallyhouse.operators.regression import fit_linear_score
+from tallyhouse.operators.regression import fit_linear_model
 from tallyhouse.workspace import checkpoint
 
 _DISPATCH_FACTS = [
@@ -22,9 +21,11 @@ _DISPATCH_FACTS = [
 ]
 # A value needs about this many rows before the model trusts half of its effect.
 _SHRINKAGE = 5.0
+# The usual relative size of a year's growth, of its change, of a season and of a month's chance.
+_YEARLY_TREND, _YEARLY_BEND, _SEASON, _MONTHLY_NOISE = 0.1, 0.002, 0.1, 0.02
 
 
-def forecast_calls(calls: DataFrame, year: int = REPORT_YEAR, history_years: int = 6) -> DataFrame:
+def forecast_calls(calls: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Each known neighborhood's ``forecast`` for every month of ``year``, next to its ``calls``.
 
     A neighborhood's own months are too noisy to learn from. So trend and seasons are fitted to
@@ -36,13 +37,11 @@ def forecast_calls(calls: DataFrame, year: int = REPORT_YEAR, history_years: int
     days = days.withColumn("month", (F.year("call_day") - year) * 12 + F.month("call_day") - 1)
     months = checkpoint(sum_by(days, ["neighborhood", "month"], "calls", "calls"))
 
-    recent = month.between(-12 * history_years, -1)
-    city = dict(sum_by(months.where(recent), ["month"], "calls").collect())
-    part = F.sum(F.when(recent, F.col("calls")).otherwise(0)) / max(1, sum(city.values()))
+    past = months.where(month < 0)
+    city = dict(sum_by(past, ["month"], "calls").collect())
     outlook = (
-        months.where(month < 0)
-        .groupBy("neighborhood")
-        .agg(part.alias("part"))
+        past.groupBy("neighborhood")
+        .agg((F.sum("calls") / max(1, sum(city.values()))).alias("part"))
         .select("*", F.posexplode(F.lit(_next_year(city))).alias("month", "city_forecast"))
     )
     return outlook.join(months, ["neighborhood", "month"], "left").select(
@@ -54,19 +53,26 @@ def forecast_calls(calls: DataFrame, year: int = REPORT_YEAR, history_years: int
 
 
 def _next_year(history: Mapping[int, int]) -> list[float]:
-    """Months 0 to 11 from the totals of earlier ones: a line times a factor per calendar month."""
+    """Months 0 to 11 from all earlier months that have calls.
+
+    The logarithm of a month's total is a level, a trend and an effect of its calendar month. Trend
+    and seasons start from zero and move as far as the evidence carries them, so a short or thin
+    history gives a nearly flat forecast. Noise grows with age: a stray ancient date tilts nothing.
+    """
     if not history:
         return [0.0] * 12
-    months = np.arange(min(history), 0)
-    totals = np.array([history.get(month, 0) for month in months], dtype=float)
-    if len(months) < 24:
-        return [float(totals[-12:].mean())] * 12
-    # Twelve-month means have no seasons in them, so they show the trend alone.
-    year = np.full(12, 1 / 12)
-    line = np.polyfit(np.convolve(months, year, "valid"), np.convolve(totals, year, "valid"), 1)
-    on_trend = np.bincount(months % 12, np.polyval(line, months).clip(0))
-    seasons = np.bincount(months % 12, totals) / on_trend.clip(1)
-    return (np.polyval(line, np.arange(12)).clip(0) * seasons).tolist()
+
+    def terms(months: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(months)), months / 12, np.eye(12)[months % 12]])
+
+    months, totals = np.array(sorted(history.items())).T
+    age = (months[-1] - months) / 12
+    weighted = terms(months).T / (1 / totals + _MONTHLY_NOISE**2 + (_YEARLY_BEND * age**2) ** 2)
+    prior = np.diag([0, _YEARLY_TREND**-2, *[_SEASON**-2] * 12])
+    effects = np.linalg.solve(weighted @ terms(months) + prior, weighted @ np.log(totals))
+    # After a gap in the records, the trend is not carried through the missing years.
+    ahead = np.arange(12) + (months[-1] // 12 + 1) * 12
+    return np.exp(terms(ahead) @ effects).tolist()
 
 
 def predict_delays(calls: DataFrame, from_year: int = REPORT_YEAR) -> DataFrame:
@@ -81,6 +87,7 @@ def predict_delays(calls: DataFrame, from_year: int = REPORT_YEAR) -> DataFrame:
         .groupBy(*_DISPATCH_FACTS)
         .agg(F.avg(F.log1p("delay")).alias("label"), F.count("*").alias("weight"))
     )
-    score = fit_linear_score(cells, LinearRegression, _DISPATCH_FACTS, shrinkage=_SHRINKAGE)
-    minutes = F.greatest(F.expm1(score), F.lit(0.0)).alias("predicted_delay")
-    return usable.where(call_year() >= from_year).select("row_id", "delay", minutes)
+    model = fit_linear_model(cells, _DISPATCH_FACTS, shrinkage=_SHRINKAGE)
+    later = model.with_score(usable.where(call_year() >= from_year))
+    minutes = F.greatest(F.expm1("score"), F.lit(0.0)).alias("predicted_delay")
+    return later.select("row_id", "delay", minutes)

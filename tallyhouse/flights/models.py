@@ -1,12 +1,11 @@
 """Predict which flights will leave late."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.flights.reports import LEAP_YEAR
 from tallyhouse.functions import floor_to, parse_yearless_time, to_int
-from tallyhouse.operators.regression import fit_linear_score
+from tallyhouse.operators.regression import fit_linear_model
 
 # Delays build up from the first departures of the morning until well after midnight.
 _DAY_STARTS_AT = 5
@@ -34,10 +33,10 @@ def score_late_flights(flights: DataFrame, over: int = 60, from_month: int = 10)
     )
     cells = (
         usable.where(month < from_month)
-        .groupBy(*_FEATURES, F.col("late").cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
+        .groupBy(*_FEATURES)
+        .agg(F.avg(F.col("late").cast("int")).alias("label"), F.count("*").alias("weight"))
     )
-    log_odds = fit_linear_score(cells, LogisticRegression, _FEATURES, shrinkage=_SHRINKAGE)
-    chance = (1 / (1 + F.exp(-log_odds))).alias("probability")
-    later = usable.where(month >= from_month)
+    model = fit_linear_model(cells, _FEATURES, shrinkage=_SHRINKAGE, logistic=True)
+    later = model.with_score(usable.where(month >= from_month), "log_odds")
+    chance = (1 / (1 + F.exp(-F.col("log_odds")))).alias("probability")
     return later.select("flight_date", "origin", "destination", "late", chance)

@@ -1,48 +1,127 @@
-"""Linear models over categorical features, trained on counts rather than on rows."""
+"""Ridge models over categorical features, trained on counts rather than on rows.
+
+Every value of every feature has a coefficient of its own. Spark sums the normal equations, whose
+size depends on the number of values alone, and Newton's method solves them to convergence.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import number_array
-from tallyhouse.operators.aggregates import total_of
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.workspace import checkpoint
 
-_SLOTS = 1 << 13
+# The equations are dense, so features with more values than this need another solver.
+MAX_VALUES = 20_000
+
+_TOLERANCE = 1e-4
+_GIVE_UP_AFTER = 100
+# Keeps the log-odds finite where all labels are alike.
+_INTERCEPT_SHRINKAGE = 1e-3
+
+
+class NotConvergedError(RuntimeError):
+    """Newton's method did not settle."""
+
 
+@dataclass(frozen=True)
+class LinearModel:
+    """The intercept at place 0 of ``effects``, and per feature the place of each of its values."""
 
-def fit_linear_score(
-    cells: DataFrame,
-    learner: type[LinearRegression] | type[LogisticRegression],
-    features: Sequence[str],
-    *,
-    shrinkage: float,
-    iterations: int = 20,
-) -> Column:
-    """Fit a ridge model and return its linear score, as an expression over the same features.
+    places: dict[str, dict[str | None, int]]
+    effects: np.ndarray
 
-    ``cells`` has one row per combination of features, with a ``label`` and a ``weight``, so a pass
-    of the solver does not cost more when more rows stand behind them. Values are hashed into a
-    fixed number of slots, so no vocabulary is collected and unseen values still get a score.
-    ``shrinkage`` pulls the effects of rare values towards zero and fades as the data grows.
-    Without any rows the score is 0.
+    def with_score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add the sum of the intercept and the row's effects. An unseen value has none."""
+        placed = _with_places(rows, self.places)
+        return placed.select(*rows.columns, _score(self.places, self.effects).alias(name))
+
+
+def fit_linear_model(
+    cells: DataFrame, features: Sequence[str], *, shrinkage: float, logistic: bool = False
+) -> LinearModel:
+    """Fit least squares, or with ``logistic`` the log-odds of labels between 0 and 1.
+
+    ``cells`` has one row per combination of features, with its mean ``label`` and a ``weight``, so
+    a pass does not cost more when more rows stand behind them. ``shrinkage`` pulls the effects of
+    rare values towards zero and fades as the data grows. Without any rows the score is 0.
     """
-    terms = [F.hash(F.lit(name), name) for name in features]
-    cells = checkpoint(cells.select(F.array(*terms).alias("terms"), "label", "weight"))
-    rows = total_of(cells, "weight")
-    if not rows:
-        return F.lit(0.0)
-
-    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=_SLOTS).transform(cells)
-    ridge = learner(
-        weightCol="weight", regParam=shrinkage / rows, standardization=False, maxIter=iterations
+    cells = checkpoint(cells)
+    pairs = F.create_map(*(x for name in features for x in (F.lit(name), _as_text(name))))
+    values = cells.select(F.explode(pairs)).distinct().limit(MAX_VALUES + 1).collect()
+    if len(values) > MAX_VALUES:
+        raise ValueError(f"The features have more than {MAX_VALUES} values.")
+    places = {name: {} for name in features}
+    for place, (name, value) in enumerate(values, 1):
+        places[name][value] = place
+    effects = np.zeros(len(values) + 1)
+    if not values:
+        return LinearModel(places, effects)
+
+    placed = checkpoint(_with_places(cells, places))
+    penalties = np.r_[_INTERCEPT_SHRINKAGE * logistic, np.full(len(values), shrinkage)]
+    for _ in range(_GIVE_UP_AFTER):
+        curvature, gradient = _normal_equations(placed, places, effects, logistic)
+        step = np.linalg.solve(curvature + np.diag(penalties), gradient - penalties * effects)
+        effects = effects + step
+        # Least squares is solved exactly by its first step.
+        if not logistic or np.abs(step).max() < _TOLERANCE:
+            return LinearModel(places, effects)
+    raise NotConvergedError(f"The effects still move after {_GIVE_UP_AFTER} steps.")
+
+
+def _normal_equations(
+    cells: DataFrame, features: Sequence[str], effects: np.ndarray, logistic: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The curvature and gradient of the log-likelihood at ``effects``."""
+    score, fitted = _score(features, effects), F.col("fitted")
+    terms = [F.lit(0), *(F.col(_place_of(name)) for name in features)]
+    pairs = [
+        F.struct(row.alias("row"), column.alias("column"))
+        for row, column in combinations_with_replacement(terms, 2)
+    ]
+    sums = (
+        cells.withColumn("fitted", 1 / (1 + F.exp(-score)) if logistic else score)
+        .select(
+            (F.col("weight") * (fitted * (1 - fitted) if logistic else 1.0)).alias("variance"),
+            (F.col("weight") * (F.col("label") - fitted)).alias("residual"),
+            F.inline(F.array(*pairs)),
+        )
+        .groupBy("row", "column")
+        .sum("variance", "residual")
     )
-    model = ridge.fit(vectors)
+    rows, columns, variances, residuals = (part.to_numpy() for part in sums.toArrow().columns)
+    curvature = np.zeros((len(effects), len(effects)))
+    curvature[rows, columns] = curvature[columns, rows] = variances
+    return curvature, np.bincount(rows, residuals * (rows == columns), len(effects))
+
+
+def _with_places(rows: DataFrame, places: dict[str, dict[str | None, int]]) -> DataFrame:
+    for name, known in places.items():
+        listed = {
+            "_value": pa.array(known, pa.string()),
+            _place_of(name): pa.array(known.values(), pa.int32()),
+        }
+        lookup = F.broadcast(rows.sparkSession.createDataFrame(pa.table(listed)))
+        rows = join_null_safe(rows.withColumn("_value", _as_text(name)), lookup, ["_value"], "left")
+    return rows.drop("_value")
+
+
+def _score(features: Sequence[str], effects: np.ndarray) -> Column:
+    listed = number_array(effects.tolist(), "double")
+    own = (F.zeroifnull(F.get(listed, _place_of(name))) for name in features)
+    return sum(own, F.lit(float(effects[0])))
+
+
+def _as_text(feature: str) -> Column:
+    return F.col(feature).cast("string")
+
 
-    effects = number_array(model.coefficients.toArray().tolist(), "double")
-    # For integer terms, HashingTF and the SQL function are the same Murmur3 hash.
-    return sum((effects[F.pmod(F.hash(term), _SLOTS)] for term in terms), F.lit(model.intercept))
+def _place_of(feature: str) -> str:
+    return f"_place_of_{feature}"
