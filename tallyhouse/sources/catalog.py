@@ -5,10 +5,12 @@ import re
 from typing import Any
 
 import pyarrow as pa
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import INT, STRING, record
 from tallyhouse.sources import folders
+from tallyhouse.workspace import materialize
 
 _COLUMN_LISTING = record(ordinal=INT, column_name=STRING, data_type=STRING)
 
@@ -52,15 +54,27 @@ def save_table(
 def recreate_table(df: DataFrame, name: str) -> DataFrame:
     """Drop a managed Parquet table, create it again with the rows of ``df`` and return it.
 
-    ``df`` must not read from the table itself.
+    Rows that come from the table itself are stored elsewhere first.
 
     A session without a lasting metastore forgets its tables but leaves their files, and Spark
     refuses to create a managed table over files. So the table is created empty and then pointed
-    at a sibling folder, where an ordinary overwrite replaces what an earlier session left.
+    at a sibling folder, where an ordinary overwrite replaces what an earlier session left. Files
+    that anything else left under the table's name are not this function's to replace: it refuses.
     """
     spark, table = df.sparkSession, quoted(name)
-    drop_table(spark, name)
-    spark.catalog.createTable(table, source="parquet", schema=df.schema)
+    if spark.catalog.tableExists(table):
+        if not set(df.inputFiles()).isdisjoint(read_table(spark, name).inputFiles()):
+            df = materialize(df)
+        drop_table(spark, name)
+    try:
+        spark.catalog.createTable(table, source="parquet", schema=df.schema)
+    except PySparkException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        raise FileExistsError(
+            f"{error.getMessageParameters()['location']} holds files of a table {name} that the "
+            "catalog no longer knows. Adopt them with register_table, or choose another name."
+        ) from error
     home = f"{location(spark, name)}.rows"
     folders.ensure(spark, home)
     sql(spark, f"ALTER TABLE {table} SET LOCATION :home", home=home)

@@ -34,6 +34,21 @@ def test_recreating_takes_over_the_files_of_a_forgotten_table(spark, tmp_path):
     assert spark.catalog.getTable(f"{database}.calls").tableType == "MANAGED"
 
 
+def test_recreating_refuses_files_that_something_else_left(spark, tmp_path):
+    earlier, later = unique_name("session"), unique_name("session")
+    for database in (earlier, later):
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}'")
+    saved = catalog.save_table(spark.range(3), f"{earlier}.calls")
+    with pytest.raises(FileExistsError, match="register_table"):
+        catalog.recreate_table(spark.range(2), f"{later}.calls")
+    assert saved.count() == 3
+
+
+def test_a_table_can_be_recreated_from_its_own_rows(spark, table_name):
+    stored = catalog.recreate_table(spark.range(9), table_name)
+    assert_rows(catalog.recreate_table(stored.where("id < 2"), table_name), [(0,), (1,)])
+
+
 def test_an_external_table_leaves_its_files_behind(spark, tmp_path, table_name):
     catalog.save_table(spark.range(3), table_name, path=str(tmp_path), mode="overwrite")
     written = folders.data_files(spark, str(tmp_path))
