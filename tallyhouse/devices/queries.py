@@ -79,7 +79,7 @@ IOT_SILENT_PERIODS_SQL = """
 SELECT device_id, timestamp_ms AS last_heard_ms,
        lead(timestamp_ms) OVER (PARTITION BY device_id ORDER BY timestamp_ms) AS heard_again_ms
 FROM iot_devices
-WHERE device_id IS NOT NULL
+WHERE device_id IS NOT NULL AND timestamp_ms >= epoch_ms(TIMESTAMP '1971-01-01')
 QUALIFY heard_again_ms - last_heard_ms > 86400000
 """
 

@@ -11,6 +11,7 @@ from tallyhouse.operators.statistics import high_outliers
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+_START_OF_1971_MS = 365 * 24 * HOUR_MS
 
 
 def co2_by_country(readings: DataFrame) -> DataFrame:
@@ -36,8 +37,12 @@ def co2_outliers(readings: DataFrame, sigmas: float = 3) -> DataFrame:
 
 
 def silent_periods(readings: DataFrame, longer_than_ms: int = 24 * HOUR_MS) -> DataFrame:
-    """The long stretches between two readings of a device in which it sent nothing."""
-    instants = readings.select("device_id", "timestamp_ms", "timestamp_ms")
+    """The long stretches between two readings of a device in which it sent nothing.
+
+    A clock that was reset counts from 0 again, so a time before 1971 is taken as unknown.
+    """
+    timed = readings.where(F.col("timestamp_ms") >= _START_OF_1971_MS)
+    instants = timed.select("device_id", "timestamp_ms", "timestamp_ms")
     instants = instants.toDF("device_id", "since", "last_heard_ms").dropna()
     active = merge_spans(instants, ["device_id"], "since", "last_heard_ms", longer_than_ms, {})
     resumed = F.lead("since").over(Window.partitionBy("device_id").orderBy("since"))

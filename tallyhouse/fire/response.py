@@ -53,14 +53,24 @@ def call_summary(calls: DataFrame) -> DataFrame:
 
 
 def target_compliance(calls: DataFrame, minutes: float = 5.0) -> DataFrame:
-    """Per battalion and year, the urgent calls and the share whose first unit came in time."""
-    area = ["battalion", "call_year"]
+    """Per battalion and year, the urgent calls and the share whose first unit came in time.
+
+    Each call counts once, even if its rows disagree or have gaps. It is urgent if any row says so,
+    and belongs to the year of its earliest readable date and to the battalion of the first unit
+    that names one. Calls without a number, or without a finite delay of 0 or more, are left out.
+    """
+    area, delay = ["battalion", "call_year"], F.when(finite("delay") >= 0, F.col("delay"))
+    arrival = F.when(F.isnotnull("battalion"), F.struct(F.isnull(delay), delay, "battalion"))
     first_arrivals = (
-        calls.where((F.col("final_priority") == URGENT) & (finite("delay") >= 0))
-        .dropna(subset="call_number")
-        .withColumn("call_year", call_year())
-        .groupBy(*area, "call_number")
-        .agg(F.min("delay").alias("first_delay"))
+        calls.dropna(subset="call_number")
+        .groupBy("call_number")
+        .agg(
+            F.bool_or(F.col("final_priority") == URGENT).alias("urgent"),
+            F.min(delay).alias("first_delay"),
+            F.min(call_year()).alias("call_year"),
+            F.min(arrival)["battalion"].alias("battalion"),
+        )
+        .where("urgent AND first_delay IS NOT NULL")
     )
     in_time = (F.col("first_delay") <= minutes).cast("int")
     return first_arrivals.groupBy(*area).agg(

@@ -24,13 +24,8 @@ Totals = Mapping[str, Callable[[ColumnOrName], Column]]
 def with_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add ``value`` of the key's previous row.
-
-    Many rows may share one instant here, so the slices are stretches of the sorted rows.
-    """
-    stretch = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
-    sliced = checkpoint(df.orderBy(*keys, *order).withColumn("_slice", stretch))
-
+    """Add ``value`` of the key's previous row."""
+    sliced = _in_stretches(df, [*keys, *order])
     opens, closes = F.col("_opens"), F.col("_closes")
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     marked = sliced.withColumns(
@@ -45,6 +40,19 @@ def with_previous(
     return marked.where(~opens).unionByName(openers).select(*df.columns, name)
 
 
+def with_earlier_maximum(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add the greatest ``value`` among all earlier rows of the key, which must not be null."""
+    sliced, piece = _in_stretches(df, [*keys, *order]), [*keys, "_slice"]
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    across = F.max(F.max(value)).over(earlier.partitionBy(*keys).orderBy("_slice"))
+    carried = sliced.groupBy(*piece).agg(across.alias("_carried"))
+    within = F.max(value).over(earlier.partitionBy(*piece).orderBy(*order))
+    marked = sliced.withColumn(name, within).join(carried, piece)
+    return marked.select(*df.columns, F.greatest(name, "_carried").alias(name))
+
+
 def merge_runs(
     df: DataFrame,
     keys: Sequence[str],
@@ -97,5 +105,11 @@ def merge_spans(
     return _merge(numbered, [*keys, "_span"], totals).drop("_span")
 
 
+def _in_stretches(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Many rows may share one instant, so these slices are stretches of the sorted rows."""
+    stretch = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
+    return checkpoint(df.orderBy(*order).withColumn("_slice", stretch))
+
+
 def _merge(df: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
     return df.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in totals.items()))

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import parse_wall_clock
 from tallyhouse.operators.aggregates import count_by, sum_by
-from tallyhouse.operators.sequences import with_previous
+from tallyhouse.operators.sequences import with_earlier_maximum, with_previous
 from tallyhouse.trips.reports import ROUTE
 
 
 def relocations(trips: DataFrame) -> DataFrame:
     """How often bikes were left at one station and next ridden from another."""
-    started = parse_wall_clock("starttime").alias("started")
-    rides = trips.select("bikeid", started, "trip_id", *ROUTE)
+    order = ["started", "trip_id", *ROUTE]
+    rides = _rides(trips.withColumn("started", parse_wall_clock("starttime")), order)
     return (
-        _after_previous_ride(rides, "to_station_id", "left_at")
+        with_previous(rides, ["bikeid"], order, "to_station_id", "left_at")
         .where(F.col("left_at") != F.col("from_station_id"))
         .groupBy("left_at", F.col("from_station_id").alias("found_at"))
         .agg(F.count("*").alias("relocations"), F.count_distinct("bikeid").alias("bikes"))
@@ -22,11 +22,15 @@ def relocations(trips: DataFrame) -> DataFrame:
 
 
 def overlapping_rides(trips: DataFrame) -> DataFrame:
-    """Rides that start before their bike's previous ride has ended, which points to bad records."""
-    rides = _timed(trips).select("bikeid", "started", "trip_id", "stopped")
+    """Rides that start before all earlier ones of their bike have ended, a sign of bad records.
+
+    ``overlap_minutes`` runs from the ride's start to the latest end of those earlier rides.
+    """
+    order = ["started", "trip_id", "stopped"]
+    rides = _rides(_timed(trips), order)
     # Unlike timestamp_diff, a subtraction does not pass through the session's time zone.
     overlap = (F.col("free_at") - F.col("started")).cast("interval minute").cast("bigint")
-    chained = _after_previous_ride(rides, "stopped", "free_at")
+    chained = with_earlier_maximum(rides, ["bikeid"], order, "stopped", "free_at")
     return chained.where(overlap > 0).select("bikeid", "trip_id", overlap.alias("overlap_minutes"))
 
 
@@ -64,10 +68,6 @@ def _timed(trips: DataFrame) -> DataFrame:
     )
 
 
-def _after_previous_ride(rides: DataFrame, value: str, name: str) -> DataFrame:
-    """Add a value of the bike's previous ride, in the order of the columns after ``bikeid``.
-
-    Incomplete records are left out, and repeated ones count once.
-    """
-    order = rides.drop("bikeid").columns
-    return with_previous(rides.dropna().distinct(), ["bikeid"], order, value, name)
+def _rides(trips: DataFrame, columns: list[str]) -> DataFrame:
+    """The bike and these columns. Incomplete records are left out, and repeated ones count once."""
+    return trips.select("bikeid", *columns).dropna().distinct()

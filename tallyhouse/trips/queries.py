@@ -96,17 +96,17 @@ def trip_bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
 TRIP_OVERLAPPING_RIDES_SQL = f"""
 WITH rides AS (SELECT DISTINCT bikeid, started, trip_id, stopped FROM ({TIMED_TRIPS_SQL}))
 SELECT bikeid, trip_id,
-       date_diff('minute', started,
-                 lag(stopped) OVER (PARTITION BY bikeid ORDER BY started, trip_id, stopped)
-       ) AS overlap_minutes
+       date_diff('minute', started, max(stopped) OVER earlier) AS overlap_minutes
 FROM rides
 WHERE COLUMNS(*) IS NOT NULL
+WINDOW earlier AS (PARTITION BY bikeid ORDER BY started, trip_id, stopped
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 QUALIFY overlap_minutes > 0
 """
 
 
 def trip_overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides that start before their bike's previous ride has ended."""
+    """The rides that start before all earlier rides of their bike have ended."""
     return fleet.overlapping_rides(load_table(spark, data_dir, "bike_trips"))
 
 

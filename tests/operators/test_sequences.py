@@ -36,6 +36,16 @@ def test_with_previous(frame, events, monkeypatch, many_partitions, slice_bits):
     assert_rows(found, [(*row, last[2] if last[0] == row[0] else None) for last, row in pairs])
 
 
+@pytest.mark.parametrize("slice_bits", [0, 3, 15])
+def test_with_earlier_maximum(frame, events, monkeypatch, many_partitions, slice_bits):
+    monkeypatch.setattr(sequences, "_SLICE_BITS", slice_bits)
+    rows = [(key, time, time + 9 * (value or 0)) for key, time, value in events]
+    df = frame("key int, time bigint, value int", rows[::-1])
+    found = sequences.with_earlier_maximum(df, ["key"], ["time"], "value", "most")
+    earlier = ([value for key, _, value in rows[:n] if key == row[0]] for n, row in enumerate(rows))
+    assert_rows(found, [(*row, max(values, default=None)) for row, values in zip(rows, earlier)])
+
+
 @pytest.mark.parametrize("width", [1, 7, 10_000])
 def test_merge_runs(frame, events, width):
     rows = [row for row in events if row[2] is not None] + [(3, 0, 1), (3, 50, 2)]

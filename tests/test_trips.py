@@ -8,6 +8,11 @@ from tallyhouse.trips import fleet, job, network, reports
 from tests.support import assert_rows, exact_page_rank, rows_of, write_lines
 
 
+def trips_with(frame, columns, rows):
+    """Trips whose other columns are null."""
+    return frame(schemas.BIKE_TRIPS, [dict(zip(columns.split(), row)) for row in rows])
+
+
 def test_all_three_schemas_find_the_same_trips(spark, tmp_path):
     # The bad cells are made up for this test.
     records = [
@@ -57,3 +62,53 @@ def test_station_scores_are_within_a_thousandth_of_the_exact_ones(spark, sample_
     trips = load_table(spark, str(sample_dir), "bike_trips")
     exact = exact_page_rank(rows_of(trips.select(reports.ROUTE).dropna()))
     assert dict(network.station_rank(trips).collect()) == pytest.approx(exact, rel=1e-3)
+
+
+def test_station_names_that_look_like_numbers_stay_apart_under_all_schemas(spark, tmp_path):
+    records = [f"1,,,4,,,,,{name},,Female," for name in ("007", "7")]
+    path = write_lines(tmp_path / "t.csv", [",".join(schemas.BIKE_TRIPS.names), *records, "\t"])
+    found = job.run(spark, path).summary().drop("schema_style")
+    assert_rows(found, [("007", 1, 3), ("7", 1, 3)] * 3)
+
+
+def test_every_ride_inside_one_long_ride_overlaps_it(frame):
+    rides = [
+        (1, 1, "1/1/2015 8:00", "1/1/2015 12:00"),
+        (1, 2, "1/1/2015 9:00", "1/1/2015 9:10"),
+        (1, 3, "1/1/2015 11:30", "1/1/2015 11:40"),
+        (1, 3, "1/1/2015 11:30", "1/1/2015 11:40"),
+        (1, 4, "1/1/2015 12:00", "1/1/2015 12:10"),
+        (1, 5, "1/1/2015 10:00", "pending"),
+        (2, 6, "1/1/2015 9:00", "1/1/2015 9:10"),
+    ]
+    trips = frame("bikeid int, trip_id int, starttime string, stoptime string", rides)
+    assert_rows(fleet.overlapping_rides(trips), [(1, 2, 180), (1, 3, 30)])
+
+
+def test_top_routes_break_ties_by_station_and_average_positive_durations(frame):
+    rides = [("F", 9, 9, 10), ("F", 9, 9, 30), ("F", 9, 9, -1), ("F", 2, 1, 5), ("F", 1, 3, 5)]
+    rides += [("F", 1, 2, 0), (None, 1, 2, None), ("F", None, 2, 5)]
+    trips = trips_with(frame, "gender from_station_id to_station_id tripduration", rides)
+    assert_rows(
+        reports.top_routes(trips, k=2).drop("usertype"),
+        [("F", 1, 9, 9, 3, 20), ("F", 2, 1, 2, 1, None), (None, 1, 1, 2, 1, None)],
+    )
+
+
+def test_each_end_of_a_trip_counts_in_the_balance_on_its_own(frame):
+    rides = [(1, "1/1/2015 23:50", 2, "1/2/2015 0:10")] * 2
+    rides += [(None, "1/3/2015 1:00", 1, "1/3/2015 2:00")]
+    rides += [(2, "1/2/2015 9:00", 1, "2/30/2015 1:00")]
+    trips = trips_with(frame, "from_station_id starttime to_station_id stoptime", rides)
+    first, second, third = (date(2015, 1, day) for day in (1, 2, 3))
+    assert_rows(
+        reports.station_balance(trips),
+        [(1, first, 2, 0, -2), (1, third, 0, 1, -1), (2, second, 1, 2, 1)],
+    )
+
+
+def test_the_directory_takes_the_most_used_name_and_then_the_first(frame):
+    ends = [(1, "pier", 1, "pier"), (1, "Pier", 2, "b"), (2, "B", 3, " "), (None, "x", 3, None)]
+    columns = "from_station_id from_station_name to_station_id to_station_name"
+    directory = reports.station_directory(trips_with(frame, columns, ends))
+    assert_rows(directory, [(1, "pier", 2, 3), (2, "B", 2, 2)])
