@@ -46,6 +46,17 @@ def extract_origin(spark: SparkSession, source: str, target: str, origin: str =
     return write_parquet(read_parquet(spark, source).where(F.col("origin") == origin), target)
 
 
-def write_ranking(flights: DataFrame, path: str) -> DataFrame:
-    """Write the delay ranking to files that follow ``listing_no`` when read in name order."""
-    return write_parquet(delay_ranking(flights), path)
+def write_ranking(flights: DataFrame, path: str, rows_per_folder: int = 10**9) -> DataFrame:
+    """Write the delay ranking to files that follow ``listing_no`` when read in name order.
+
+    A folder is named for the first number of its range, padded with zeros. Spark pads the task
+    number in a file's name to five digits only, so longer ones get folders of their own.
+    """
+    number = F.col("listing_no")
+    digits = F.length(F.format_string("%05d", F.spark_partition_id()))
+    folder = F.format_string("%019d_%02d", number - (number - 1) % rows_per_folder, digits)
+    ranking = delay_ranking(flights).withColumn("listing_from", folder)
+    arranged = ranking.sortWithinPartitions("listing_from", number)
+    writer = arranged.write.options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+    writer.parquet(path, mode="overwrite", partitionBy="listing_from")
+    return read_parquet(flights.sparkSession, path, arranged.schema).drop("listing_from")

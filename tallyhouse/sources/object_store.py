@@ -3,10 +3,14 @@
 The cluster needs the ``hadoop-aws`` package that matches its Hadoop version.
 """
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+NAME_SETTING = "spark.tallyhouse.bucket.name"
+ENDPOINT_SETTING = "spark.tallyhouse.bucket.endpoint"
+
 
 @dataclass(frozen=True)
 class Bucket:
@@ -21,6 +25,18 @@ class Bucket:
         if (self.access_key is None) != (self.secret_key is None):
             raise ValueError("Give both an access key and a secret key, or neither.")
 
+    @classmethod
+    def from_environment(cls, name: str, endpoint: str) -> "Bucket":
+        """Take the keys from the environment, which keeps them off command lines."""
+        keys = map(os.environ.get, ("AWS_ACCESS_KEY_ID", "AWS_SECRET_ACCESS_KEY"))
+        return cls(name, endpoint, *keys)
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Bucket | None":
+        """The bucket that the session's settings name, if they name one."""
+        name = spark.conf.get(NAME_SETTING, None)
+        return cls.from_environment(name, spark.conf.get(ENDPOINT_SETTING)) if name else None
+
     def uri(self, key: str) -> str:
         """The path under which Spark finds a key of this bucket."""
         return f"s3a://{self.name}/{key.lstrip('/')}"

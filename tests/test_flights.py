@@ -84,14 +84,49 @@ def test_ranking_files_follow_the_listing_in_name_order(
 ):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
-    storage.write_ranking(sample_flights, str(tmp_path))
+    storage.write_ranking(sample_flights, str(tmp_path), rows_per_folder=700)
 
     files = sorted(tmp_path.rglob("*.parquet"))
     numbers = [n for path in files for n in pq.read_table(path)["listing_no"].to_pylist()]
-    assert len(files) > 1
+    assert len(files) > len({path.parent for path in files}) > 10
     assert numbers == list(range(1, sample_flights.count() + 1))
 
 
+def test_ranking_files_stay_in_order_beyond_five_digit_task_numbers(
+    sample_flights, tmp_path, many_partitions, monkeypatch
+):
+    """The tasks are numbered as if 99,996 others came before them."""
+    task, earlier = F.spark_partition_id(), 99_996
+    monkeypatch.setattr(F, "spark_partition_id", lambda: task + earlier)
+    storage.write_ranking(sample_flights, str(tmp_path))
+
+    def name_at_scale(path):
+        return f"{path.parent}/part-{int(path.name.split('-')[1]) + earlier}-"
+
+    files = sorted(tmp_path.rglob("*.parquet"), key=name_at_scale)
+    firsts = [pq.read_table(path)["listing_no"][0].as_py() for path in files]
+    assert len(firsts) > 4 and firsts == sorted(firsts)
+
+
+def test_the_scorecard_weighs_each_flight_alike_and_names_the_first_worst(frame):
+    rows = [("0202", 121, "A", "B"), ("0101", 121, "A", "B"), (None, 121, "A", "B")]
+    rows += [("0001", 120, "A", "B"), (None, -3, "A", "C"), ("0101", None, "A", "C")]
+    flights = frame("flight_date string, delay int, origin string, destination string", rows)
+    assert_rows(
+        reports.route_scorecard(flights),
+        [("A", "B", 4, 120.75, 121, 0.75, "0101", 96), ("A", "C", 1, -3, -3, 0, None, 96)],
+    )
+
+
+def test_every_flight_falls_in_one_cell_of_the_class_matrix(frame):
+    rows = [("02290000", delay) for delay in (-1, 0, 1, 60, 61, 120, 121, 360, 361, None)]
+    flights = frame(schemas.FLIGHTS, [*rows, ("02292460", 0), ("2290000", 0)])
+    assert_rows(
+        reports.delay_class_matrix(flights),
+        [(None, 2, 1, 1, 2, 2, 2, 1, 1), (None, None, 0, 2, 0, 0, 0, 0, 0)],
+    )
+
+
 def test_delay_quantiles_are_exact(frame):
     quantiles = reports.delay_quantiles(on_one_route(frame, [*range(-99, 101), None]))
     assert_rows(quantiles, [("SFO", 200, 0, 80, 98)])
