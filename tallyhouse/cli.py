@@ -1,6 +1,5 @@
 """Run a batch job, a streaming job or a named query."""
 
-import os
 from argparse import SUPPRESS, ArgumentParser
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
@@ -12,11 +11,13 @@ from pyspark.sql.types import StructType
 from tallyhouse import schemas
 from tallyhouse.candy import job as candy_job
 from tallyhouse.candy import streams as candy_streams
+from tallyhouse.devices import archive as device_archive
 from tallyhouse.devices import job as device_job
 from tallyhouse.devices import streams as device_streams
 from tallyhouse.employees import job as employee_job
-from tallyhouse.employees.exports import snapshot
-from tallyhouse.fire import archive, intake
+from tallyhouse.employees.exports import read_whole, snapshot
+from tallyhouse.employees.history import store_timeline
+from tallyhouse.fire import archive, intake, star, typed
 from tallyhouse.fire import job as fire_job
 from tallyhouse.fire import streams as fire_streams
 from tallyhouse.flights import job as flight_job
@@ -32,6 +33,7 @@ from tallyhouse.sources.object_store import Bucket
 from tallyhouse.streaming.feeds import Feed
 from tallyhouse.trips import job as trip_job
 from tallyhouse.trips import streams as trip_streams
+from tallyhouse.workspace import materialize
 
 STREAMS = {
     "candy-totals": candy_streams.maintain_totals,
@@ -47,7 +49,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "csv_path": {"help": "a headed CSV file, or a folder of them"},
     "json_path": {"help": "a JSON-lines file, or a folder of them"},
     "parquet_path": {"help": "the Parquet folder to replace"},
-    "archive_path": {"help": "the folder of the yearly archive of calls"},
+    "archive_path": {"help": "the folder of the archive"},
     "output": {"help": "the folder to write to"},
     "landing": {"help": "the folder in which new files appear"},
     "data_dir": {"help": "the folder that holds <table>.parquet"},
@@ -71,6 +73,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes in"},
     "--poll-every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--state-partitions": {"type": int, "help": "fixed by the first run"},
+    "--table-buckets": {"type": int, "help": "folders of a per-device table; fixed likewise"},
+    "--target-bytes": {"type": int, "help": "the size of file to aim for"},
     "--save-to": {"help": "replace this Parquet folder with the result"},
     "--explain": {"action": "store_true", "help": "summarize the plan of the last step"},
 }
@@ -111,7 +115,20 @@ def _parser() -> ArgumentParser:
     add("fire-archive", _fire_archive, "store calls by year", "csv_path archive_path --multiline")
     add("fire-reload", _fire_reload, "rid one archived year of repeats", "archive_path --year")
     add("fire-merge", _fire_merge, "merge calls into the archive", "csv_path archive_path output")
+    add(
+        "fire-typed",
+        _fire_typed,
+        "store calls with real dates and times, and answer the yearly questions",
+        "csv_path --table --year --city --multiline",
+    )
+    add("fire-star", _fire_star, "store calls as a star schema", "csv_path output --multiline")
     add("devices", device_job.run, "report on device health", "json_path --below --time-field")
+    add(
+        "device-compact",
+        device_archive.compact,
+        "merge the small files of a daily archive of readings",
+        "archive_path --target-bytes",
+    )
     add(
         "flights",
         flight_job.run,
@@ -131,11 +148,13 @@ def _parser() -> ArgumentParser:
         "copy a table of the employee database to Parquet",
         "url source_table parquet_path --connector-class",
     )
+    add("timeline", _timeline, "merge pay and title histories", "url --table --connector-class")
     add(
         "stream",
         _stream,
         "keep a table up to date as files land",
-        "stream landing output --file-format --files-per-batch --poll-every --state-partitions",
+        "stream landing output --file-format --files-per-batch --poll-every --state-partitions"
+        " --table-buckets",
     )
     add("query", _query, "run a named query", "query data_dir --save-to --explain")
     commands.add_parser("list", help="list the named queries")
@@ -166,11 +185,22 @@ def _fire_merge(spark: SparkSession, csv_path: str, archive_path: str, output: s
     return count_by(archive.merge_delivery(stored, lines, f"{output}/set_aside"), "outcome")
 
 
+def _fire_typed(
+    spark: SparkSession, csv_path: str, multiline: bool = False, **options: Any
+) -> typed.TypedCalls:
+    return typed.run(read_csv(spark, csv_path, schemas.FIRE_CALLS, multiline=multiline), **options)
+
+
+def _fire_star(
+    spark: SparkSession, csv_path: str, output: str, multiline: bool = False
+) -> star.CallStar:
+    calls = read_csv(spark, csv_path, schemas.FIRE_CALLS, multiline=multiline)
+    return star.build_star(materialize(calls), output)
+
+
 def _lake(spark: SparkSession, bucket: Sequence[str] = (), **options: Any) -> DataFrame:
-    if bucket:
-        keys = map(os.environ.get, ("AWS_ACCESS_KEY_ID", "AWS_SECRET_ACCESS_KEY"))
-        options["bucket"] = Bucket(*bucket, *keys)
-    return lake.run(spark, **options).summary()
+    chosen = Bucket.from_environment(*bucket) if bucket else Bucket.of_session(spark)
+    return lake.run(spark, bucket=chosen, **options).summary()
 
 
 def _employees(
@@ -186,6 +216,14 @@ def _snapshot(
     return snapshot(spark, Database.from_environment(url, **settings), source_table, parquet_path)
 
 
+def _timeline(
+    spark: SparkSession, url: str, connector_class: str | None = None, **options: Any
+) -> DataFrame:
+    database = Database.from_environment(url, connector_class=connector_class)
+    histories = (materialize(read_whole(spark, database, name)) for name in ("salaries", "titles"))
+    return store_timeline(*histories, **options)
+
+
 def _stream(spark: SparkSession, stream: str, **feed: Any) -> DataFrame:
     return STREAMS[stream](spark, Feed(**feed))
 

@@ -12,6 +12,7 @@ from tallyhouse.employees.reports import REPORT_TITLE
 from tallyhouse.functions import classify, is_open_ended
 from tallyhouse.operators.periods import each_year, value_in_force
 from tallyhouse.operators.relational import stack
+from tallyhouse.sources import catalog
 
 _PERSON_AND_DAY = ["emp_no", "from_date"]
 
@@ -41,6 +42,33 @@ def salary_by_title(employees: DataFrame, salaries: DataFrame, titles: DataFrame
     )
 
 
+def timeline(salaries: DataFrame, titles: DataFrame) -> DataFrame:
+    """Both histories as one: a row per person and longest run of days with one salary and title.
+
+    On each day the period with the latest start counts, so an older one applies again once a newer
+    one has ended. Either value is null where none is in force, and days with neither give no row.
+    """
+    periods = salaries.drop("salary").unionByName(titles.drop("title"))
+    turns = periods.select("emp_no", F.explode(F.array("from_date", "to_date")).alias("from_date"))
+    states = turns.dropna().distinct()
+    for history, value in ((salaries, "salary"), (titles, "title")):
+        states = value_in_force(states, history, "emp_no", "from_date", value)
+
+    state = F.struct("salary", "title")
+    return (
+        states.withColumn("same", state.eqNullSafe(F.lag(state).over(_career())))
+        .where("NOT same")
+        .withColumn("to_date", F.lead("from_date").over(_career()))
+        .dropna(how="all", subset=["salary", "title"])
+        .select(*_PERSON_AND_DAY, "to_date", "salary", "title")
+    )
+
+
+def store_timeline(salaries: DataFrame, titles: DataFrame, table: str = "timeline") -> DataFrame:
+    """Replace a catalog table by the merged history, and return the table."""
+    return catalog.recreate_table(timeline(salaries, titles), table)
+
+
 def payroll_by_year(salaries: DataFrame) -> DataFrame:
     """Headcount and payroll on 31 December, for all years from the first salary to the latest."""
     span = salaries.agg(F.year(F.min("from_date")), F.year(F.max("from_date"))).first()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.employees import history, reports
 from tallyhouse.sources.files import load_table
+from tallyhouse.workspace import new_database
 
 
 def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -64,6 +65,41 @@ def salary_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.salary_by_title(*_tables(spark, data_dir))
 
 
+EMPLOYEE_TIMELINE_SQL = """
+WITH turns AS (
+    SELECT DISTINCT emp_no, unnest([from_date, to_date]) AS turn
+    FROM (FROM salaries UNION ALL BY NAME FROM titles)
+),
+states AS (
+    SELECT emp_no, turn,
+           (SELECT salary FROM salaries s
+            WHERE s.emp_no = d.emp_no AND from_date <= turn AND turn < to_date
+            ORDER BY from_date DESC LIMIT 1) AS salary,
+           (SELECT title FROM titles t
+            WHERE t.emp_no = d.emp_no AND from_date <= turn AND turn < to_date
+            ORDER BY from_date DESC, title LIMIT 1) AS title
+    FROM turns d
+    WHERE turn IS NOT NULL
+),
+changes AS (
+    SELECT * FROM states
+    WINDOW career AS (PARTITION BY emp_no ORDER BY turn)
+    QUALIFY salary IS DISTINCT FROM lag(salary) OVER career
+         OR title IS DISTINCT FROM lag(title) OVER career
+)
+SELECT emp_no, turn AS from_date, lead(turn) OVER (PARTITION BY emp_no ORDER BY turn) AS to_date,
+       salary, title
+FROM changes
+QUALIFY salary IS NOT NULL OR title IS NOT NULL
+"""
+
+
+def employee_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's pay and title on any day, stored as one history without overlaps."""
+    _, salaries, titles = _tables(spark, data_dir)
+    return history.store_timeline(salaries, titles, f"{new_database(spark, 'staff')}.timeline")
+
+
 SALARY_RAISES_SQL = """
 SELECT emp_no, later.from_date, later.salary, earlier.salary AS previous_salary,
        later.salary::BIGINT - earlier.salary AS raise_amount,

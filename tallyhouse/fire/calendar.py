@@ -1,9 +1,10 @@
-"""The day of a call. ``call_date`` is text; only a real date written MM/dd/yyyy counts."""
+"""The day of a call. ``call_date`` is a date, or text that counts if it is a real MM/dd/yyyy."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyhouse.functions import parse_date
 from tallyhouse.operators.aggregates import count_by
@@ -22,11 +23,16 @@ def call_year() -> Column:
 
 
 def in_year(calls: DataFrame, year: int) -> DataFrame:
-    """The calls of one calendar year.
+    """The calls of one calendar year. Of an archive, only that year's folder is read.
 
     Listing the year's days needs no parsing, and gives a filter that Parquet can apply itself.
     """
-    days = range(date(year, 1, 1).toordinal(), date(year, 12, 31).toordinal() + 1)
+    if "call_year" in calls.columns:
+        calls = calls.where(F.col("call_year") == year)
+    first, last = date(year, 1, 1), date(year, 12, 31)
+    if not isinstance(calls.select("call_date").schema[0].dataType, StringType):
+        return calls.where(call_day().between(first, last))
+    days = range(first.toordinal(), last.toordinal() + 1)
     spellings = ", ".join(f"'{date.fromordinal(day):%m/%d}/{year:04d}'" for day in days)
     return calls.where(f"call_date IN ({spellings})")
 

@@ -47,12 +47,19 @@ def run(
     delivered = read_csv(spark, csv_path, schemas.FIRE_CALLS, multiline=multiline)
     calls = write_parquet(delivered, parquet_path)
     answers = {
+        **yearly_answers(calls, year, city),
+        "zips": volumes.by_neighborhood_zip(calls),
+        "busiest": volumes.top_neighborhoods(calls, table),
+    }
+    return FireAnswers(calls.schema, answers)
+
+
+def yearly_answers(calls: DataFrame, year: int, city: str) -> dict[str, DataFrame]:
+    """One year's call types, months, weeks, neighborhoods of a city and response times."""
+    return {
         "types": volumes.by_type(calls, year),
         "months": volumes.by_month(calls, year),
         "weeks": volumes.by_week(calls, year),
         "city": volumes.by_neighborhood(calls, year, city),
         "response": response.mean_times(calls, year),
-        "zips": volumes.by_neighborhood_zip(calls),
-        "busiest": volumes.top_neighborhoods(calls, table),
     }
-    return FireAnswers(calls.schema, answers)

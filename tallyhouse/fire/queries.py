@@ -1,9 +1,11 @@
 """Named queries over the fire calls, each with the DuckDB statement that it must agree with."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.fire import archive, intake, models, response, volumes
+from tallyhouse.fire import archive, intake, models, response, star, typed, volumes
 from tallyhouse.functions.queries import CALL_DAY_SQL, DATED_CALLS_SQL
 from tallyhouse.operators.aggregates import count_copies
 from tallyhouse.operators.profiling import profile_columns
@@ -169,6 +171,37 @@ def fire_yearly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.year_summary(stored)
 
 
+TYPED_CALLS_SQL = rf"""
+SELECT row_id, call_day AS call_date,
+       {CALL_DAY_SQL.replace("call_date", "watch_date")} AS watch_date,
+       CASE WHEN regexp_full_match(
+                available_dt_tm, '\d\d/\d\d/\d{{4}} (0[1-9]|1[0-2]):\d\d:\d\d [AP]M')
+            THEN try_strptime(available_dt_tm, '%m/%d/%Y %I:%M:%S %p') END AS available_dt_tm,
+       year(call_day)::INT AS call_year, month(call_day)::INT AS call_month,
+       week(call_day)::INT AS call_week
+FROM ({DATED_CALLS_SQL})
+"""
+
+
+def fire_typed_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call's dates and time, as read back from a table that stores them with real types."""
+    table = f"{new_database(spark, 'fire')}.typed_calls"
+    return typed.run(_calls(spark, data_dir), table=table).calendar()
+
+
+# The keys are free, so the statement has the other columns.
+REBUILT_CALLS_SQL = f"""
+SELECT row_id, delay, {", ".join(chain(*star.DIMENSIONS.values()))} FROM fire_calls
+"""
+
+
+def fire_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call with its three keys, rebuilt from a fact table and its stored dimensions."""
+    rows = star.build_star(_calls(spark, data_dir), new_folder(spark, "fire_star")).rebuilt()
+    keys = (f"{name}_key" for name in star.DIMENSIONS)
+    return rows.select("row_id", "delay", *keys, *chain(*star.DIMENSIONS.values()))
+
+
 FIRE_CALLS_DISTINCT_SQL = "SELECT *, count(*) AS copies FROM fire_calls GROUP BY ALL"
 
 
@@ -258,11 +291,17 @@ def fire_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIRE_RESPONSE_COMPLIANCE_SQL = f"""
-WITH urgent AS (
-    SELECT battalion, year(call_day)::INT AS call_year, call_number, bool_or(delay <= 5) AS in_time
+WITH units AS (
+    SELECT *, CASE WHEN isfinite(delay) AND delay >= 0 THEN delay END AS minutes
     FROM ({DATED_CALLS_SQL})
-    WHERE final_priority = 3 AND call_number IS NOT NULL AND isfinite(delay) AND delay >= 0
-    GROUP BY ALL
+    WHERE call_number IS NOT NULL
+),
+urgent AS (
+    SELECT any_value(battalion ORDER BY minutes NULLS LAST, battalion) AS battalion,
+           year(min(call_day))::INT AS call_year, bool_or(minutes <= 5) AS in_time
+    FROM units
+    GROUP BY call_number
+    HAVING bool_or(final_priority = 3) AND count(minutes) > 0
 )
 SELECT battalion, call_year, count(*) AS urgent_calls, avg(in_time::INT) AS in_time_share
 FROM urgent

@@ -7,6 +7,7 @@ from pyspark.sql.functions import month, substring, weekofyear, year
 
 from tallyhouse.functions.dates import (
     parse_date,
+    parse_twelve_hour_time,
     parse_wall_clock,
     parse_yearless_date,
     parse_yearless_time,
@@ -23,6 +24,7 @@ __all__ = [
     "month",
     "not_nan",
     "parse_date",
+    "parse_twelve_hour_time",
     "parse_wall_clock",
     "parse_yearless_date",
     "parse_yearless_time",

@@ -15,16 +15,31 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 # What each supported field of a date format looks like. There is no year 0.
 _DATE_FIELDS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "dd": r"\d\d"}
 _WALL_CLOCK = r"\A\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d\z"
+_TWELVE_HOURS = r"\A\d\d/\d\d/(?!0000)\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 
 
 def parse_date(column: ColumnOrName, fmt: str = "MM/dd/yyyy") -> Column:
-    """A zero-padded date. ``fmt`` arranges ``yyyy``, ``MM`` and ``dd`` with any separators."""
+    """A zero-padded date. ``fmt`` arranges ``yyyy``, ``MM`` and ``dd`` with any separators.
+
+    A column that is already a date or a time gives its date.
+    """
     if sorted(re.findall(r"y+|M+|d+|[A-Za-z]", fmt)) != sorted(_DATE_FIELDS):
         raise ValueError(f"A date format needs yyyy, MM and dd once each, and no more: {fmt!r}")
-    text = as_column(column)
+    text = as_column(column).cast("string")
     layout = re.sub("|".join(_DATE_FIELDS), lambda field: _DATE_FIELDS[field[0]], re.escape(fmt))
     parts = [text.substr(fmt.index(field) + 1, len(field)) for field in _DATE_FIELDS]
-    return F.when(text.rlike(rf"\A{layout}\z"), F.concat_ws("-", *parts).try_cast("date"))
+    iso = F.when(text.rlike(rf"\A{layout}\z"), F.concat_ws("-", *parts))
+    return _typed_or_parsed(as_column(column), iso, "date")
+
+
+def parse_twelve_hour_time(column: ColumnOrName) -> Column:
+    """A zero-padded time written ``MM/dd/yyyy hh:mm:ss AM``, or one that is already typed."""
+    text = as_column(column).cast("string")
+    hour = text.substr(12, 2).try_cast("int") % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
+    day = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
+    time = F.concat(hour.cast("string"), text.substr(14, 6))
+    iso = F.when(text.rlike(_TWELVE_HOURS), F.concat_ws(" ", day, time))
+    return _typed_or_parsed(as_column(column), iso, "timestamp_ntz")
 
 
 def parse_wall_clock(column: ColumnOrName) -> Column:
@@ -49,3 +64,9 @@ def parse_yearless_time(column: ColumnOrName, year: int = 1970) -> Column:
 def parse_yearless_date(column: ColumnOrName, year: int = 1970) -> Column:
     """The day of :func:`parse_yearless_time`."""
     return parse_yearless_time(column, year).cast("date")
+
+
+def _typed_or_parsed(value: Column, iso: Column, kind: str) -> Column:
+    """The type is a constant, so the optimizer keeps only the branch that applies."""
+    is_typed = F.typeof(value).isin("date", "timestamp", "timestamp_ntz")
+    return F.when(is_typed, value.try_cast(kind)).otherwise(iso.try_cast(kind))

@@ -3,8 +3,9 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tallyhouse.plans.inspection import summarize
 from tallyhouse.sources.embedded import embedded_database
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.workspace import new_database
@@ -89,3 +90,22 @@ def settings(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 def many_partitions(settings: Callable[[str, str], None]) -> None:
     """Keep Spark from folding tiny shuffles into one task, so that partition edges are tested."""
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def hazards(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[DataFrame], list]:
+    """The hazards in a result's plan, and in every plan written or checkpointed before it."""
+    earlier = []
+
+    def watch(owner: type, method: str, frame_at: int) -> None:
+        original = getattr(owner, method)
+
+        def watched(*arguments, **options):
+            earlier.extend(summarize(arguments[frame_at]).hazards)
+            return original(*arguments, **options)
+
+        monkeypatch.setattr(owner, method, watched)
+
+    watch(DataFrameWriter, "__init__", 1)
+    watch(type(spark.range(0)), "checkpoint", 0)
+    return lambda result: earlier + summarize(result).hazards

@@ -17,7 +17,7 @@ from tallyhouse import schemas
 
 Rows = Iterable[Sequence | Mapping]
 
-_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def arrow_table(schema: StructType, rows: Rows) -> pa.Table:

@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from tallyhouse import cli, schemas
+from tallyhouse.devices import archive
 from tallyhouse.sources.jdbc import count_rows, read_jdbc, write_jdbc
 from tests.support import assert_rows, write_lines
 
@@ -89,6 +90,7 @@ def test_snapshot_copies_a_table(run, spark, database, tmp_path):
         ("fire", ["--year", 2017, "--city", "SF", "--multiline"], "answers / busiest"),
         ("flights", ["--year", 2016], "files / extract"),
         ("lake", [], "curated"),
+        ("fire-star", [], "dimensions / place"),
     ],
 )
 def test_storing_jobs_take_their_options(run, tmp_path, job, options, shown):
@@ -96,6 +98,23 @@ def test_storing_jobs_take_their_options(run, tmp_path, job, options, shown):
     assert shown in run(job, path, tmp_path / "out", *options)
 
 
+def test_calls_can_be_retyped(run, tmp_path, table_name):
+    path = write_lines(tmp_path / "in.csv", ["header", "1,,,,01/02/2018"])
+    assert "2018-01-02" in run("fire-typed", path, "--table", table_name)
+
+
+def test_an_archive_of_readings_can_be_compacted(run, frame, tmp_path):
+    archive.load(frame(schemas.IOT_DEVICES, [{"timestamp_ms": 0}]), str(tmp_path))
+    assert "1970-01-01" in run("device-compact", tmp_path, "--target-bytes", 1000)
+
+
+def test_histories_can_be_merged(run, frame, database, table_name):
+    salaries = frame(schemas.SALARIES, [(1, 941, date(2001, 1, 1), date.max)])
+    write_jdbc(salaries, database, "salaries")
+    write_jdbc(frame(schemas.TITLES, []), database, "titles")
+    assert "941" in run("timeline", database.url, "--table", table_name)
+
+
 def test_json_readings_feed_the_batch_job_and_a_stream(run, tmp_path):
     reading = dict.fromkeys(schemas.IOT_DEVICES.names) | {"timestamp_ms": 1, "c02_level": 941}
     landing = tmp_path / "landing"

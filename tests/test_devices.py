@@ -1,11 +1,12 @@
 import json
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.devices import battery, job, reports, sites
+from tallyhouse.devices import archive, battery, job, reports, sites
 from tallyhouse.sources.files import load_table
 from tallyhouse.sources.records import MissingFieldsError
 from tests.support import assert_rows, rows_of, write_lines
@@ -72,3 +73,36 @@ def test_every_cluster_is_used_even_if_one_spike_dwarfs_the_rest(frame, levels):
     readings = frame("temp int, humidity int, c02_level int", [(20, 50, n) for n in levels])
     labels = {row.cluster for row in sites.sensor_clusters(readings).collect()}
     assert labels == set(range(min(4, len(levels))))
+
+
+def test_a_silence_is_over_a_day_and_a_reset_clock_is_none(frame):
+    start = 17_000 * DAY
+    times = [0, 5000, None, start, start, start + DAY, start + 2 * DAY + 1]
+    readings = [*((1, time) for time in times), (2, 0), (2, start), (None, start + 9 * DAY)]
+    silences = reports.silent_periods(frame("device_id bigint, timestamp_ms bigint", readings))
+    assert_rows(silences, [(1, start + DAY, start + 2 * DAY + 1)])
+
+
+def test_compaction_merges_scattered_days_and_leaves_compact_ones_alone(spark, frame, tmp_path):
+    path, loads = str(tmp_path), [[0, DAY, -1], [DAY - 1, None], [0, 2**62]]
+    for times in loads:
+        rows = [{"timestamp_ms": time, "device_id": 7, "c02_level": 2} for time in times]
+        archive.load(frame(schemas.IOT_DEVICES, rows), path)
+    compact_day = set(tmp_path.glob("reading_day=1970-01-02/*"))
+    stored = rows_of(spark.read.parquet(path))
+
+    for before in (3, 1):
+        scattered = [(day, 3, 1, 6, before, 1) for day in (date(1970, 1, 1), None)]
+        assert_rows(archive.compact(spark, path), [*scattered, (date(1970, 1, 2), 1, 1, 2, 1, 1)])
+        assert_rows(spark.read.parquet(path), stored)
+    assert set(tmp_path.glob("reading_day=1970-01-02/*")) == compact_day
+
+
+def test_a_large_day_of_identical_readings_gets_several_files(spark, frame, tmp_path):
+    for _ in range(6):
+        archive.load(frame(schemas.IOT_DEVICES, [{"timestamp_ms": 0}] * 100), str(tmp_path))
+    size = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    days = archive.compact(spark, str(tmp_path), target_bytes=size // 3 + 1)
+    assert_rows(days.select("readings", "files_before", "files_after"), [(600, 6, 3)])
+    with pytest.raises(FileNotFoundError):
+        archive.compact(spark, str(tmp_path / "absent"))

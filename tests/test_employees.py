@@ -1,9 +1,11 @@
 from datetime import date
 
+import pytest
+
 from tallyhouse import schemas
 from tallyhouse.employees import exports, history, reports
 from tallyhouse.sources.jdbc import write_jdbc
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 OPEN_END = date(9999, 1, 1)
 
@@ -67,3 +69,107 @@ def test_title_status_reports_its_counts(spark, frame, database):
     other = (2, "Chiefs aide", new_year(2001), OPEN_END)
     write_jdbc(frame(schemas.TITLES, [*titles, other]), database, "titles")
     assert exports.title_status(spark, database, "Chief's aide").counts == {"current": 1, "left": 2}
+
+
+def spells(frame, *rows):
+    """Titles given as person, title, first year and end year."""
+    dated = [(*key, new_year(start), end and new_year(end)) for *key, start, end in rows]
+    return frame(schemas.TITLES, dated)
+
+
+def pay(frame, *rows):
+    """Salaries given as person, salary, first year and end year."""
+    return frame(schemas.SALARIES, [(*row[:2], *map(new_year, row[2:])) for row in rows])
+
+
+def test_the_timeline_merges_equal_days_resumes_older_periods_and_skips_gaps(frame, table_name):
+    salaries = pay(frame, (1, 10, 2001, 2006), (1, 10, 2002, 2003), (1, 20, 2004, 2005))
+    titles = spells(
+        frame,
+        (1, "b", 2003, 2007),
+        (1, "B", 2003, 2004),
+        (1, "b", 2008, 9999),
+        (1, "Never", 2009, None),
+        (2, "Alone", 2001, 2002),
+        (3, "Backwards", 2002, 2001),
+    )
+    runs = [(1, 2001, 2003, 10, None), (1, 2003, 2004, 10, "B"), (1, 2004, 2005, 20, "b")]
+    runs += [(1, 2005, 2006, 10, "b"), (1, 2006, 2007, None, "b"), (1, 2008, 9999, None, "b")]
+    runs += [(2, 2001, 2002, None, "Alone")]
+    for _ in range(2):
+        stored = history.store_timeline(salaries, titles, table_name)
+    assert_rows(stored, [(run[0], *map(new_year, run[1:3]), *run[3:]) for run in runs])
+
+
+def test_raises_follow_the_start_dates_and_keep_cuts_and_zeros(frame):
+    salaries = (1, 0, 2001, 9999), (1, 8, 2002, 2001), (1, 6, 2009, 2010), (2, 5, 2001, 2002)
+    assert_rows(
+        history.salary_raises(pay(frame, *salaries)),
+        [(1, new_year(2002), 8, 0, 8, None), (1, new_year(2009), 6, 8, -2, -0.25)],
+    )
+
+
+@pytest.fixture
+def careers(frame):
+    return spells(
+        frame,
+        (1, "Clerk", 2001, 2002),
+        (1, "Aide", 2001, 2002),
+        (1, "b", 2002, 9999),
+        (1, "B", 2002, 2003),
+        (2, "Clerk", 2001, None),
+        (2, "B", 2003, 2004),
+        (2, "Clerk", 2005, 2999),
+        (3, "Clerk", 2001, 9999),
+    )
+
+
+def test_a_leavers_next_title_starts_strictly_later(careers):
+    assert_rows(
+        history.leaver_next_title(careers, "Clerk"),
+        [("B", True, 1, 1), ("B", False, 1, 1), (None, False, 1, 1)],
+    )
+
+
+def test_transitions_lead_to_the_first_title_of_the_next_start_day(careers):
+    assert_rows(
+        history.title_transitions(careers),
+        [("Clerk", "B", 2, 547.5), ("Aide", "B", 1, 365), ("B", "Clerk", 1, 731)],
+    )
+
+
+def test_pay_bands_are_salaries_that_someone_has(frame):
+    roster = [("Clerk", salary) for salary in (40, 10, 30, 20, None)] + [("Chief", 7), (None, 1)]
+    bands = reports.pay_bands(frame("title string, salary int", roster))
+    assert_rows(bands, [("Clerk", 4, 10, 20, 30), ("Chief", 1, 7, 7, 7)])
+
+
+def test_the_audit_names_the_first_fault_of_each_period(frame):
+    periods = [(2001, 2002), (2002, 2003), (2004, 9999), (2005, 2005), (2006, 2007)]
+    faults = history.audit(
+        frame(schemas.EMPLOYEES, [person(1)]),
+        pay(frame, *((1, 5, *period) for period in periods)),
+        spells(frame, (1, "a", 2001, None), (1, "b", 2001, 9999), (2, "a", 2001, None)),
+    )
+    assert_rows(
+        faults.selectExpr("source", "emp_no", "year(from_date)", "year(next_from_date)", "fault"),
+        [
+            ("salaries", 1, 2002, 2004, "gap"),
+            ("salaries", 1, 2004, 2005, "overlap"),
+            ("salaries", 1, 2005, 2006, "empty_period"),
+            ("titles", 1, 2001, None, "no_end"),
+            ("titles", 2, 2001, None, "unknown_employee"),
+        ],
+    )
+
+
+def test_the_database_counts_and_ranks_as_spark_does(spark, frame, database, tmp_path):
+    people = frame(schemas.EMPLOYEES, [person(1), person(2)])
+    tied = (2, 9, 2001, 2002), (1, 9, 2002, 2003), (1, 9, 2001, 2002)
+    salaries = pay(frame, *tied, (3, 1, 2001, 2002))
+    write_jdbc(people, database, "employees")
+    write_jdbc(salaries, database, "salaries")
+    for counted in (exports.headcount(spark, database), reports.headcount(people)):
+        assert rows_of(counted) == [(2,)]
+    for exported in exports.export_top_salaries(spark, database, str(tmp_path), k=2).values():
+        assert_rows(exported, rows_of(reports.top_salaries(salaries, k=2)))

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.fire import archive, intake, job, models, response, volumes
+from tallyhouse.fire import archive, intake, job, models, response, star, typed, volumes
 from tallyhouse.fire.calendar import call_day, call_year
+from tallyhouse.operators import joins
+from tallyhouse.plans.inspection import summarize
 from tallyhouse.sources.files import load_table
 from tests.support import assert_rows, rows_of, write_lines
 
@@ -152,3 +154,127 @@ def test_delay_model_ignores_later_delays_and_copes_with_unseen_values(frame):
     later = [{"call_date": "01/01/2018", "unit_type": u, "delay": 99.0} for u in ("NEW", None)]
     scored = models.predict_delays(frame(schemas.FIRE_CALLS, earlier + later))
     assert_rows(scored, [(None, 99.0, 4.0)] * 2)
+
+
+def test_a_merge_adds_files_to_a_year_that_loses_no_row(frame, tmp_path):
+    rows = [{"row_id": "old", "call_date": "01/01/2016"}]
+    stored = archive.create_archive(frame(schemas.FIRE_CALLS, rows), str(tmp_path / "archive"))
+    before = set(stored.read().inputFiles())
+    lines = delivery(frame, a=[line(row_id="new", call_number=3, call_date="02/01/2016")])
+    archive.merge_delivery(stored, lines, str(tmp_path / "aside"))
+    assert before < set(stored.read().inputFiles())
+    assert_rows(stored.read().select("row_id"), [("old",), ("new",)])
+
+
+def test_a_report_over_the_archive_reads_one_year(frame, tmp_path):
+    rows = [{"call_date": day} for day in ("01/01/2017", "05/01/2018")]
+    stored = archive.create_archive(frame(schemas.FIRE_CALLS, rows), str(tmp_path))
+    months = volumes.by_month(stored.read())
+    assert "= 2018" in summarize(months).scans[0].partition_filters
+    assert rows_of(months) == [(5, 1)]
+
+
+def test_typed_calls_answer_as_text_does_and_can_be_typed_again(sample_calls, table_name):
+    from_text = job.yearly_answers(sample_calls, 2018, volumes.REPORT_CITY)
+    first = typed.run(sample_calls, table=table_name)
+    stored = rows_of(first.table)
+
+    again = typed.run(first.table, table=table_name)
+
+    assert_rows(again.table, stored)
+    assert again.table.columns == schemas.FIRE_CALLS.names
+    for question, answer in from_text.items():
+        assert_rows(again.answers[question], rows_of(answer))
+    assert "2018-01-01" in summarize(again.answers["types"]).scans[0].pushed_filters
+
+
+@pytest.mark.parametrize("limit", [joins.BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_star_keys_tell_null_from_empty_and_rebuild_every_row(frame, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    places = [{}, {}, {"address": ""}, {"city": ""}, {"address": "a"}, {"address": "A", "box": "1"}]
+    calls = frame(schemas.FIRE_CALLS, places)
+    for _ in range(2):
+        stored = star.build_star(calls, str(tmp_path))
+
+    sizes = {name: rows.count() for name, rows in stored.dimensions.items()}
+    assert sizes == {"place": 5, "unit": 1, "kind": 1}
+    assert len(stored.facts.columns) == 19 + 3
+    assert stored.facts.select("place_key").distinct().count() == 5
+    assert_rows(stored.rebuilt().select(calls.columns), rows_of(calls))
+
+
+def forecast_from(frame, totals):
+    """Per month, the forecast for a neighborhood with these totals per year and month."""
+    days = [f"{month:02}/01/{year}" for (year, month), n in totals.items() for _ in range(n)]
+    calls = frame("call_date string, neighborhood string", [(day, "Hill") for day in days])
+    return dict(rows_of(models.forecast_calls(calls).select("call_month", "forecast")))
+
+
+def test_calls_of_any_age_move_the_forecast(frame):
+    steady = {(year, month): 50 for year in range(2012, 2018) for month in range(1, 13)}
+    usual, with_old, with_stray = (
+        forecast_from(frame, steady | extra)[3] for extra in ({}, {(2010, 3): 200}, {(1900, 3): 1})
+    )
+    assert usual == pytest.approx(50)
+    assert abs(with_old - usual) > 0.5
+    assert with_stray == pytest.approx(50, rel=0.02)
+
+
+def test_a_short_history_gives_a_shrunken_season_rather_than_none(frame):
+    one_year = {(2017, month): 200 if month == 7 else 100 for month in range(1, 13)}
+    forecast = forecast_from(frame, one_year)
+    assert 1.2 < forecast[7] / forecast[6] < 1.9
+
+
+def test_a_call_counts_once_in_the_compliance_even_if_a_row_has_no_readable_date(frame):
+    rows = [
+        (1, "B1", "01/01/2018", 3, 9.0),
+        (1, "B1", "unknown", 3, 5.0),
+        (2, None, "01/01/2018", None, 1.0),
+        (2, "B2", "01/01/2018", 3, 8.0),
+        (2, "B1", "01/01/2018", 3, 7.0),
+        (3, "B1", "01/01/2018", 3, 5.5),
+        (3, "B1", "01/01/2018", 3, -1.0),
+        (4, None, None, 3, 6.0),
+        (5, "B1", "01/01/2018", 2, 1.0),
+        (6, "B1", "01/01/2018", 3, float("nan")),
+        (None, "B1", "01/01/2018", 3, 1.0),
+    ]
+    layout = "call_number int, battalion string, call_date string, final_priority int, delay float"
+    compliance = response.target_compliance(frame(layout, rows))
+    assert_rows(compliance, [("B1", 2018, 3, 2 / 3), (None, None, 1, 0.0)])
+
+
+def test_the_first_unit_of_a_call_is_the_fastest_and_then_the_first_by_name(frame):
+    rows = [(1, "e1", -2.0), (1, "E2", -2.0), (1, None, -2.0), (1, "A", 4.0)]
+    rows += [(1, "A", float("nan")), (2, "B", None), (3, None, 1.0), (3, "C", 2.0), (None, "D", 1.0)]
+    summary = response.call_summary(frame("call_number int, unit_id string, delay float", rows))
+    wanted = [(1, 5, 3, -2, 4, "E2"), (2, 1, 1, None, None, None), (3, 2, 1, 1, 2, None)]
+    assert_rows(summary, wanted)
+
+
+def test_depth_tells_a_subtotal_from_a_null_in_the_rollup(frame):
+    rows = [("01/01/2018", "Hill", "Fire", 1.0), ("01/01/2018", "Hill", "Fire", 2.0)]
+    rows += [("01/01/2018", "Hill", None, 6.0), ("soon", None, None, float("inf"))]
+    calls = frame("call_date string, neighborhood string, call_type string, delay float", rows)
+    assert_rows(
+        response.rollup(calls),
+        [
+            (3, 2018, "Hill", "Fire", 2, 1.5),
+            (3, 2018, "Hill", None, 1, 6),
+            (2, 2018, "Hill", None, 3, 3),
+            (1, 2018, None, None, 3, 3),
+            *((depth, None, None, None, 1, None) for depth in (3, 2, 1)),
+            (0, None, None, None, 4, 3),
+        ],
+    )
+
+
+def test_the_trend_counts_calendar_days_rather_than_rows(frame):
+    days = ["12/31/2017", "12/31/2017", "01/06/2018", "01/07/2018", "1/7/2018"]
+    trend = volumes.daily_trend(frame("call_date string, neighborhood string", zip(days)))
+    assert_rows(
+        trend.drop("neighborhood"),
+        [(date(2017, 12, 31), 2, 2, 0), (date(2018, 1, 6), 1, 3, 0), (date(2018, 1, 7), 1, 2, 2)],
+    )

@@ -91,3 +91,22 @@ def test_only_the_sentinel_is_current(check):
 )
 def test_cells_convert_only_from_their_own_spelling(check, kind, cases):
     check(convert_cell(F.col("x"), kind), cases)
+
+
+def test_twelve_hour_times_know_noon_from_midnight(check):
+    accepted = {
+        "01/02/2018 12:00:01 AM": datetime(2018, 1, 2, 0, 0, 1),
+        "01/02/2018 12:30:00 PM": datetime(2018, 1, 2, 12, 30),
+        "12/31/9999 11:59:59 PM": datetime(9999, 12, 31, 23, 59, 59),
+        "03/11/2018 02:30:00 AM": datetime(2018, 3, 11, 2, 30),
+    }
+    clocks = ["00:00:00 AM", "13:00:00 PM", "1:00:00 AM", "01:00:60 AM", "01:00:00 am", "01:00:00"]
+    rejected = [*(f"01/02/2018 {clock}" for clock in clocks), "02/30/2018 01:00:00 AM", "", None]
+    check(functions.parse_twelve_hour_time("x"), accepted | dict.fromkeys(rejected))
+
+
+def test_typed_dates_and_times_are_kept(check):
+    day, time = date(2018, 3, 4), datetime(2018, 3, 11, 2, 30)
+    check(functions.parse_date("x"), {day: day, None: None}, "date")
+    check(functions.parse_date("x"), {time: time.date()}, "timestamp_ntz")
+    check(functions.parse_twelve_hour_time("x"), {time: time}, "timestamp_ntz")

@@ -9,7 +9,6 @@ from tallyhouse.fire import queries as fire
 from tallyhouse.flights import queries as flights
 from tallyhouse.functions import queries as functions
 from tallyhouse.operators import queries as operators
-from tallyhouse.plans.inspection import summarize
 from tallyhouse.registry import named_queries
 from tallyhouse.sources import queries as sources
 from tallyhouse.trips import queries as trips
@@ -82,6 +81,7 @@ STATEMENTS = {
     fire.fire_csv_quarantine: fire.FIRE_CSV_QUARANTINE_SQL,
     fire.fire_calls_upsert: fire.FIRE_CALLS_UPSERT_SQL,
     fire.fire_yearly_archive: fire.FIRE_YEARLY_ARCHIVE_SQL,
+    fire.fire_typed_calls_job: fire.TYPED_CALLS_SQL,
     fire.fire_calls_distinct: fire.FIRE_CALLS_DISTINCT_SQL,
     fire.fire_column_profile: fire.FIRE_COLUMN_PROFILE_SQL,
     fire.fire_neighborhood_zip_association: fire.FIRE_NEIGHBORHOOD_ZIP_ASSOCIATION_SQL,
@@ -111,6 +111,7 @@ STATEMENTS = {
     flights.approx_delay_quantiles: flights.DELAY_QUANTILES_SQL,
     employees.employee_current_roster: employees.EMPLOYEE_CURRENT_ROSTER_SQL,
     employees.salary_by_title: employees.SALARY_BY_TITLE_SQL,
+    employees.employee_timeline_job: employees.EMPLOYEE_TIMELINE_SQL,
     employees.salary_raises: employees.SALARY_RAISES_SQL,
     employees.payroll_by_year: employees.PAYROLL_BY_YEAR_SQL,
     employees.leaver_next_title: employees.LEAVER_NEXT_TITLE_SQL,
@@ -132,18 +133,25 @@ ESTIMATES = [
 
 
 def test_no_query_is_left_out():
-    assert {*STATEMENTS, *ESTIMATES} == set(named_queries().values())
+    assert {*STATEMENTS, *ESTIMATES, fire.fire_star_schema_job} == set(named_queries().values())
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_agrees_with_its_statement(spark, data_dir, query):
+def test_query_agrees_with_its_statement(spark, data_dir, hazards, query):
     result = query(spark, str(data_dir))
     assert_agrees_with_sql(result, STATEMENTS[query], data_dir)
-    assert summarize(result).hazards == []
+    assert hazards(result) == []
+
+
+def test_the_star_schema_gives_back_every_call(spark, data_dir, hazards):
+    result = fire.fire_star_schema_job(spark, str(data_dir))
+    keyless = result.drop("place_key", "unit_key", "kind_key")
+    assert_agrees_with_sql(keyless, fire.REBUILT_CALLS_SQL, data_dir)
+    assert hazards(result) == []
 
 
 @pytest.mark.parametrize("query", ESTIMATES)
-def test_estimates_are_finite_and_present(spark, data_dir, query):
+def test_estimates_are_finite_and_present(spark, data_dir, hazards, query):
     result = query(spark, str(data_dir))
     assert all(row[-1] is not None and abs(row[-1]) < float("inf") for row in result.collect())
-    assert summarize(result).hazards == []
+    assert hazards(result) == []

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.inspection import summarize
 from tallyhouse.registry import named_queries
+from tallyhouse.workspace import checkpoint, materialize
 
 
 @pytest.fixture
@@ -52,3 +53,9 @@ def test_hazards_are_recognized(spark):
     pairs = spark.range(3).join(spark.range(3).toDF("other"), F.col("id") < F.col("other"))
     numbered = pairs.withColumn("n", F.row_number().over(Window.orderBy("id")))
     assert summarize(numbered).hazards == ["BroadcastNestedLoopJoin", "Window without partitions"]
+
+
+def test_a_hazard_is_seen_although_its_result_was_stored(spark, hazards):
+    numbered = spark.range(3).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    stored = checkpoint(numbered).union(materialize(numbered))
+    assert hazards(stored) == ["Window without partitions"] * 2
