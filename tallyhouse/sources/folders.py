@@ -33,6 +33,12 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """The entries that Spark reads as data, without markers and checksums."""
     return [name for name in entries(spark, folder) if not name.startswith(("_", "."))]

@@ -118,17 +118,26 @@ class PartitionedTable:
     def recover(self) -> None:
         """Finish the renames of a job that died after it had staged everything.
 
-        Nothing is deleted. The files that this replaces stay in the job's hidden folder.
+        Nothing is deleted. The files that this replaces stay in the job's hidden folder, and files
+        that were loaded after it had died stay in the table.
         """
         for name in folders.entries(self.spark, self.path, prefix=_STAGING):
-            staging, job = f"{self.path}/{name}", name.removeprefix(_STAGING)
-            if not folders.exists(self.spark, f"{staging}/_SUCCESS"):
-                continue
-            for folder in folders.data_files(self.spark, staging):
-                staged, live = f"{staging}/{folder}", f"{self.path}/{folder}"
-                if folders.any_data_file(self.spark, staged):
-                    self._move_files(live, f"{staging}/_replaced/{folder}", except_of=job)
-                    self._move_files(staged, live)
+            if folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                self._publish(job=name.removeprefix(_STAGING))
+
+    def _publish(self, job: str) -> None:
+        staging = f"{self.path}/{_STAGING}{job}"
+        staged_at = folders.modified_at(self.spark, f"{staging}/_SUCCESS")
+
+        def is_replaced(file: str) -> bool:
+            """A file's name tells which job wrote it."""
+            return job not in file and folders.modified_at(self.spark, file) <= staged_at
+
+        for folder in folders.data_files(self.spark, staging):
+            staged, live = f"{staging}/{folder}", f"{self.path}/{folder}"
+            if folders.any_data_file(self.spark, staged):
+                self._move_files(live, f"{staging}/_replaced/{folder}", only=is_replaced)
+                self._move_files(staged, live)
 
     def _not_yet_replaced(
         self, partitions: Partitions, change_id: str | None
@@ -154,11 +163,10 @@ class PartitionedTable:
     def _folder(self, partition: Partition) -> str:
         return f"{self.path}/{self.column}={_NULL_VALUE if partition is None else partition}"
 
-    def _move_files(self, source: str, target: str, except_of: str | None = None) -> None:
-        """Move a folder's data files. A file's name tells which job wrote it."""
+    def _move_files(self, source: str, target: str, only: Callable[[str], bool] = bool) -> None:
         folders.ensure(self.spark, target)
         for name in folders.data_files(self.spark, source):
-            if except_of is None or except_of not in name:
+            if only(f"{source}/{name}"):
                 folders.move(self.spark, f"{source}/{name}", f"{target}/{name}")
 
     def _balanced(self, rows: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def test_a_change_that_fails_while_it_is_staged_can_be_repeated(table):
 
 @pytest.mark.parametrize("steps_done", range(8))
 def test_a_change_that_is_killed_while_it_is_published_can_be_repeated(
-    spark, table, monkeypatch, tmp_path, steps_done
+    spark, frame, table, monkeypatch, tmp_path, steps_done
 ):
     """Spark's commit is played file by file, as on a store without atomic renames."""
     write, home = PartitionedTable._write, tmp_path / "table"
@@ -103,8 +103,9 @@ def test_a_change_that_is_killed_while_it_is_published_can_be_repeated(
     with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
         patched.setattr(PartitionedTable, "_write", stage_publish_and_die)
         table.rewrite([1, 2], add_one, "change")
+    table.append(frame(SCHEMA, [(99, 2)]))
     table.rewrite([1, 2], add_one, "change")
-    assert_rows(spark.read.parquet(table.path), [(11, 1), (21, 2)] * 2 + [(30, None)])
+    assert_rows(spark.read.parquet(table.path), [(11, 1), (21, 2)] * 2 + [(99, 2), (30, None)])
 
     table.rewrite([1], add_one, "next change")
     table.recover()
