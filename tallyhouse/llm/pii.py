@@ -67,7 +67,7 @@ HARMLESS_CUES = (
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _DATE = r"^(?:(?:19|20)\d\d[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)\b"
-_YEARS = r"^\(?(?:1[5-9]|20)\d\d(?:\D+(?:1[5-9]|20)\d\d)+$"
+_YEARS = r"^\(?(?:1[5-9]|20)\d\d(?:\D++(?:1[5-9]|20)\d\d)++$"
 _DOUBLED_DIGIT_SUMS = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 

@@ -68,6 +68,7 @@ def test_the_model_is_accurate_on_held_out_sentences(spark, model):
 
 def test_very_long_texts_are_searched_to_their_end(frame, model):
     runs = ["a" * 300_000, "1" * 300_000, "1." * 150_000, "x@y" + ".z" * 100_000 + " "]
+    runs += ["1999 " * 60_000, "+1" + " (0)" * 70_000, "a at b" + " dot c" * 50_000, "0:" * 9000]
     texts = [f"{run} end@mail.example" for run in runs] + ["é a@b.c " * 20_000]
     rows = pii.redact_personal_data(frame("text string", zip(texts)), model).collect()
     assert all(row.redacted_text.endswith(" [EMAIL]") for row in rows[:-1])
