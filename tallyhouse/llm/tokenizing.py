@@ -5,6 +5,7 @@ cheaply and ``numpy.frombuffer`` reads as it is.
 """
 
 import json
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -28,7 +29,9 @@ SLICE_BYTES = 12 << 20
 
 _REMEMBERED_WORDS = 1_500_000
 _BYTES_PER_CALL = 1 << 13
+_SIGNS = string.punctuation.replace("_", "").replace("'", "")
 _PROBE = " Made-up  text, isn't it?\n\nIt has 1,024.5 wörds.  And\ttabs ... \n é ́ "
+_PROBE += " ".join(f"QUICK Brown{sign * 2}" for sign in _SIGNS) + string.ascii_uppercase
 
 Encoder = Callable[[pa.Array], pa.Array]
 
@@ -61,7 +64,8 @@ class WordEncoder:
     """Cuts texts where the tokenizer always does, and remembers the ids of a bounded set of words.
 
     A tokenizer that encodes a probe differently once it is cut, such as one that adds a space to
-    every input, is given whole texts instead.
+    every input, is given whole texts instead, and so is one with added words. One that encodes the
+    probe alike in lower case and on one line is asked about words in that form only.
     """
 
     def __init__(self, definition: str) -> None:
@@ -71,7 +75,11 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._words = self._ids = pa.array([], pa.binary())
         probe = pa.array([_PROBE], pa.binary())
-        self.cuts_words = self._by_words(probe).equals(self._by_library(probe))
+        wanted = self._by_library(probe)
+        data, bounds = flat_bytes(probe)
+        self.folds_words = self._by_library(cut_bytes(_folded(data), bounds)).equals(wanted)
+        plain = all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
+        self.cuts_words = plain and self._by_words(probe).equals(wanted)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.binary()).fill_null(b"")
@@ -79,6 +87,7 @@ class WordEncoder:
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = flat_bytes(texts)
+        data = _folded(data) if self.folds_words else data
         word_bounds = _word_bounds(data, text_bounds)
         if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 16 * _REMEMBERED_WORDS:
             # Frequent words tend to be met early.
@@ -102,17 +111,28 @@ class WordEncoder:
         return cut_bytes(np.concatenate(ids), np.concatenate(sizes).cumsum() * PACKED_ID.itemsize)
 
 
+def _folded(data: np.ndarray) -> np.ndarray:
+    """Lower case on one line. A letter that may carry an accent stays: it may compose otherwise."""
+    lowered = np.frombuffer(data.tobytes().lower().replace(b"\n", b" "), np.uint8)
+    return np.where(np.roll(data, -1) < 128, lowered, data)
+
+
+def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    table = bytes(byte in characters.encode() for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut where a run of white space begins, and between a letter and a comma or full stop."""
+    """Cut where a run of white space begins, and between a letter and a punctuation mark."""
     # The last two bytes of a character tell whether it can be white space.
     ends_space = np.zeros((256, 256), bool)
     for space in (chr(code).encode() for code in range(0x3001) if chr(code).isspace()):
         ends_space[space[-2] if len(space) > 1 else slice(None), space[-1]] = True
     cuts = np.zeros(len(data) + 1, bool)
-    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    gaps = np.flatnonzero(_is_among(data, " \n"))
     cuts[gaps] = ~ends_space[data.take(gaps - 2, mode="clip"), data[gaps - 1]]
-    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-    cuts[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
+    signs = np.flatnonzero(_is_among(data, _SIGNS))
+    cuts[signs] = _is_among(data[signs - 1], string.ascii_letters)
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
 

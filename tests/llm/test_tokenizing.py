@@ -14,10 +14,10 @@ from tests.llm.brute_force import library_ids, packed, vocabulary_file
 def test_cutting_into_words_and_forgetting_them_changes_no_id(odd_texts, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 500)
     dice = random.Random(1)
-    letters = "aabs'A1   \n\n\t.,é\xa0\u2003\u2029\u3000\x85\x1c\u0301😀"
+    letters = "aabs'ASIJ1   \n\n\t.,<!_\u0338\u0307\u030cΣé\xa0\u2003\u2029\u3000\x85\x1c\u0301😀"
     noise = ["".join(dice.choices(letters, k=dice.randrange(30))) for _ in range(6000)]
     encoder = tokenizing.WordEncoder(Path(vocabulary_file(name)).read_text(encoding="utf-8"))
-    assert encoder.cuts_words
+    assert (encoder.cuts_words, encoder.folds_words) == (True, name == queries.WORD_TOKENIZER)
     for texts in ([None], [""], odd_texts, noise[:2000], noise[1000:], odd_texts):
         wanted = [packed(ids[:-1]) for ids in library_ids(name, texts)]
         assert encoder.encode(pa.array(["x", *texts], pa.string())[1:]).to_pylist() == wanted
