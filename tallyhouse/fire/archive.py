@@ -49,27 +49,32 @@ def year_summary(archive: PartitionedTable) -> DataFrame:
 
 
 def merge_delivery(archive: PartitionedTable, lines: DataFrame, set_aside_path: str) -> DataFrame:
-    """Merge raw lines of new and corrected calls by ``row_id``; return each id's ``outcome``.
+    """Merge raw lines of new and corrected calls by ``row_id``; return each id's ``outcome``."""
+    return merge_records(archive, latest_records(lines, set_aside_path))
 
-    The last record of an id replaces all stored rows with that id, or is added. Records without a
-    row id or call number go to ``set_aside_path`` with their raw text. Only the years that lose a
-    row are rewritten; a year that just gains rows gets new files beside its old ones.
-    """
-    incoming = _latest_records(lines, set_aside_path)
-    ids = incoming.select("row_id")
 
+def merge_records(archive: PartitionedTable, incoming: DataFrame) -> DataFrame:
+    """Let each record replace all stored rows with its id, or add it; return the outcomes.
+
+    Only the years that lose a row are rewritten, by the tasks that read them. A year that just
+    gains rows gets new files beside its old ones.
+    """
     archive.recover()
-    whereabouts = archive.read().select("row_id", "call_year")
-    outgoing = checkpoint(whereabouts.join(ids, "row_id", "left_semi").distinct())
+    ids, whereabouts = incoming.select("row_id"), archive.read().select("row_id", "call_year")
+    outgoing, gaining = run_together(
+        archive.spark,
+        lambda: checkpoint(whereabouts.join(ids, "row_id", "left_semi").distinct()),
+        lambda: archive.partitions_of(incoming),
+    )
     losing = archive.partitions_of(outgoing)
 
     def corrected(stored: DataFrame) -> DataFrame:
         staying = join_optional_key(stored, outgoing.select("row_id"), "row_id", "left_anti")
-        return staying.unionByName(incoming.where(archive.lies_in(losing)))
+        return staying.unionByName(archive.balanced(incoming.where(archive.lies_in(losing))))
 
-    archive.rewrite(losing, corrected)
-    if gaining := archive.partitions_of(incoming) - losing:
-        archive.append(incoming.where(archive.lies_in(gaining)))
+    archive.rewrite(losing, corrected, balance=False)
+    if gaining - losing:
+        archive.append(incoming.where(archive.lies_in(gaining - losing)))
 
     updated = outgoing.select("row_id", F.lit("updated").alias("outcome")).distinct()
     return ids.join(updated, "row_id", "left").fillna({"outcome": "inserted"})
@@ -80,8 +85,11 @@ def with_outcomes(archive: PartitionedTable, outcomes: DataFrame) -> DataFrame:
     return join_optional_key(archive.read(), outcomes, "row_id", "left").fillna({"outcome": "kept"})
 
 
-def _latest_records(lines: DataFrame, set_aside_path: str) -> DataFrame:
-    """The last usable record of each row id, stored; the lines are parsed once."""
+def latest_records(lines: DataFrame, set_aside_path: str) -> DataFrame:
+    """The last usable record of each row id, stored; the lines are parsed once.
+
+    Records without a row id or call number go to ``set_aside_path`` with their raw text.
+    """
     parsed = parse_csv_lines(lines.where(~is_header() & ~is_blank()), schemas.FIRE_CALLS)
     usable = F.col("row_id").isNotNull() & F.col("call_number").isNotNull()
     records = parsed.select(*lines.columns, "record.*")

@@ -11,7 +11,7 @@ from tallyhouse.operators.aggregates import count_copies
 from tallyhouse.operators.profiling import profile_columns
 from tallyhouse.sources.files import load_table, write_parquet
 from tallyhouse.sources.lines_sql import csv_records_sql
-from tallyhouse.workspace import new_database, new_folder
+from tallyhouse.workspace import new_database, new_folder, run_together
 
 CALLS_OF_2018_SQL = f"{DATED_CALLS_SQL} WHERE year(call_day) = 2018"
 DELIVERED_CALLS_SQL = csv_records_sql("fire_lines", schemas.FIRE_CALLS)
@@ -144,9 +144,13 @@ FROM fire_calls ANTI JOIN latest USING (row_id)
 def fire_calls_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calls after a delivery of new and corrected records was merged into them."""
     output = new_folder(spark, "fire_merge")
-    stored = archive.create_archive(_calls(spark, data_dir), f"{output}/archive")
-    lines = load_table(spark, data_dir, "fire_lines")
-    outcomes = archive.merge_delivery(stored, lines, f"{output}/set_aside")
+    calls, lines = _calls(spark, data_dir), load_table(spark, data_dir, "fire_lines")
+    stored, incoming = run_together(
+        spark,
+        lambda: archive.create_archive(calls, f"{output}/archive"),
+        lambda: archive.latest_records(lines, f"{output}/set_aside"),
+    )
+    outcomes = archive.merge_records(stored, incoming)
     shown = ["row_id", "call_number", "call_final_disposition", "delay", "outcome"]
     return archive.with_outcomes(stored, outcomes).select(shown)
 

@@ -40,7 +40,7 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(self._balanced(rows), self.path, "static")
+        self._write(self.balanced(rows), self.path, "static")
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table not yet written is empty."""
@@ -58,6 +58,10 @@ class PartitionedTable:
         """The partitions that ``rows`` fall in."""
         return {row[0] for row in rows.select(self.column).distinct().collect()}
 
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file, and a large one as many tasks as it needs."""
+        return rows.to(self.schema).hint("rebalance", self.column)
+
     def file_counts(self) -> DataFrame:
         """The number of data ``files`` that each partition has now, and their ``bytes``."""
         partition = self.schema[self.column]
@@ -72,7 +76,7 @@ class PartitionedTable:
         """Add rows as new files. A run that dies may have added some of the files."""
         # A plain append would also commit the task output that a killed job left in the table.
         with folders.scratch(self.spark, self.path) as staging:
-            self._write(self._balanced(rows), staging, "static")
+            self._write(self.balanced(rows), staging, "static")
             for folder in folders.data_files(self.spark, staging):
                 self._move_files(f"{staging}/{folder}", f"{self.path}/{folder}")
 
@@ -99,7 +103,7 @@ class PartitionedTable:
         rows = change(self.read(pending))
         rows = rows.withColumn("_is_due", is_due.otherwise(F.raise_error(named))).where("_is_due")
         try:
-            self._write(self._balanced(rows) if balance else rows, self.path, "dynamic")
+            self._write(self.balanced(rows) if balance else rows, self.path, "dynamic")
         except PySparkException as error:
             if refusal := re.search(rf"{_UNREAD}\S+", str(error)):
                 raise ValueError(refusal[0]) from error
@@ -169,10 +173,6 @@ class PartitionedTable:
             if only(f"{source}/{name}"):
                 folders.move(self.spark, f"{source}/{name}", f"{target}/{name}")
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Give a small partition one file, and a large one as many tasks as it needs."""
-        return rows.to(self.schema).hint("rebalance", self.column)
-
     def _write(self, rows: DataFrame, path: str, scope: str) -> None:
         marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         writer = rows.to(self.schema).write.options(partitionOverwriteMode=scope, **marker)
