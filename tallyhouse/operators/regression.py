@@ -4,7 +4,7 @@ Every value of every feature has a coefficient of its own. Spark sums the normal
 size depends on the number of values alone, and Newton's method solves them to convergence.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import number_array
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.workspace import checkpoint
+from tallyhouse.workspace import checkpoint, store_and_measure
 
 # The equations are dense, so features with more values than this need another solver.
 MAX_VALUES = 20_000
 
-_TOLERANCE = 1e-4
+# Newton's error is about the square of its last step. Far from the optimum it may overshoot.
+_TOLERANCE, _LONGEST_STEP = 1e-4, 2.0
 _GIVE_UP_AFTER = 100
 # Keeps the log-odds finite where all labels are alike.
 _INTERCEPT_SHRINKAGE = 1e-3
@@ -52,7 +53,8 @@ def fit_linear_model(
     a pass does not cost more when more rows stand behind them. ``shrinkage`` pulls the effects of
     rare values towards zero and fades as the data grows. Without any rows the score is 0.
     """
-    cells = checkpoint(cells)
+    sums = F.sum("weight").alias("rows"), F.sum(F.col("weight") * F.col("label")).alias("labels")
+    cells, totals = store_and_measure(cells, F.struct(*sums), checkpoint)
     pairs = F.create_map(*(x for name in features for x in (F.lit(name), _as_text(name))))
     values = cells.select(F.explode(pairs)).distinct().limit(MAX_VALUES + 1).collect()
     if len(values) > MAX_VALUES:
@@ -64,42 +66,46 @@ def fit_linear_model(
     if not values:
         return LinearModel(places, effects)
 
-    placed = checkpoint(_with_places(cells, places))
+    equations_at = _normal_equations(_with_places(cells, places), features, logistic)
     penalties = np.r_[_INTERCEPT_SHRINKAGE * logistic, np.full(len(values), shrinkage)]
+    if logistic:
+        effects[0] = np.log((totals["labels"] + 1) / (totals["rows"] - totals["labels"] + 1))
     for _ in range(_GIVE_UP_AFTER):
-        curvature, gradient = _normal_equations(placed, places, effects, logistic)
+        curvature, gradient = equations_at(effects)
         step = np.linalg.solve(curvature + np.diag(penalties), gradient - penalties * effects)
-        effects = effects + step
         # Least squares is solved exactly by its first step.
         if not logistic or np.abs(step).max() < _TOLERANCE:
-            return LinearModel(places, effects)
+            return LinearModel(places, effects + step)
+        effects = effects + step * min(1, _LONGEST_STEP / np.abs(step).max())
     raise NotConvergedError(f"The effects still move after {_GIVE_UP_AFTER} steps.")
 
 
 def _normal_equations(
-    cells: DataFrame, features: Sequence[str], effects: np.ndarray, logistic: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """The curvature and gradient of the log-likelihood at ``effects``."""
-    score, fitted = _score(features, effects), F.col("fitted")
+    cells: DataFrame, features: Sequence[str], logistic: bool
+) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function from effects to the curvature and gradient of the log-likelihood there."""
     terms = [F.lit(0), *(F.col(_place_of(name)) for name in features)]
-    pairs = [
+    pairs = (
         F.struct(row.alias("row"), column.alias("column"))
         for row, column in combinations_with_replacement(terms, 2)
-    ]
-    sums = (
-        cells.withColumn("fitted", 1 / (1 + F.exp(-score)) if logistic else score)
-        .select(
-            (F.col("weight") * (fitted * (1 - fitted) if logistic else 1.0)).alias("variance"),
-            (F.col("weight") * (F.col("label") - fitted)).alias("residual"),
-            F.inline(F.array(*pairs)),
-        )
-        .groupBy("row", "column")
-        .sum("variance", "residual")
     )
-    rows, columns, variances, residuals = (part.to_numpy() for part in sums.toArrow().columns)
-    curvature = np.zeros((len(effects), len(effects)))
-    curvature[rows, columns] = curvature[columns, rows] = variances
-    return curvature, np.bincount(rows, residuals * (rows == columns), len(effects))
+    fitted = 1 / (1 + F.exp(-F.col("score"))) if logistic else F.col("score")
+    summands = (
+        (F.col("weight") * (fitted * (1 - fitted) if logistic else 1.0)).alias("variance"),
+        (F.col("weight") * (F.col("label") - fitted)).alias("residual"),
+        F.inline(F.array(*pairs)),
+    )
+    cells = checkpoint(cells)
+
+    def at(effects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scored = cells.withColumn("score", _score(features, effects))
+        sums = scored.select(*summands).groupBy("row", "column").sum("variance", "residual")
+        rows, columns, variances, residuals = (part.to_numpy() for part in sums.toArrow().columns)
+        curvature = np.zeros((len(effects), len(effects)))
+        curvature[rows, columns] = curvature[columns, rows] = variances
+        return curvature, np.bincount(rows, residuals * (rows == columns), len(effects))
+
+    return at
 
 
 def _with_places(rows: DataFrame, places: dict[str, dict[str | None, int]]) -> DataFrame:
