@@ -16,14 +16,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import as_column
 from tallyhouse.llm.batches import apply_in_slices, flat_bytes, once_per_worker, row_sizes
+from tallyhouse.workspace import unique_name
 
 # Cuts a text into the words that are encoded separately.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARD_BYTES = 12 << 20
 
+_IDS = pa.list_(pa.int32())
 _IDS_PER_SLICE = 1 << 20
 _PLACES_PER_STEP = 1 << 19
 
@@ -52,13 +54,9 @@ def encode(
     text has no ids, repeated rows stay repeated, and no rows give no rows.
     """
     vocabulary = once_per_worker(docs.sparkSession, Vocabulary, ranks)
-
-    def encode_shard(texts: pa.Array) -> pa.Array:
-        words, numbers, firsts = _number_words(texts, pattern)
-        ids = _Replay(words, vocabulary()).run().take(numbers)
-        return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
-
-    ids = apply_in_slices(encode_shard, as_column(text), pa.list_(pa.int32()), shard_bytes)
+    ids = apply_in_slices(
+        lambda texts: _encode(texts, pattern, vocabulary()), F.col(text), _IDS, shard_bytes
+    )
     return docs.withColumn("token_ids", ids)
 
 
@@ -68,15 +66,25 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids") ->
     It is null where the ids are null or hold a null or an id that the vocabulary lacks.
     """
     vocabulary = once_per_worker(docs.sparkSession, Vocabulary, ranks)
+    decoded = apply_in_slices(
+        lambda lists: _decode(lists, vocabulary()), F.col(ids), pa.binary(), _IDS_PER_SLICE
+    )
+    return docs.withColumn("decoded", decoded)
 
-    def decode_slice(lists: pa.Array) -> pa.Array:
-        tokens, flat = vocabulary().tokens, lists.flatten().fill_null(-1).to_numpy()
-        pieces = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-        bounds = np.r_[0, np.cumsum(row_sizes(lists))]
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=lists.is_null()), b"")
 
-    decoded = apply_in_slices(decode_slice, as_column(ids), pa.binary(), _IDS_PER_SLICE)
-    return docs.withColumn("decoded", decoded)
+def round_trip(
+    docs: DataFrame, ranks: dict[bytes, int], text: str = "text", *, pattern: str = WORD_PATTERN
+) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    vocabulary = once_per_worker(docs.sparkSession, Vocabulary, ranks)
+    both, result = pa.struct({"token_ids": _IDS, "decoded": pa.binary()}), unique_name("result")
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, pattern, vocabulary())
+        return pa.StructArray.from_arrays([ids, _decode(ids, vocabulary())], fields=list(both))
+
+    done = docs.withColumn(result, apply_in_slices(there_and_back, F.col(text), both, SHARD_BYTES))
+    return done.withColumns({name: F.col(result)[name] for name in both.names}).drop(result)
 
 
 class Vocabulary:
@@ -173,6 +181,19 @@ class _Replay:
             self.index[rank].append(places[first:end])
 
 
+def _encode(texts: pa.Array, pattern: str, vocabulary: Vocabulary) -> pa.Array:
+    words, numbers, firsts = _number_words(texts, pattern)
+    ids = _Replay(words, vocabulary).run().take(numbers)
+    return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+
+
+def _decode(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    tokens, flat = vocabulary.tokens, lists.flatten().fill_null(-1).to_numpy()
+    pieces = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
+    bounds = np.r_[0, np.cumsum(row_sizes(lists))]
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=lists.is_null()), b"")
+
+
 def _number_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different words, the texts as numbers of words, and where each text starts in these."""
     find_words, known = regex.compile(pattern).findall, defaultdict(count().__next__)

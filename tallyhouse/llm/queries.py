@@ -84,9 +84,9 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of their decoding."""
     ranks = bpe.read_ranks(_vocabulary_file(tokenizer_dir, BYTE_RANKS))
-    encoded = bpe.encode(load_corpus(spark, data_dir, "documents"), ranks)
+    encoded = bpe.round_trip(load_corpus(spark, data_dir, "documents"), ranks)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(encoded.select("doc_id", "token_ids"), ranks).select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),

@@ -41,8 +41,9 @@ def test_ids_that_stand_for_nothing_decode_to_null(frame):
 def test_null_and_repeated_rows_clashing_columns_and_no_rows(frame):
     layout = "doc_id bigint, text string, token_ids string, decoded int"
     for rows in ([(None, "a", "x", 1)] * 2, []):
-        found = bpe.decode(bpe.encode(frame(layout, rows), BYTES), BYTES)
-        assert rows_of(found) == [(None, "a", [97], b"a")] * len(rows)
+        docs = frame(layout, rows)
+        for found in (bpe.decode(bpe.encode(docs, BYTES), BYTES), bpe.round_trip(docs, BYTES)):
+            assert rows_of(found) == [(None, "a", [97], b"a")] * len(rows)
 
 
 def test_a_rank_file_must_cover_all_bytes(tmp_path):
