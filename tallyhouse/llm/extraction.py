@@ -26,16 +26,18 @@ _CLUTTER_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _CLUTTER_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disqus footer gdpr masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
+    breadcrumbs comment comments consent cookie cookies copyright disqus foot footer gdpr masthead
+    menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo
+    recommended related replies reply respond share sharing side sidebar signup social sponsor
+    sponsored subscribe toolbar topbar trending widget""".split()
 )
 # Words that mark an article, and class names that only describe one, such as has-sidebar.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "category-", "tag-")
 
 _PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "dl", "table", "figure"}
+_LANDMARKS = ("article", "main")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SHARE_PER_STEP = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
@@ -88,6 +90,7 @@ class _Scores:
         self._chars = _sum_up(page, ((block.element, len(block.text)) for block in blocks))
         self._link_chars = _sum_up(page, ((block.element, block.link_chars) for block in blocks))
         self._links = _sum_up(page, ((one, 1) for one in page.elements if one.tag == "a"))
+        self._titles = _sum_up(page, ((one, 1) for one in page.elements if one.tag == "h1"))
         self._points: Counter[Element] = Counter()
         for element, text, _ in blocks:
             commas = sum(map(text.count, ",，、"))
@@ -109,13 +112,23 @@ class _Scores:
         return boxed and self._links[element] >= 3 and self.link_density(element) > 0.7
 
     def best_with_siblings(self) -> set[Element]:
-        best = max((one for one in self._elements if one in self._points), key=self.score)
+        best = max(self._contenders(), key=self.score)
         best = next((one for one in _ancestry(best) if one.tag == "article"), best)
-        while best.tag != "article" and best.parent and self._is_part_of_parent(best):
+        while best.tag not in _LANDMARKS and best.parent and self._is_part_of_parent(best):
             best = best.parent
         siblings = (one for one in self._elements if one.parent is best.parent and self._chars[one])
         return {best, *(one for one in siblings if self._continues(best, one))}
 
+    def _contenders(self) -> list[Element]:
+        """The containers in a main part or in an article with a title, or else all of them."""
+        declared = set()
+        for element in self._elements:
+            titled = element.tag == "article" and self._titles[element]
+            if titled or element.tag == "main" or element.parent in declared:
+                declared.add(element)
+        scored = [element for element in self._elements if element in self._points]
+        return [element for element in scored if element in declared] or scored
+
     def _is_part_of_parent(self, element: Element) -> bool:
         inner = element.tag in _PARAGRAPHS or element.tag in ("li", "dd", "tr", "tbody")
         return inner or self._chars[element] == self._chars[element.parent]
@@ -123,8 +136,8 @@ class _Scores:
     def _continues(self, best: Element, sibling: Element) -> bool:
         if self.link_density(sibling) > 0.5:
             return False
-        if best.tag == "article":
-            alike = sibling.tag == "article"
+        if best.tag in _LANDMARKS:
+            alike = sibling.tag == best.tag
             return sibling.tag == "h1" or alike and self._is_rival(best, sibling, least=0)
         same_class = sibling.attributes.get("class") == best.attributes.get("class")
         named = best.tag == "section" or "class" in best.attributes
@@ -142,7 +155,7 @@ def _clutter(page: Page) -> set[Element]:
     wrappers = _wrappers(page)
     for element in page.elements:
         tag, parent = element.tag, element.parent
-        if parent in in_article or tag in ("article", "main"):
+        if parent in in_article or tag in _LANDMARKS:
             in_article.add(element)
         if parent in dropped and not (parent in in_title and tag in HEADINGS):
             dropped.add(element)
@@ -160,7 +173,7 @@ def _clutter(page: Page) -> set[Element]:
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """The elements around both the page's landmark and most of its text, whatever their names."""
+    """The elements around both a page's main part and most of its text, whatever their names."""
     wrappers = {element for element in page.elements if element.tag in ("html", "body")}
     firsts = {element.tag: element for element in reversed(page.elements)}
     if landmark := firsts.get("main") or firsts.get("h1") or firsts.get("article"):

@@ -42,6 +42,14 @@ PAGES = {
         '<div class="a"><p>The end.</p></div>',
         f"Title\n{TEXT}\nThe end.",
     ),
+    "a declared main part has no siblings": (
+        f"<p>We use cookies, like everyone else.</p><main>{PARAGRAPHS}</main><div>{CHATTER}</div>",
+        TEXT,
+    ),
+    "a short article beside long unmarked comments": (
+        f"<article><h1>Title</h1><p>Short.</p></article><div>{CHATTER * 3}</div>",
+        "Title\nShort.",
+    ),
     "sections and lists": (
         f"<article><section>{PARAGRAPHS}</section><section><h2>More</h2><ul><li>one<li>two</ul>"
         '<p>See <a href="/x">this</a>.</section></article>',
