@@ -248,7 +248,8 @@ def test_a_call_counts_once_in_the_compliance_even_if_a_row_has_no_readable_date
 
 def test_the_first_unit_of_a_call_is_the_fastest_and_then_the_first_by_name(frame):
     rows = [(1, "e1", -2.0), (1, "E2", -2.0), (1, None, -2.0), (1, "A", 4.0)]
-    rows += [(1, "A", float("nan")), (2, "B", None), (3, None, 1.0), (3, "C", 2.0), (None, "D", 1.0)]
+    rows += [(1, "A", float("nan")), (2, "B", None), (3, None, 1.0), (3, "C", 2.0)]
+    rows += [(None, "D", 1.0)]
     summary = response.call_summary(frame("call_number int, unit_id string, delay float", rows))
     wanted = [(1, 5, 3, -2, 4, "E2"), (2, 1, 1, None, None, None), (3, 2, 1, 1, 2, None)]
     assert_rows(summary, wanted)
