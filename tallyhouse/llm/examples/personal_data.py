@@ -66,6 +66,12 @@ _HARMLESS = (
     *("<d2>-<d3>-<d3>-<d4>-<d2>", "<d4>-<d3>-<d2>-<d4>", "<w> at <l2-9>.<l2-7>"),
     *("available at <l4-9>.example", "online at www.<l4-9>.<l3>", "look at <l4-9>.<l2-4>"),
 )
+# Rows of tables, coordinates and dumps of bytes.
+_FIGURES = (
+    *("#  <d1-2>.<d6>  <d1-2>.<d6>", "<d1-3>  ###.##  ###.##", "#  #.<d1-6>  #.#", "#.## #.## #.##"),
+    *("<d1-3>  <d2-3>  ###  ###", "19##  19##  19##", "(-<d1-3>.<d6-8>, ##.#)", "(<d2-3>.<d5-8>)"),
+    *("[0# ## 0# ## ## #<U1> ## ##]", "<x2> ## ## ## ## ## ## ## ## <x2>", "<d2-3>.## - <d2-3>.##"),
+)
 _ANNOUNCEMENTS = {
     "email": ("Email:", "write to", "contact", "you can reach me on", "reply to", "correo:"),
     "ip": ("IP", "client address", "login from", "connected to host"),
@@ -93,11 +99,11 @@ def _sentence(random: Random) -> dict:
     value = _with_check_digits(fill(random, template))
     before = " ".join(filter(None, [filler(random, 0, 8), announcement])) + " "
     after = random.choice(["", ".", ",", ""]) + " " + filler(random, 0, 8)
-    # Card numbers also come in lists and before their expiry dates.
+    # Card numbers also come before their expiry dates, and in lists of numbers that are no cards.
     if template.endswith("L") and random.random() < 0.3:
-        before += fill(random, "<d4-16> ")
+        before += _with_check_digits(fill(random, "<d3-15>X")) + " "
     if template.endswith("L") and random.random() < 0.3:
-        after = fill(random, random.choice([" 0<n>/2#", " <d16>"])) + after
+        after = " " + _with_check_digits(fill(random, random.choice(["0<n>/2#", "<d15>X"]))) + after
     spans = [{"start": len(before), "end": len(before + value), "kind": kind}] if kind else []
     return {"text": before + value + after, "spans": spans}
 
@@ -107,7 +113,7 @@ def _case(random: Random) -> tuple[str | None, str, str]:
     neutral_or_harmless = random.choice(["", random.choice(_HARMLESS_ANNOUNCEMENTS)])
     draw = random.random()
     if draw < 0.4:
-        return None, neutral_or_harmless, random.choice(_HARMLESS)
+        return None, neutral_or_harmless, random.choice(_HARMLESS + _FIGURES)
     forms = _AMBIGUOUS if draw < 0.65 else _EVIDENT
     kind, form = random.choice([(kind, form) for kind in forms for form in forms[kind]])
     if random.random() < 0.5:

@@ -68,6 +68,8 @@ HARMLESS_CUES = (
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _DATE = r"^(?:(?:19|20)\d\d[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)\b"
 _YEARS = r"^\(?(?:1[5-9]|20)\d\d(?:\D++(?:1[5-9]|20)\d\d)++$"
+_FRACTION = r"(?<![\d.])\d++\.\d++(?!\.)"
+_LONE_BRACKET = r"\([^()]*+$|^[^()]*+\)"
 _DOUBLED_DIGIT_SUMS = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
@@ -225,6 +227,7 @@ def _features(found: Column) -> Column:
         F.length(F.regexp_extract(F.reverse(value), r"\w+", 0)),
         *(F.length(_only(value, signs)) for signs in (" ", ".", "-", ":", "/", "+", r"(\[{", "@")),
         *(value.rlike(shape) for shape in (_DATE, _YEARS, "::", r"(?i)\bdot\b", r"^3[0478]")),
+        *(value.rlike(shape) for shape in (_FRACTION, _LONE_BRACKET, "  ")),
         value.rlike(rf"(?i)^(?:{HARMLESS_CUES})\b"),
     ]
     of_context = [

@@ -20,6 +20,7 @@ REDACTIONS = {
     "She paid with 3782 822463 10005 at once": "She paid with [CARD] at once",
     "Ring +44 20 7946 0958 or (415) 555-0134.": "Ring [PHONE] or [PHONE].",
     "You can call me on 555-0134 tonight": "You can call me on [PHONE] tonight",
+    "Her desk has 415.555.0134 now": "Her desk has [PHONE] now",
     "His SSN is 123-45-6789 and": "His SSN is [SSN] and",
     "Pay to DE89 3704 0044 0532 0130 00 please": "Pay to [IBAN] please",
 }
@@ -28,6 +29,8 @@ HARMLESS = [
     "Order 4155550134 weighs 3.14159265 and costs $12345678.",
     "It ran version 10.0.19041.1 on 4111111111111112 cycles.",
     "The manual is available at docs.example and in std::vector.",
+    "row  mean      spread\n4  1.257788  1.369456\n5   100  720.50  720.93",
+    "The wreck lies at (-25.98418959, 32.5), they say.",
 ]
 
 
