@@ -151,18 +151,21 @@ class _Scores:
 
 def _clutter(page: Page) -> set[Element]:
     """The elements that are marked as no part of an article, and all inside them."""
-    dropped, in_article, in_title = set(), set(), set()
+    dropped, in_article, in_title, in_code = set(), set(), set(), set()
     wrappers = _wrappers(page)
     for element in page.elements:
         tag, parent = element.tag, element.parent
         if parent in in_article or tag in _LANDMARKS:
             in_article.add(element)
+        if parent in in_code or tag in ("pre", "code"):
+            in_code.add(element)
         if parent in dropped and not (parent in in_title and tag in HEADINGS):
             dropped.add(element)
             if parent in in_title:
                 in_title.add(element)
             continue
-        words = _name_words(element)
+        # In a listing, a class such as "comment" only colours the code.
+        words = set() if element in in_code and tag == "span" else _name_words(element)
         is_header = tag == "header" or "header" in words and tag not in HEADINGS
         suspect = is_header or tag == "form" or not _CLUTTER_WORDS.isdisjoint(words)
         if tag in _CLUTTER_TAGS or _is_aside(element) or suspect and element not in wrappers:
@@ -173,14 +176,33 @@ def _clutter(page: Page) -> set[Element]:
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """The elements around both a page's main part and most of its text, whatever their names."""
+    """The elements around a page's main part and most of its text, whatever their names.
+
+    Beside a ``main`` or an article with a title, marked clutter such as comments does not count.
+    """
     wrappers = {element for element in page.elements if element.tag in ("html", "body")}
     firsts = {element.tag: element for element in reversed(page.elements)}
-    if landmark := firsts.get("main") or firsts.get("h1") or firsts.get("article"):
-        runs = (run for block in page.blocks for run in block)
-        chars = _sum_up(page, ((element, len(text.strip())) for element, text in runs))
-        wrappers |= {one for one in _ancestry(landmark) if 2 * chars[one] > chars[page.elements[0]]}
-    return wrappers
+    landmark = firsts.get("main") or firsts.get("h1") or firsts.get("article")
+    around, beside = set(_ancestry(landmark)), set()
+    if not any(map(_is_marked, around)):
+        return wrappers
+    if landmark.tag == "article":
+        # An article without a title may be a reader's comment.
+        around = {one for one in around if _name_words(one).isdisjoint(("comment", "comments"))}
+    elif any(one.tag in _LANDMARKS for one in around):
+        for element in page.elements:
+            if element.parent in beside or element not in around and _is_marked(element):
+                beside.add(element)
+    runs = (run for block in page.blocks for run in block if run[0] not in beside)
+    chars = _sum_up(page, ((element, len(text.strip())) for element, text in runs))
+    return wrappers | {one for one in around if 2 * chars[one] > chars[page.elements[0]]}
+
+
+def _is_marked(element: Element) -> bool:
+    """Whether the element's tag or name says that it is clutter."""
+    words = _name_words(element)
+    named = "header" in words or not _CLUTTER_WORDS.isdisjoint(words)
+    return named or element.tag == "form" or element.tag in _CLUTTER_TAGS
 
 
 def _is_aside(element: Element) -> bool:
@@ -212,9 +234,11 @@ def _bonus(element: Element) -> float:
 
 
 def _name_words(element: Element) -> set[str]:
+    """The words of the classes and the id. A heading's id only repeats the heading."""
     if not element.attributes:
         return set()
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+    own_id = "" if element.block.tag in HEADINGS else element.attributes.get("id", "")
+    names = f"{element.attributes.get('class', '')} {own_id}".split()
     telling = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES))
     return set(map(str.lower, _NAME_WORD.findall(telling)))
 

@@ -59,6 +59,21 @@ PAGES = {
         f'<body class="sidebar"><form><div class="has-sidebar"><h1>T</h1>{PARAGRAPHS}</div></form>',
         f"T\n{TEXT}",
     ),
+    "anchors and coloured code": (
+        f'<article><h2 id="related-work">Related work</h2>{PARAGRAPHS}'
+        '<h2><span id="Social_life">Social life</span></h2>'
+        '<pre>x = 1 <span class="comment"># one</span></pre><div id="comments">First!</div>',
+        f"Related work\n{TEXT}\nSocial life\nx = 1 # one",
+    ),
+    "a post with a bad name beside longer comments": (
+        f'<div class="layout-sidebar"><article class="post comments-open"><h1>T</h1>{PARAGRAPHS}'
+        f'</article></div><div class="comments">{CHATTER}</div>',
+        f"T\n{TEXT}",
+    ),
+    "a titled advert before the article": (
+        f'<div class="promo"><article><h1>Sale</h1><p>Buy now.</p></article></div>{PARAGRAPHS}',
+        TEXT,
+    ),
     "references and spaces": (
         "<article><p> a&amp;b\n\t&lt;p&gt;&nbsp;&#233;&#x1F600;"
         " in<b>li</b>ne 1 < 2 &amp;lt;<p> <p>x",
@@ -71,6 +86,7 @@ PAGES = {
     ),
     "plain text": ("just words", "just words"),
     "no article": (f"<nav><ul>{LINKS}</ul></nav><footer>Imprint</footer>", ""),
+    "only comments": (f'<div id="comments"><article>{CHATTER}</article></div>', ""),
     "only links": (f"<div><ul>{LINKS}</ul></div>", ""),
 }
 
