@@ -70,7 +70,7 @@ _HARMLESS = (
 _FIGURES = (
     *("#  <d1-2>.<d6>  <d1-2>.<d6>", "<d1-3>  ###.##  ###.##", "#  #.<d1-6>  #.#", "#.## #.## #.##"),
     *("<d1-3>  <d2-3>  ###  ###", "19##  19##  19##", "(-<d1-3>.<d6-8>, ##.#)", "(<d2-3>.<d5-8>)"),
-    *("[0# ## 0# ## ## #<U1> ## ##]", "<x2> ## ## ## ## ## ## ## ## <x2>", "<d2-3>.## - <d2-3>.##"),
+    *("[0# ## 0# ## ## #<U1> ##]", "<x2> ## ## ## ## ## ## ## ## <x2>", "<d2-3>.## - <d2-3>.##"),
 )
 _ANNOUNCEMENTS = {
     "email": ("Email:", "write to", "contact", "you can reach me on", "reply to", "correo:"),
