@@ -157,9 +157,15 @@ class PartitionedTable:
         return {p: name for p, name in old_files.items() if not self._was_replaced(p, name)}
 
     def _was_replaced(self, partition: Partition, old_file: str | None) -> bool:
+        folder = self._folder(partition)
         if old_file is None:
-            return folders.any_data_file(self.spark, self._folder(partition)) is not None
-        return not folders.exists(self.spark, f"{self._folder(partition)}/{old_file}")
+            return folders.any_data_file(self.spark, folder) is not None
+        if folders.exists(self.spark, f"{folder}/{old_file}"):
+            return False
+        # Spark removes a partition before it renames the new one, and a failed rename loses both.
+        if not folders.exists(self.spark, folder):
+            raise FileNotFoundError(f"{folder} was lost while it was being replaced. Restore it.")
+        return True
 
     def _latest_note(self) -> dict:
         return json.loads(folders.read_text(self.spark, f"{self.path}/_latest_change") or "{}")

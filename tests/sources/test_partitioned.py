@@ -79,6 +79,26 @@ def test_a_change_that_fails_while_it_is_staged_can_be_repeated(table):
     assert_rows(table.read(), [(11, 1), (20, 2), (31, None)])
 
 
+def test_a_repeated_change_does_not_take_a_lost_partition_for_a_replaced_one(
+    table, monkeypatch, tmp_path
+):
+    partition, backup = tmp_path / "table" / "part=1", tmp_path / "backup"
+
+    def lose_the_partition(self, rows, path, scope):
+        partition.rename(backup)
+        raise OSError("rename failed")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="rename failed"):
+        patched.setattr(PartitionedTable, "_write", lose_the_partition)
+        table.rewrite([1, 2], add_one, "change")
+    with pytest.raises(FileNotFoundError, match="part=1 was lost"):
+        table.rewrite([1, 2], add_one, "change")
+
+    backup.rename(partition)
+    table.rewrite([1, 2], add_one, "change")
+    assert_rows(table.read(), [(11, 1), (21, 2), (30, None)])
+
+
 @pytest.mark.parametrize("steps_done", range(8))
 def test_a_change_that_is_killed_while_it_is_published_can_be_repeated(
     spark, frame, table, monkeypatch, tmp_path, steps_done
