@@ -27,6 +27,8 @@ _ROWS_PER_HASHING = 1024
 class ForestSettings(NamedTuple):
     """``shard_rows`` and ``block_queries`` bound a task's memory.
 
+    A shard is shuffled once per block and a block once per shard, so equal sizes shuffle least.
+
     How many candidates a query needs depends on the data. Each task finds out by comparing the
     answers for at most ``probes`` of its queries with brute force, until they reach ``recall``.
     """
@@ -35,7 +37,7 @@ class ForestSettings(NamedTuple):
     recall: float = 0.95
     probes: int = 32
     shard_rows: int = 20_000
-    block_queries: int = 2_000
+    block_queries: int = 20_000
     seed: int = 0
 
 
@@ -128,9 +130,10 @@ class PrefixForest:
 
 
 def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
-    rows = table.select(
-        F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector")
-    )
+    """The rows that take part. Single precision is widened only in the task, after the shuffle."""
+    rows = table.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"))
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     # Spark orders NaN above infinity.
     largest = F.greatest(F.abs(F.array_max("vector")), F.abs(F.array_min("vector")))
     complete = F.forall("vector", F.isnotnull)
@@ -178,4 +181,4 @@ def _arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Keys and vectors in order of the keys, whatever order the shuffle delivered them in."""
     table = table.sort_by("id")
     vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    return table["id"].to_numpy(), vectors
+    return table["id"].to_numpy(), vectors.astype(np.float64, copy=False)

@@ -56,6 +56,13 @@ def test_ties_go_to_the_smaller_key_even_among_thousands_of_copies(frame):
     assert_rows(found.drop("score"), [(2, 1, 0), (2, 2, 1), (2, 3, 3)])
 
 
+def test_vectors_in_single_precision_are_scored_in_double(frame):
+    corpus = frame("vec_id int, embedding array<float>", [(1, [4096.0, 1.0]), (2, [4096.0, 0.5])])
+    asked = frame("vec_id bigint, embedding array<int>", [(3, [4096, 1])])
+    assert {row.score for row in nearest_neighbors(corpus, corpus, 1).collect()} == {2**24 + 0.5}
+    assert_rows(nearest_neighbors(corpus, asked, 1), [(3, 1, 1, 2**24 + 1.0)])
+
+
 def test_unusable_vectors_repeated_keys_clashing_columns_and_no_rows(frame):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, -inf]]
