@@ -43,15 +43,14 @@ class TreeSettings(NamedTuple):
     """How templates are formed and judged.
 
     The last of the ``levels`` takes the whole rest of a path as its segment. A segment is variable
-    unless it has ``min_urls`` and ``min_host_share`` of its host's URLs. Branches with at least
-    ``min_labels`` are merged unless their bad shares are over ``max_z`` standard errors apart.
+    unless it has ``min_urls``. Branches with at least ``min_labels`` are merged unless their bad
+    shares are over ``max_z`` standard errors apart or lie on either side of ``reject_from``.
     ``smoothing`` URLs of the host's share are added to each template, and as many of ``prior`` to
     each host. A template is rejected from a smoothed bad share of ``reject_from``.
     """
 
     levels: int = 5
     min_urls: int = 5
-    min_host_share: float = 0.002
     min_labels: int = 5
     max_z: float = 1.96
     smoothing: float = 4.0
@@ -162,10 +161,9 @@ def _grow(tree: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend each template by the branch that its next segment falls into."""
     keys = ["template", "segment"]
     ended, going_on = tree.where(F.isnull("segment")), tree.where(F.isnotnull("segment"))
-    least = F.greatest(F.lit(settings.min_urls), settings.min_host_share * F.col("host_urls"))
-    counted = going_on.groupBy(*keys, "host_urls").agg(*(F.sum(n).alias(n) for n in _COUNTS))
-    fixed = _merge_similar(counted.where(F.col("urls") >= least), settings)
-    branches = fixed.select(*keys, "branch", F.col("urls").alias("branch_urls"))
+    counted = going_on.groupBy(*keys).agg(*(F.sum(n).alias(n) for n in _COUNTS))
+    fixed = _merge_similar(materialize(counted.where(F.col("urls") >= settings.min_urls)), settings)
+    branches = materialize(fixed.select(*keys, "branch", F.col("urls").alias("branch_urls")))
 
     matched = join_hot_keys(going_on, branches, keys, "branch_urls", "left")
     template = F.concat_ws("/", "template", F.coalesce("branch", F.lit("*")))
@@ -173,25 +171,39 @@ def _grow(tree: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _merge_similar(segments: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Add ``branch``: one name, such as ``{de|fr}``, for siblings with like shares of bad URLs.
+    """Add ``branch``: one name for siblings with like shares of bad URLs.
 
-    Siblings are sorted by that share and cut where two neighbors differ by a z-test. A template has
-    at most ``1 / min_host_share`` fixed segments, which bounds the windows.
+    The name holds the first and the last of them, as in ``{de|fr}`` or ``{de|...|fr}``. Shares are
+    sorted and cut where the best-labelled siblings of two neighbors differ by a z-test. The windows
+    see one row per distinct share, and ``n`` labels allow only about ``n ** (2 / 3)`` of these.
     """
-    labelled, bad = F.col("labelled"), F.col("bad")
-    share = F.when(labelled >= max(settings.min_labels, 1), bad / labelled)
-    in_order = Window.partitionBy("template").orderBy(share, "segment")
+    keys = ["template", "share"]
+    labelled, bad, share = F.col("labelled"), F.col("bad"), F.col("share")
+    has_share = labelled >= max(settings.min_labels, 1)
+    segments = segments.withColumn("share", F.when(has_share, bad / labelled))
+    rated = segments.where(has_share)
+    shares = rated.groupBy(*keys).agg(
+        *(F.max(n).alias(n) for n in ("labelled", "bad")),
+        F.count("*").alias("siblings"),
+        F.min("segment").alias("first"),
+        F.max("segment").alias("last"),
+    )
+    in_order = Window.partitionBy("template").orderBy(share)
     last_share, last_labelled, last_bad = (F.lag(x).over(in_order) for x in (share, labelled, bad))
 
     pooled = F.try_divide(bad + last_bad, labelled + last_labelled)
     scarcity = F.try_divide(labelled + last_labelled, labelled.cast("double") * last_labelled)
     similar = share - last_share <= settings.max_z * F.sqrt(pooled * (1 - pooled) * scarcity)
-
-    members = F.collect_list("segment").over(Window.partitionBy("template", "group"))
-    listed = F.format_string("{%s}", F.array_join(F.sort_array("members"), "|"))
-    return (
-        segments.withColumn("opens", ~F.coalesce(similar, F.lit(False)))
+    # Small siblings, each like the next, would otherwise chain a bad section to the clean ones.
+    same_side = (share >= settings.reject_from) == (last_share >= settings.reject_from)
+
+    group = Window.partitionBy("template", "group")
+    size, first = F.sum("siblings").over(group), F.min("first").over(group)
+    ends = F.concat_ws("|", first, F.when(size > 2, "..."), F.max("last").over(group))
+    names = (
+        shares.withColumn("opens", ~F.coalesce(similar & same_side, F.lit(False)))
         .withColumn("group", F.count_if("opens").over(in_order))
-        .withColumn("members", members)
-        .withColumn("branch", F.when(F.size("members") > 1, listed).otherwise(F.col("segment")))
+        .select(*keys, "siblings", F.when(size > 1, F.format_string("{%s}", ends)).alias("branch"))
     )
+    named = join_hot_keys(segments, names, keys, "siblings", "left")
+    return named.withColumn("branch", F.coalesce("branch", "segment"))

@@ -69,6 +69,31 @@ def test_templates_generalize_merge_and_judge_unlabelled_urls(frame, monkeypatch
     )
 
 
+def test_a_small_bad_section_of_a_very_large_host_is_blocked(spark):
+    number = F.col("id")
+    slug = F.translate(F.floor(number / 100).cast("string"), "0123456789", "ghijklmnop")
+    section = F.when(number < 190, "casino").otherwise(slug)
+    url = F.format_string("s://big.example/%s/%d", section, number)
+    urls = spark.range(100_000).select(url.alias("url"), (number < 190).alias("bad"))
+    assert_rows(
+        filter_urls(urls, [], F.col("bad")).groupBy("template", "verdict").count(),
+        [("big.example/casino/{n}", BLOCK, 190), ("big.example/{h|...|ppp}/{n}", ALLOW, 99_810)],
+    )
+
+
+def test_small_mixed_sections_do_not_chain_a_bad_one_to_a_clean_one(frame):
+    sections = {"news": (100, 1000), "casino": (85, 100)}
+    sections |= {slug: (bad, 5) for bad, slug in enumerate(slugs(6))}
+    rows = [
+        (f"s://a.example/{section}/{n}", n < bad)
+        for section, (bad, size) in sections.items()
+        for n in range(size)
+    ]
+    judged = filter_urls(frame(LABELLED, rows), [], F.col("bad"))
+    wanted = {"/news/0": ALLOW, "/casino/0": BLOCK}
+    assert_rows(judged.where(F.col("path").isin(*wanted)).select("path", "verdict"), wanted.items())
+
+
 def test_a_rule_overrides_the_templates(frame):
     urls = frame(LABELLED, [(f"s://a.example/{part}/{n}", True) for part in "xy" for n in range(9)])
     judged = filter_urls(urls, [Rule(ALLOW, "example", "/x/")], F.col("bad"))
