@@ -8,6 +8,7 @@ are judged by others of their kind.
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,8 +43,9 @@ class Rule(NamedTuple):
 class TreeSettings(NamedTuple):
     """How templates are formed and judged.
 
-    The last of the ``levels`` takes the whole rest of a path as its segment. A segment is variable
-    unless it has ``min_urls``. Branches with at least ``min_labels`` are merged unless their bad
+    A segment is variable unless it has ``min_urls``, however large its host. Paths are followed to
+    any depth; from level ``levels`` on, one wildcard stands for the whole rest where too few URLs
+    go on for a fixed segment. Branches with at least ``min_labels`` are merged unless their bad
     shares are over ``max_z`` standard errors apart or lie on either side of ``reject_from``.
     ``smoothing`` URLs of the host's share are added to each template, and as many of ``prior`` to
     each host. A template is rejected from a smoothed bad share of ``reject_from``.
@@ -131,13 +133,12 @@ def _shape(path: Column) -> Column:
 
 def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``template`` and its ``bad_share`` for each ``host`` and ``shape``."""
-    segments = F.array_remove(F.split("shape", "/", settings.levels), "")
     counted = urls.groupBy("host", "shape").agg(
         F.count("*").alias("urls"),
         F.count("is_bad").alias("labelled"),
         F.count_if("is_bad").alias("bad"),
     )
-    shapes, depth = store_and_measure(counted, F.zeroifnull(F.max(F.size(segments))))
+    shapes = materialize(counted)
 
     def smoothed(prior: Column) -> Column:
         weight = settings.smoothing
@@ -146,10 +147,8 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     hosts = shapes.groupBy("host").agg(
         F.sum("urls").alias("host_urls"), smoothed(F.lit(settings.prior)).alias("host_bad_share")
     )
-    tree = join_hot_keys(shapes, hosts, ["host"], "host_urls").withColumn("template", F.col("host"))
-    tree = materialize(tree)
-    for level in range(depth):
-        tree = materialize(_grow(tree.withColumn("segment", F.get(segments, level)), settings))
+    root = {"template": F.col("host"), "rest": F.array_remove(F.split("shape", "/"), "")}
+    tree = _descend(join_hot_keys(shapes, hosts, ["host"], "host_urls").withColumns(root), settings)
 
     leaves = tree.groupBy("template").agg(
         F.sum("urls").alias("template_urls"), smoothed(F.max("host_bad_share")).alias("bad_share")
@@ -157,17 +156,59 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     return materialize(join_hot_keys(tree, leaves, ["template"], "template_urls"))
 
 
+def _descend(tree: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move segments from each shape's ``rest`` to its ``template`` until none is left."""
+    goes_on, ended = F.size("rest") > 0, []
+
+    def unfinished(shapes: DataFrame) -> tuple[DataFrame, int]:
+        stored, count = store_and_measure(shapes, F.count_if(goes_on))
+        ended.append(stored.where(~goes_on))
+        return stored.where(goes_on), count
+
+    level = 1
+    tree, left = unfinished(tree)
+    while left:
+        if level >= settings.levels:
+            tree, left = unfinished(_skip_to_fork(tree, settings))
+        if left:
+            tree, left = unfinished(_grow(tree, settings))
+        level += 1
+    return reduce(lambda one, other: one.union(other), ended).drop("rest")
+
+
+def _skip_to_fork(tree: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Pass at once what cannot split a template: segments that all share, or a rest of few URLs."""
+    # What the least and the greatest rest start with, all between them start with too.
+    agree = F.zip_with("least", "greatest", lambda one, other: one.eqNullSafe(other))
+    shared = F.array_position(F.array_append(agree, False), False).cast("int") - 1
+    bounds = tree.groupBy("template").agg(
+        F.sum("urls").alias("left"), F.min("rest").alias("least"), F.max("rest").alias("greatest")
+    )
+    forks = bounds.select("template", "left", shared.alias("shared"))
+
+    few = F.col("left") < settings.min_urls
+    passed = F.when(few, F.array(F.lit("*"))).otherwise(F.slice("rest", 1, F.col("shared")))
+    steps = F.when(few, F.size("rest")).otherwise(F.col("shared"))
+    matched = join_hot_keys(tree, forks, ["template"], "left")
+    return _advance(matched, passed, steps).select(*tree.columns)
+
+
 def _grow(tree: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend each template by the branch that its next segment falls into."""
     keys = ["template", "segment"]
-    ended, going_on = tree.where(F.isnull("segment")), tree.where(F.isnotnull("segment"))
+    going_on = tree.withColumn("segment", F.get("rest", 0))
     counted = going_on.groupBy(*keys).agg(*(F.sum(n).alias(n) for n in _COUNTS))
     fixed = _merge_similar(materialize(counted.where(F.col("urls") >= settings.min_urls)), settings)
     branches = materialize(fixed.select(*keys, "branch", F.col("urls").alias("branch_urls")))
 
     matched = join_hot_keys(going_on, branches, keys, "branch_urls", "left")
-    template = F.concat_ws("/", "template", F.coalesce("branch", F.lit("*")))
-    return matched.withColumn("template", template).select(*tree.columns).union(ended)
+    return _advance(matched, F.coalesce("branch", F.lit("*")), F.lit(1)).select(*tree.columns)
+
+
+def _advance(tree: DataFrame, name: Column, steps: Column) -> DataFrame:
+    """Add ``name`` to the template in place of the next ``steps`` segments."""
+    rest = F.slice("rest", steps + 1, F.size("rest"))
+    return tree.withColumns({"template": F.concat_ws("/", "template", name), "rest": rest})
 
 
 def _merge_similar(segments: DataFrame, settings: TreeSettings) -> DataFrame:

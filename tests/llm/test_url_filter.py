@@ -94,6 +94,23 @@ def test_small_mixed_sections_do_not_chain_a_bad_one_to_a_clean_one(frame):
     assert_rows(judged.where(F.col("path").isin(*wanted)).select("path", "verdict"), wanted.items())
 
 
+@pytest.mark.parametrize("depth", [4, 2000])
+def test_sections_are_told_apart_at_any_depth(frame, depth):
+    stem = "a.example" + "/x" * depth
+    parts = {"casino": True, "news": False}
+    rows = [(f"s://{stem}/{part}/{slug}", bad) for part, bad in parts.items() for slug in slugs(20)]
+    rows += [(f"s://{stem}{tail}", None) for tail in ("", "/casino/unseen", "/news/one/of/few")]
+    assert_rows(
+        filter_urls(frame(LABELLED, rows), [], F.col("bad")).groupBy("template", "verdict").count(),
+        [
+            (stem, ALLOW, 1),
+            (f"{stem}/casino/*", BLOCK, 21),
+            (f"{stem}/news/*", ALLOW, 20),
+            (f"{stem}/news/*/*", ALLOW, 1),
+        ],
+    )
+
+
 def test_a_rule_overrides_the_templates(frame):
     urls = frame(LABELLED, [(f"s://a.example/{part}/{n}", True) for part in "xy" for n in range(9)])
     judged = filter_urls(urls, [Rule(ALLOW, "example", "/x/")], F.col("bad"))
