@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import count_by
 from tallyhouse.operators.joins import (
-    broadcast_if_small,
     fits_broadcast,
     join_hot_keys,
     join_lookup,
@@ -31,7 +30,7 @@ def shortest_paths(edges: DataFrame, start: str | int) -> DataFrame:
     fewest hops counts. This is Bellman-Ford: each step extends the paths that just improved.
     """
     shortest_edges = edges.groupBy("source", "target").agg(F.min("length").alias("step"))
-    shortest_edges = broadcast_if_small(shortest_edges)
+    shortest_edges = store_for_repeated_joins(shortest_edges, ["source"])
     length, hops, improved = F.col("length"), F.col("hops"), F.col("improved")
 
     def path(node: Column, length: Column, hops: Column, is_new: bool) -> Column:
@@ -92,7 +91,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         flows = scores.withColumn("salt", each_salt).join(links, ["source", "salt"])
         return flows.groupBy(F.col("target").alias("source")).agg(received, previous, salts)
 
-    start = nodes.withColumn("score", F.lit(1.0)).join(sources, "source", "left").fillna(1)
+    start = nodes.withColumn("score", F.lit(1.0))
+    start = start.join(sources.hint("merge"), "source", "left").fillna(1)
     moving = F.abs(score - F.col("previous")) > (1 - damping) * tolerance / (2 + tolerance)
     scores = _repeat(start, spread, as_long_as=moving).withColumnRenamed("source", "node")
     return scores.select("node", (score / scores.agg(F.sum(score)).scalar()).alias("score"))

@@ -1,5 +1,6 @@
 """Joins that match null keys and that broadcast only what is bounded or has been measured."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,10 @@ from tallyhouse.workspace import checkpoint, new_database, store_and_measure
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 10_000
 
+# A table for repeated joins must fit the broadcast limit this many times over.
+_REPEATED_BROADCASTS = 32
+_BYTES_PER_BUCKET = 2 * 1024 * 1024
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -33,7 +38,8 @@ def join_lookup(
     A small lookup is broadcast and ``rows`` stay where they are. A large one is joined through a
     shuffle: by ``join_hot_keys`` if it has a ``weight``, else adaptive execution splits hot keys.
     """
-    stored, is_small = _weigh(lookup)
+    stored, size = _weigh(lookup)
+    is_small = fits_broadcast(size)
     if weight and not is_small:
         return join_hot_keys(rows, stored, keys, weight, how)
     return join_null_safe(rows, F.broadcast(stored) if is_small else stored, keys, how)
@@ -65,28 +71,33 @@ def join_hot_keys(
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Checkpoint a flat table, weigh its rows and mark it for broadcast if they fit the limit."""
-    stored, is_small = _weigh(df)
-    return F.broadcast(stored) if is_small else stored
+    stored, size = _weigh(df)
+    return F.broadcast(stored) if fits_broadcast(size) else stored
 
 
 def store_for_repeated_joins(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store a flat table so that no join on ``keys`` shuffles it: broadcast, or else bucketed."""
-    stored, is_small = _weigh(df)
-    if is_small:
+    """Store a flat table that tables of up to its size are joined to on ``keys``, many times.
+
+    Spark gathers a broadcast anew for each plan that uses it, so only a tiny table is broadcast.
+    Any other is bucketed and marked for a merge join, which keeps Spark from broadcasting either
+    side of its own accord. Each bucket costs a task per join, so their number follows the size.
+    """
+    stored, size = _weigh(df)
+    if fits_broadcast(size * _REPEATED_BROADCASTS):
         return F.broadcast(stored)
     spark = df.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(math.ceil(size / _BYTES_PER_BUCKET), partitions)
     table = f"{new_database(spark, 'bucketed')}.stored"
     writer = stored.repartition(buckets, *keys).write
     writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
-    return spark.table(table)
+    return spark.table(table).hint("merge")
 
 
-def _weigh(df: DataFrame) -> tuple[DataFrame, bool]:
+def _weigh(df: DataFrame) -> tuple[DataFrame, int]:
     slots = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in df.dtypes if kind == "string"]
-    stored, size = store_and_measure(df, F.zeroifnull(F.sum(sum(texts, slots))), checkpoint)
-    return stored, fits_broadcast(size)
+    return store_and_measure(df, F.zeroifnull(F.sum(sum(texts, slots))), checkpoint)
 
 
 def fits_broadcast(size_in_bytes: int) -> bool:

@@ -5,6 +5,7 @@ import pytest
 
 from tallyhouse.operators import graphs, joins
 from tallyhouse.operators.graphs import connected_components, page_rank, shortest_paths
+from tallyhouse.workspace import checkpoint
 from tests.support import assert_rows, exact_page_rank
 
 EDGES = "source bigint, target bigint"
@@ -19,6 +20,21 @@ def either_join(request, settings, monkeypatch):
         monkeypatch.setattr(graphs, "_EDGES_PER_SALT", 2)
 
 
+@pytest.fixture(params=[joins.BROADCAST_LIMIT_BYTES, 0], ids=["fits once", "never fits"])
+def broadcasts_in_steps(request, monkeypatch):
+    """For each checkpoint of an iteration, whether the plan that ran held a broadcast."""
+    seen = []
+
+    def watched(state):
+        stored = checkpoint(state)
+        seen.append("BroadcastExchange" in state._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", request.param)
+    monkeypatch.setattr(graphs, "checkpoint", watched)
+    return seen
+
+
 def test_shortest_paths_equal_dijkstra(frame, either_join):
     dice = random.Random(2)
     edges = [(dice.randrange(30), dice.randrange(30), dice.randint(1, 3)) for _ in range(70)]
@@ -46,6 +62,19 @@ def test_page_rank_is_within_tolerance_of_the_exact_solution(frame, either_join)
     assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_page_rank_steps_broadcast_neither_links_nor_scores(spark, broadcasts_in_steps):
+    edges = spark.range(90_000).selectExpr("id % 300 AS source", "300 + id DIV 300 AS target")
+    wanted = [(node, (1 if node < 300 else 1.85) / (300 * 2.85)) for node in range(600)]
+    assert_rows(page_rank(edges), wanted)
+    assert broadcasts_in_steps == [False]
+
+
+def test_shortest_path_steps_do_not_broadcast_the_edges(spark, broadcasts_in_steps):
+    edges = spark.range(90_000).selectExpr("id % 300 AS source", "id DIV 300 AS target", "2 length")
+    assert_rows(shortest_paths(edges, 0), [(0, 0, 0), *((node, 2, 1) for node in range(1, 300))])
+    assert broadcasts_in_steps == [False]
+
+
 def test_components_follow_long_chains_and_keep_lone_nodes(frame, either_join):
     chain = random.Random(4).sample(range(-50, 250), 300)
     edges = [*zip(chain, chain[1:]), (900, 900), (901, None), (None, 902), (None, None)]
